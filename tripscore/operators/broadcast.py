@@ -1,0 +1,24 @@
+"""Broadcast a join side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table that is broadcast without letting the planner choose.
+MAX_BROADCAST_ROWS = 200_000
+
+_checked: dict[tuple[int, int], bool] = {}
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows; otherwise leave it to the planner.
+
+    The check reads at most ``max_rows + 1`` rows and is remembered per plan, so a dimension is
+    counted once per process. Past the bound, adaptive execution still turns the join into a
+    broadcast when the runtime size allows, or keeps a shuffled join.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df
