@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tripscore.functions.calendar import mmdd
 from tripscore.operators.dimensions import normalize_dimension
-from tripscore.plans import ingest, quality, recommend, reports, requests
+from tripscore.plans import as_written, incremental, ingest, models, network, quality, recommend, reports, requests
 from tripscore.session import new_output_path
 from tripscore.sources import tables
 from tripscore.sources.writers import write_and_read
+from tripscore.streaming import feeds
 
 
 def _flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,8 +274,8 @@ def flights_for_trip(spark, folder, request=None):
 
 def _batch_inputs(spark, folder):
     airports_u, airlines_u = _dims(spark, folder)
-    return recommend.BatchInputs(tables.trip_requests(spark, folder), airports_u, airlines_u,
-                                 _flights(spark, folder))
+    return recommend.BatchInputs.build(tables.trip_requests(spark, folder), airports_u, airlines_u,
+                                       _flights(spark, folder))
 
 
 def _batch(spark, folder, group, name):
@@ -324,3 +325,137 @@ def trip_report(spark, folder):
                       F.when(ok, F.col("a")).alias("best_airlines"),
                       F.when(ok, F.col("t")).alias("best_destinations")))
     return write_and_read(spark, report, new_output_path(spark, "trip_report"))
+
+
+# ---- approximate answers ------------------------------------------------------------------
+
+def approx_daily_delay_quantiles(spark, folder):
+    return reports.approx_daily_delay_quantiles(_flights(spark, folder))
+
+
+def approx_distinct_routes_per_airline(spark, folder):
+    return reports.approx_distinct_routes_per_airline(_flights(spark, folder))
+
+
+def approx_distinct_tails_per_origin(spark, folder):
+    return reports.approx_distinct_tails_per_origin(_flights(spark, folder))
+
+
+def approx_top_routes(spark, folder):
+    return reports.approx_top_routes(_flights(spark, folder))
+
+
+def sampled_daily_mean_scores(spark, folder, fraction=0.1):
+    return reports.sampled_daily_mean_scores(_flights(spark, folder), fraction)
+
+
+# ---- route network ------------------------------------------------------------------------
+
+def reachable_destinations(spark, folder, origin=None, max_legs=3):
+    return network.reachable_destinations(_flights(spark, folder), origin, max_legs)
+
+
+def airport_hub_rank(spark, folder):
+    return network.airport_hub_rank(_flights(spark, folder))
+
+
+def two_leg_best_day(spark, folder, origin=None, destination=None, anchor="0915"):
+    return network.two_leg_best_day(_flights(spark, folder), origin, destination, anchor)
+
+
+# ---- models -------------------------------------------------------------------------------
+
+def delay_risk_model(spark, folder):
+    return models.delay_risk_model(_flights(spark, folder))
+
+
+def cancellation_risk_model(spark, folder):
+    return models.cancellation_risk_model(_flights(spark, folder))
+
+
+def expected_day_score_forecast(spark, folder):
+    return models.expected_day_score_forecast(_flights(spark, folder))
+
+
+# ---- original scoring ---------------------------------------------------------------------
+
+def recommend_best_day_as_written(spark, folder, request=None):
+    flights = _flights(spark, folder)
+    airports_u, airlines_u = _dims(spark, folder)
+    request = request or recommend.default_request(flights)
+    resolved = recommend.resolve_one(spark, request, airports_u, airlines_u)
+    answer = as_written.recommend_best_day_as_written(flights, resolved)
+    return answer if answer is not None else recommend.empty_answer(spark, [("month", "INT"), ("day", "INT")])
+
+
+# ---- incremental and streaming ------------------------------------------------------------
+
+def refresh_route_day_aggregates(spark, folder, runs=4):
+    """Backfill the aggregate table in ``runs`` refreshes with evenly spaced cutoffs, as a
+    scheduler would over time, then return the table."""
+    flights = _flights(spark, folder)
+    low, high = flights.agg(F.min("reported_at"), F.max("reported_at")).first()
+    path = new_output_path(spark, "refresh_route_day_aggregates")
+    step = (high - low) / runs
+    for i in range(1, runs + 1):
+        cutoff = high if i == runs else low + step * i
+        incremental.refresh_route_day_aggregates(spark, flights, path, cutoff)
+    return incremental.read_route_day_aggregates(spark, path)
+
+
+def _paths(spark, name):
+    return feeds.StreamPaths(new_output_path(spark, name))
+
+
+def _flight_feed(spark, folder):
+    return feeds.flight_feed(spark, folder, "flights.parquet")
+
+
+def _request_feed(spark, folder):
+    return feeds.request_feed(spark, folder, "trip_requests.parquet")
+
+
+def stream_daily_scores(spark, folder):
+    return feeds.stream_daily_scores(spark, _flight_feed(spark, folder), _paths(spark, "stream_daily_scores"))
+
+
+def stream_route_day_aggregates(spark, folder):
+    return feeds.stream_route_day_aggregates(spark, _flight_feed(spark, folder),
+                                             _paths(spark, "stream_route_day_aggregates"))
+
+
+def stream_best_day_per_origin(spark, folder):
+    return feeds.stream_best_day_per_origin(spark, _flight_feed(spark, folder),
+                                            _paths(spark, "stream_best_day_per_origin"))
+
+
+def stream_flight_dedup(spark, folder):
+    return feeds.stream_flight_dedup(spark, _flight_feed(spark, folder), _paths(spark, "stream_flight_dedup"))
+
+
+def stream_late_flight_records(spark, folder, max_lag_days=7):
+    return feeds.stream_late_flight_records(spark, _flight_feed(spark, folder),
+                                            _paths(spark, "stream_late_flight_records"), max_lag_days)
+
+
+def stream_hourly_cancellations(spark, folder):
+    return feeds.stream_hourly_cancellations(spark, _flight_feed(spark, folder),
+                                             _paths(spark, "stream_hourly_cancellations"))
+
+
+def stream_request_arrivals(spark, folder):
+    return feeds.stream_request_arrivals(spark, _request_feed(spark, folder), _paths(spark, "stream_request_arrivals"))
+
+
+def recommend_best_day_stream(spark, folder):
+    airports_u, airlines_u = _dims(spark, folder)
+    return feeds.recommend_best_day_stream(spark, _request_feed(spark, folder),
+                                           _paths(spark, "recommend_best_day_stream"),
+                                           airports_u, airlines_u, _flights(spark, folder))
+
+
+def stream_request_status_counts(spark, folder):
+    airports_u, airlines_u = _dims(spark, folder)
+    return feeds.stream_request_status_counts(spark, _request_feed(spark, folder),
+                                              _paths(spark, "stream_request_status_counts"),
+                                              airports_u, airlines_u, _flights(spark, folder))

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tripscore.functions.calendar import RING_DAYS, ring_day, ring_distance, ring_month, ring_shift
+from tripscore.functions.calendar import (RING_DAYS, ring_day, ring_dayofmonth, ring_distance, ring_month,
+                                          ring_shift)
 from tripscore.functions.scoring import (DELAY_OFFSET, DISTANCE_SLOPE_HUNDREDTHS, ScoreOptions,
                                          WINDOW_RADIUS, causes_hundredths, departure_delay_or_zero,
                                          score_hundredths)
@@ -100,7 +101,9 @@ def resolve_one(spark: SparkSession, request: dict, airports_u: DataFrame, airli
     resolved = resolve_requests(request_frame(spark, request), airports_u, airlines_u)
     days = covered_days(resolved).groupBy("request_id").agg(
         F.collect_list(F.struct("month", "day")).alias("days"))
-    row = resolved.join(days, "request_id", "left").collect()[0].asDict(recursive=True)
+    anchors = resolved.select("*", ring_month(F.col("anchor")).alias("anchor_month"),
+                              ring_dayofmonth(F.col("anchor")).alias("anchor_day"))
+    row = anchors.join(days, "request_id", "left").collect()[0].asDict(recursive=True)
     row["days"] = [(d["month"], d["day"]) for d in (row["days"] or [])]
     return row
 
@@ -233,13 +236,21 @@ def _request_keys(resolved_ok: DataFrame, fixed: str | None, fixed_open: bool) -
 
 
 class BatchInputs:
-    """Resolved requests and flight score terms, each computed once and checkpointed, so that
-    several answers (days, airlines, destinations, reports) reuse them."""
-
-    def __init__(self, trip_requests: DataFrame, airports_u: DataFrame, airlines_u: DataFrame,
-                 flights: DataFrame, options: ScoreOptions = ScoreOptions()):
-        self.resolved = materialize(resolve_requests(trip_requests, airports_u, airlines_u), "resolved_requests")
-        self.terms = materialize(score_terms(flights, options), "score_terms")
+    """Resolved requests and flight score terms, each written once so that several answers
+    (days, airlines, destinations, reports) and several micro-batches reuse them."""
+
+    def __init__(self, resolved: DataFrame, terms: DataFrame):
+        self.resolved = resolved
+        self.terms = terms
+
+    @classmethod
+    def build(cls, trip_requests: DataFrame, airports_u: DataFrame, airlines_u: DataFrame,
+              flights: DataFrame, options: ScoreOptions = ScoreOptions(),
+              terms: DataFrame | None = None) -> "BatchInputs":
+        resolved = materialize(resolve_requests(trip_requests, airports_u, airlines_u), "resolved_requests")
+        if terms is None:
+            terms = materialize(score_terms(flights, options), "score_terms")
+        return cls(resolved, terms)
 
     def ok(self) -> DataFrame:
         return self.resolved.where(F.col("status") == "ok")

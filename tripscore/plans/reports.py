@@ -220,3 +220,45 @@ def numeric_airport_code_months(flights: DataFrame) -> DataFrame:
     counts = flights.where(F.col("month").isNotNull()).groupBy("year", "month").agg(
         F.count(F.when(numeric, 1)).alias("n_rows"), F.count(F.lit(1)).alias("n_flights"))
     return counts.where(F.col("n_rows") > 0)
+
+
+# ---- approximate reports ------------------------------------------------------------------
+
+def approx_daily_delay_quantiles(flights: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per calendar day, exact count and approximate median and 90th percentile departure delay."""
+    from tripscore.operators.sketches import approx_quantiles
+    rows = flights.where(dated() & (F.col("cancelled") == 0) & F.col("departure_delay").isNotNull())
+    return approx_quantiles(rows, ["month", "day"], "departure_delay", [0.5, 0.9], accuracy)
+
+
+def approx_distinct_routes_per_airline(flights: DataFrame) -> DataFrame:
+    from tripscore.operators.sketches import approx_distinct
+    route = F.concat_ws("\u0001", F.col("origin_airport"), F.col("destination_airport"))
+    return approx_distinct(flights, ["airline"], route, "n_routes")
+
+
+def approx_distinct_tails_per_origin(flights: DataFrame) -> DataFrame:
+    from tripscore.operators.sketches import approx_distinct
+    rows = flights.where(F.col("tail_number").isNotNull())
+    return approx_distinct(rows, ["origin_airport"], F.col("tail_number"), "n_tails")
+
+
+def approx_top_routes(flights: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Routes with at least ``min_share`` of all rows, from bounded per-task summaries."""
+    from tripscore.operators.sketches import heavy_hitters
+    return heavy_hitters(flights, ["origin_airport", "destination_airport"], min_share)
+
+
+def sampled_daily_mean_scores(flights: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
+    """Daily mean scores estimated from a Bernoulli sample of ``fraction`` of the flights.
+
+    Each day also gets the sample size and a normal-approximation 95% interval half-width, so a
+    quick answer says how far it can be trusted.
+    """
+    sample = flights.where(dated()).sample(withReplacement=False, fraction=fraction, seed=seed)
+    score = score_hundredths().cast("double") / 100.0
+    return (sample.groupBy("month", "day")
+            .agg(F.count(F.lit(1)).alias("n_sampled"), F.avg(score).alias("mean_score"),
+                 F.stddev_samp(score).alias("_sd"))
+            .select("month", "day", "n_sampled", "mean_score",
+                    (F.lit(1.96) * F.coalesce(F.col("_sd"), F.lit(0.0)) / F.sqrt("n_sampled")).alias("ci95")))

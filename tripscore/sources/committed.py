@@ -1,0 +1,145 @@
+"""Parquet tables changed only by numbered commits, so reruns are no-ops.
+
+A change writes new Parquet files into a fresh folder, then a small commit record naming them
+under ``_commits/``. Readers see only committed folders: the last snapshot plus later appends.
+A step that fails before its record is written leaves an unreferenced folder and is simply run
+again; a step whose commit id is already recorded is skipped. File operations go through
+Hadoop's FileSystem, so the table may live on any shared store Spark can write to.
+
+Streaming jobs use the micro-batch id as the commit id; incremental batch jobs use a run
+number. This gives exactly-once results on top of Structured Streaming's own checkpoints.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class CommittedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._jvm = jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    # ---- commit log ----------------------------------------------------------------------
+
+    def _commit_dir(self):
+        return self._Path(f"{self.path}/_commits")
+
+    def commits(self) -> list[dict]:
+        """All commit records, oldest first."""
+        folder = self._commit_dir()
+        if not self._fs.exists(folder):
+            return []
+        records = []
+        for status in self._fs.listStatus(folder):
+            name = status.getPath().getName()
+            if not name.endswith(".json"):
+                continue
+            stream = self._fs.open(status.getPath())
+            try:
+                text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            records.append(json.loads(text))
+        return sorted(records, key=lambda r: r["id"])
+
+    def last_commit(self) -> dict | None:
+        records = self.commits()
+        return records[-1] if records else None
+
+    def is_committed(self, commit_id: int) -> bool:
+        return self._fs.exists(self._Path(f"{self.path}/_commits/{commit_id:015d}.json"))
+
+    def _write_record(self, record: dict) -> None:
+        final = self._Path(f"{self.path}/_commits/{record['id']:015d}.json")
+        temp = self._Path(f"{self.path}/_commits/.{record['id']:015d}-{uuid.uuid4().hex}.tmp")
+        self._fs.mkdirs(self._commit_dir())
+        stream = self._fs.create(temp, False)
+        try:
+            stream.write(bytearray(json.dumps(record).encode("utf-8")))
+        finally:
+            stream.close()
+        if not self._fs.rename(temp, final):
+            raise RuntimeError(f"commit {record['id']} of {self.path} was recorded by another writer")
+
+    def _write_files(self, df: DataFrame, commit_id: int, partition_by: list[str] | None) -> str:
+        folder = f"{self.path}/data/{commit_id:015d}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+        return folder
+
+    # ---- changes -------------------------------------------------------------------------
+
+    def append(self, df: DataFrame, commit_id: int, meta: dict | None = None,
+               partition_by: list[str] | None = None) -> bool:
+        """Add ``df``'s rows; returns False when ``commit_id`` was already committed."""
+        if self.is_committed(commit_id):
+            return False
+        folder = self._write_files(df, commit_id, partition_by)
+        self._write_record({"id": commit_id, "kind": "append", "folder": folder, "meta": meta or {}})
+        return True
+
+    def snapshot(self, df: DataFrame, commit_id: int, meta: dict | None = None,
+                 partition_by: list[str] | None = None) -> bool:
+        """Replace the whole table with ``df``; returns False when already committed."""
+        if self.is_committed(commit_id):
+            return False
+        folder = self._write_files(df, commit_id, partition_by)
+        self._write_record({"id": commit_id, "kind": "snapshot", "folder": folder, "meta": meta or {}})
+        return True
+
+    def upsert(self, updates: DataFrame, keys: list[str], commit_id: int, add: bool = False,
+               meta: dict | None = None, partition_by: list[str] | None = None) -> bool:
+        """Merge ``updates`` by ``keys``: new keys are inserted; existing keys are replaced by the
+        update (``add=False``) or increased by it (``add=True``, all other columns summed)."""
+        if self.is_committed(commit_id):
+            return False
+        current = self.read()
+        if current is None:
+            merged = updates
+        elif add:
+            values = [c for c in updates.columns if c not in keys]
+            merged = (current.select(*updates.columns).unionByName(updates)
+                      .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values]))
+        else:
+            merged = current.join(updates.select(*keys), keys, "left_anti").select(
+                *updates.columns).unionByName(updates)
+        return self.snapshot(merged.select(*updates.columns), commit_id, meta, partition_by)
+
+    # ---- reading -------------------------------------------------------------------------
+
+    def folders(self) -> list[str]:
+        folders: list[str] = []
+        for record in self.commits():
+            if record["kind"] == "snapshot":
+                folders = [record["folder"]]
+            else:
+                folders.append(record["folder"])
+        return folders
+
+    def read(self) -> DataFrame | None:
+        """The committed rows, or None before the first commit."""
+        folders = self.folders()
+        if not folders:
+            return None
+        out = self.spark.read.parquet(folders[0])
+        for folder in folders[1:]:
+            out = out.unionByName(self.spark.read.parquet(folder), allowMissingColumns=True)
+        return out
+
+    def compact(self, commit_id: int, partition_by: list[str] | None = None) -> bool:
+        """Rewrite the committed rows as one snapshot, so reads list one folder again."""
+        current = self.read()
+        if current is None:
+            return False
+        return self.snapshot(current, commit_id, {"compacted": True}, partition_by)
