@@ -17,9 +17,19 @@ DAYS_IN_MONTH = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 DAYS_BEFORE_MONTH = (0, 31, 59, 90, 120, 151, 181, 212, 243, 273, 304, 334)
 
 
+_ARRAYS: dict[tuple[int, ...], Column] = {}
+
+
+def _const_array(values: tuple[int, ...]) -> Column:
+    """A literal integer array, built once per process."""
+    if values not in _ARRAYS:
+        _ARRAYS[values] = F.array(*[F.lit(v) for v in values])
+    return _ARRAYS[values]
+
+
 def _lookup(values: tuple[int, ...], month: Column) -> Column:
     """``values[month - 1]``, null outside 1..12."""
-    return F.get(F.array(*[F.lit(v) for v in values]), month - 1)
+    return F.get(_const_array(values), month - 1)
 
 
 def ring_day(month: Column, day: Column) -> Column:
@@ -71,3 +81,30 @@ def is_calendar_date(year: Column, month: Column, day: Column) -> Column:
     ok = F.try_to_date(text, "yyyy-MM-dd")
     return (year.isNotNull() & month.isNotNull() & day.isNotNull() & ok.isNotNull()
             & (F.year(ok) == year) & (F.month(ok) == month) & (F.dayofmonth(ok) == day))
+
+
+def ring_position_date(ring: int):
+    """The 2015 date of a ring position (plain Python, for one request's parameters)."""
+    import datetime as dt
+    return dt.date(2015, 1, 1) + dt.timedelta(days=ring - 1)
+
+
+def days_of_request(mode: str | None, anchor: int | None, start: int | None, end: int | None,
+                    radius: int) -> list[tuple[int, int, int | None]]:
+    """(month, day, distance) covered by one resolved request, in plain Python.
+
+    Mirrors ``plans.requests.covered_days`` for a single request, whose day list becomes a
+    pushed-down predicate; tests check the two agree for every anchor and interval.
+    """
+    out = []
+    if mode == "around":
+        for offset in range(-radius, radius + 1):
+            ring = (anchor - 1 + offset) % RING_DAYS + 1
+            date = ring_position_date(ring)
+            out.append((date.month, date.day, abs(offset)))
+    elif mode == "interval":
+        length = max((end - start) % RING_DAYS, 1)
+        for offset in range(length):
+            date = ring_position_date((start - 1 + offset) % RING_DAYS + 1)
+            out.append((date.month, date.day, None))
+    return out

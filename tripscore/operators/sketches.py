@@ -47,8 +47,8 @@ def heavy_hitters(df: DataFrame, key_cols: list[str], min_share: float, floor_sh
     floor_share = min_share / 2 if floor_share is None else floor_share
     if floor_share > min_share - 1.0 / (k + 1):
         raise ValueError("floor_share must leave room for the summary error below min_share")
-    sep = "\u0001"
-    key = F.concat_ws(sep, *[F.col(c) for c in key_cols]).alias("key")
+    # Keys travel as JSON arrays, so null parts survive the round trip.
+    key = F.to_json(F.array(*[F.col(c).cast("string") for c in key_cols])).alias("key")
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Misra-Gries update per Arrow batch: add the batch's counts, and when more than k keys
@@ -73,5 +73,5 @@ def heavy_hitters(df: DataFrame, key_cols: list[str], min_share: float, floor_sh
     threshold = F.lit(floor_share) * n_total
     estimates = summed.select("key", (F.col("c") - cut).alias("n_rows")).where(
         (F.col("n_rows") > 0) & (F.col("n_rows") >= threshold))
-    parts = F.split(F.col("key"), sep, -1)
+    parts = F.from_json(F.col("key"), "array<string>")
     return estimates.select(*[parts[i].alias(c) for i, c in enumerate(key_cols)], F.col("n_rows").cast("long"))

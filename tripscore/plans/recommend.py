@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tripscore.functions.calendar import (RING_DAYS, ring_day, ring_dayofmonth, ring_distance, ring_month,
-                                          ring_shift)
+from tripscore.functions.calendar import (RING_DAYS, days_of_request, ring_day, ring_distance, ring_month,
+                                          ring_position_date, ring_shift)
 from tripscore.functions.scoring import (DELAY_OFFSET, DISTANCE_SLOPE_HUNDREDTHS, ScoreOptions,
                                          WINDOW_RADIUS, causes_hundredths, departure_delay_or_zero,
                                          score_hundredths)
 from tripscore.operators.ranking import lowest_mean, rank_by_mean, with_mean_score
-from tripscore.plans.requests import covered_days, resolve_requests
+from tripscore.plans.requests import resolve_requests
 from tripscore.session import materialize
 from tripscore.sources.tables import TRIP_REQUESTS_SCHEMA
 
@@ -96,15 +96,16 @@ def default_request(flights: DataFrame, dates: str | None = "0915") -> dict:
 def resolve_one(spark: SparkSession, request: dict, airports_u: DataFrame, airlines_u: DataFrame) -> dict:
     """Resolve one request: status, code lists, mode, anchor and covered (month, day) pairs.
 
-    Reads only the dimensions; the returned lists are bounded by the dimension and calendar sizes.
+    Reads only the dimensions, in one small job; the returned lists are bounded by the
+    dimension and calendar sizes.
     """
-    resolved = resolve_requests(request_frame(spark, request), airports_u, airlines_u)
-    days = covered_days(resolved).groupBy("request_id").agg(
-        F.collect_list(F.struct("month", "day")).alias("days"))
-    anchors = resolved.select("*", ring_month(F.col("anchor")).alias("anchor_month"),
-                              ring_dayofmonth(F.col("anchor")).alias("anchor_day"))
-    row = anchors.join(days, "request_id", "left").collect()[0].asDict(recursive=True)
-    row["days"] = [(d["month"], d["day"]) for d in (row["days"] or [])]
+    resolved = resolve_requests(request_frame(spark, request), airports_u, airlines_u, dedup=False)
+    row = resolved.collect()[0].asDict(recursive=True)
+    covered = days_of_request(row["mode"], row["anchor"], row["start_day"], row["end_day"], WINDOW_RADIUS)
+    row["days"] = [(m, d) for m, d, _ in covered]
+    if row["anchor"] is not None:
+        anchor = ring_position_date(row["anchor"])
+        row["anchor_month"], row["anchor_day"] = anchor.month, anchor.day
     return row
 
 

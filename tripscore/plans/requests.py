@@ -21,7 +21,7 @@ from tripscore.functions.codes import is_blank_field, split_codes
 from tripscore.functions.scoring import WINDOW_RADIUS
 from tripscore.operators.broadcast import broadcast_if_small
 from tripscore.operators.dimensions import (airline_codes, airlines_by_name, airport_codes,
-                                            airports_by_city_state)
+                                            airports_by_city_state, known_codes, lookup_table)
 
 # Roles of a request and the fields that name them.
 PLACE_ROLES = (
@@ -83,10 +83,7 @@ def date_fields(dates: F.Column) -> dict[str, F.Column]:
 
 def _resolved_code_rows(requests: DataFrame, airports_u: DataFrame, airlines_u: DataFrame) -> DataFrame:
     """(request_id, role, code, known) from whichever field names each role."""
-    dims = broadcast_if_small(
-        airport_codes(airports_u).select(F.lit("airport").alias("kind"), "code")
-        .unionByName(airline_codes(airlines_u).select(F.lit("airline").alias("kind"), "code"))
-        .withColumn("known", F.lit(True)))
+    dims = known_codes(airports_u, airlines_u).withColumn("known", F.lit(True))
     used = (F.when(F.col("role") == "origin", F.col("origin_city").isNull())
             .when(F.col("role") == "destination", F.col("destination_city").isNull())
             .otherwise(F.col("airline_name").isNull()))
@@ -111,14 +108,16 @@ def _resolved_code_rows(requests: DataFrame, airports_u: DataFrame, airlines_u:
     return by_code.unionByName(by_place).unionByName(by_name)
 
 
-def resolve_requests(trip_requests: DataFrame, airports_u: DataFrame, airlines_u: DataFrame) -> DataFrame:
+def resolve_requests(trip_requests: DataFrame, airports_u: DataFrame, airlines_u: DataFrame,
+                     dedup: bool = True) -> DataFrame:
     """Resolve every distinct request.
 
     Columns: request_id, status, origin_codes, destination_codes, airline_codes (distinct, sorted;
     empty for "any"; null when that field is rejected), mode, anchor, start_day, end_day (ring
     positions). ``status`` is one of the first five in ``STATUSES`` except ``no_flights``.
+    ``dedup=False`` skips removing repeated deliveries, for input known to hold each id once.
     """
-    requests = distinct_requests(trip_requests)
+    requests = distinct_requests(trip_requests) if dedup else trip_requests
     rows = _resolved_code_rows(requests, airports_u, airlines_u)
     aggs = []
     for role in ("origin", "destination", "airline"):
@@ -225,7 +224,7 @@ def unknown_airport_codes(trip_requests: DataFrame, airports_u: DataFrame) -> Da
             .where(((F.col("role") == "origin") & F.col("origin_city").isNull())
                    | ((F.col("role") == "destination") & F.col("destination_city").isNull()))
             .select("request_id", "role", F.explode(split_codes(F.col("field"))).alias("code")))
-    return rows.join(broadcast_if_small(airport_codes(airports_u)), "code", "left_anti").select(
+    return rows.join(lookup_table(airport_codes(airports_u)), "code", "left_anti").select(
         "request_id", "role", "code")
 
 
@@ -235,7 +234,7 @@ def unknown_airline_codes(trip_requests: DataFrame, airlines_u: DataFrame) -> Da
     rows = (_code_field_rows(requests)
             .where((F.col("role") == "airline") & F.col("airline_name").isNull())
             .select("request_id", F.explode(split_codes(F.col("field"))).alias("code")))
-    return rows.join(broadcast_if_small(airline_codes(airlines_u)), "code", "left_anti").select(
+    return rows.join(lookup_table(airline_codes(airlines_u)), "code", "left_anti").select(
         "request_id", "code")
 
 

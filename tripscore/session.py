@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Skip capturing a Python call site for every DataFrame call; plans with many expressions
+    # are built several times faster. Error messages lose only the Python line reference.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
