@@ -74,7 +74,7 @@ def test_best_airline_and_destination(spark, tables):
             for r in recommend.batch_answers(inputs, "destination").collect()] == [("ORD", 2.0)]
 
 
-def test_original_scoring(spark, tables):
+def test_legacy_scoring(spark, tables):
     flights, airports_u, airlines_u = tables
     expected = {("ORD", "0915"): (9, 25, -5.0), ("MDW", "0228,0303"): (3, 1, 0.0), ("BUF", "1228"): (1, 3, 0.0)}
     for (origin, dates), (m, d, score) in expected.items():

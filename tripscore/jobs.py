@@ -377,7 +377,7 @@ def expected_day_score_forecast(spark, folder):
     return models.expected_day_score_forecast(_flights(spark, folder))
 
 
-# ---- original scoring ---------------------------------------------------------------------
+# ---- legacy scoring -----------------------------------------------------------------------
 
 def recommend_best_day_as_written(spark, folder, request=None):
     flights = _flights(spark, folder)

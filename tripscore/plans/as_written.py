@@ -1,11 +1,11 @@
-"""The best day under the original tool's scoring, quirks included.
-
-The original interactive tool decided two scoring details once per search instead of per
-flight: a cancelled flight never received the 4000 penalty (it was scored by its delays, read
-as 0 when null), and in a search around one date every flight used the date distance of the
-first matching row. That distance was counted by walking months from the anchor, which is not
-symmetric at the year end (28 December to 3 January counts 56 days, the reverse 6). This job
-reproduces those results for comparison with the corrected scoring of ``recommend``.
+"""The best day under the legacy scoring rules, quirks included.
+
+Legacy scoring decided two details once per search instead of per flight: a cancelled flight
+never received the 4000 penalty (it was scored by its delays, read as 0 when null), and in a
+search around one date every flight used the date distance of the first matching row. That
+distance was counted by walking months from the anchor, which is not symmetric at the year end
+(28 December to 3 January counts 56 days, the reverse 6). This job reproduces legacy answers
+for comparison with the per-flight scoring of ``recommend``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def _month_length(month: Column) -> Column:
 
 
 def month_walk_distance(anchor_month: Column, anchor_day: Column, month: Column, day: Column) -> Column:
-    """Days from the anchor to (month, day) as the original tool counted them."""
+    """Days from the anchor to (month, day) as legacy scoring counted them."""
     return (F.when(anchor_month == month, F.abs(anchor_day - day))
             .when((anchor_month > month) | ((anchor_month == 1) & (month == 12)),
                   anchor_day + _month_length(month) - day)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tripscore.functions.calendar import (RING_DAYS, days_of_request, ring_day, ring_distance, ring_month,
+from tripscore.functions.calendar import (DAYS_BEFORE_MONTH, DAYS_IN_MONTH, RING_DAYS, days_of_request, ring_day, ring_distance, ring_month,
                                           ring_position_date, ring_shift)
 from tripscore.functions.scoring import (DELAY_OFFSET, DISTANCE_SLOPE_HUNDREDTHS, ScoreOptions,
                                          WINDOW_RADIUS, causes_hundredths, departure_delay_or_zero,
@@ -171,25 +171,26 @@ def _subsets(roles: list[str]) -> list[tuple[str, ...]]:
     return [c for k in range(len(roles) + 1) for c in combinations(roles, k)]
 
 
-def _rollups(terms: DataFrame, fixed: str | None) -> DataFrame:
+def _rollups(terms: DataFrame, fixed: str | None, by_day: bool = True) -> DataFrame:
     """Score terms summed over every combination of open fields.
 
-    Columns: the three code columns ('' where summed over), month, day, ``open_mask`` (bit 4
-    origin, 2 destination, 1 airline, set when summed over), n, a, b. The ``fixed`` role, if any,
-    is never summed over.
+    Columns: the three code columns ('' where summed over), month, day (only with ``by_day``),
+    ``open_mask`` (bit 4 origin, 2 destination, 1 airline, set when summed over), n, a, b. The
+    ``fixed`` role, if any, is never summed over.
     """
     roles = ["origin", "destination", "airline"]
     cols = [ROLE_COLUMNS[r] for r in roles]
     choosable = [r for r in roles if r != fixed]
+    days = ["month", "day"] if by_day else ["month"]
     sets = []
     for kept in _subsets(choosable):
         keep = set(kept) | ({fixed} if fixed else set())
-        sets.append([F.col("month"), F.col("day")] + [F.col(ROLE_COLUMNS[r]) for r in roles if r in keep])
-    rolled = terms.groupingSets(sets, "month", "day", *cols).agg(
+        sets.append([F.col(c) for c in days] + [F.col(ROLE_COLUMNS[r]) for r in roles if r in keep])
+    rolled = terms.groupingSets(sets, *days, *cols).agg(
         F.sum("n").alias("n"), F.sum("a").alias("a"), F.sum("b").alias("b"),
         (F.grouping(cols[0]) * 4 + F.grouping(cols[1]) * 2 + F.grouping(cols[2])).alias("open_mask"))
     return rolled.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols],
-                         "month", "day", "open_mask", "n", "a", "b")
+                         *days, "open_mask", "n", "a", "b")
 
 
 def _covered_months(resolved: DataFrame) -> F.Column:
@@ -207,6 +208,28 @@ def _covered_months(resolved: DataFrame) -> F.Column:
     return F.array_distinct(months)
 
 
+def _whole_months(resolved: DataFrame) -> F.Column:
+    """Months whose every calendar day a request covers, so day-level detail is not needed.
+
+    Mode any covers all twelve (29 February included). An interval covers month m wholly when
+    m's first and last days lie in it in order; February never counts, since intervals skip
+    29 February. Around windows (21 days, weighted by distance) have none.
+    """
+    length = F.greatest(F.pmod(F.col("end_day") - F.col("start_day"), F.lit(RING_DAYS)), F.lit(1))
+    months = F.sequence(F.lit(1), F.lit(12))
+
+    def whole(m):
+        start = F.get(F.array(*[F.lit(v + 1) for v in DAYS_BEFORE_MONTH]), m - 1)
+        end = start + F.get(F.array(*[F.lit(v) for v in DAYS_IN_MONTH]), m - 1) - 1
+        a = F.pmod(start - F.col("start_day"), F.lit(RING_DAYS))
+        b = F.pmod(end - F.col("start_day"), F.lit(RING_DAYS))
+        return (m != 2) & (a <= b) & (b < length)
+
+    return (F.when(F.col("mode") == "any", months)
+            .when(F.col("mode") == "interval", F.filter(months, whole))
+            .otherwise(F.array().cast("array<int>")))
+
+
 def _day_filter_and_distance(df: DataFrame) -> DataFrame:
     """Keep rollup days inside each request's day set and add the anchor ``distance``."""
     ring = ring_day(F.col("month"), F.col("day"))
@@ -218,10 +241,22 @@ def _day_filter_and_distance(df: DataFrame) -> DataFrame:
     return df.where(inside).withColumn("distance", F.when(F.col("mode") == "around", distance))
 
 
-def _request_keys(resolved_ok: DataFrame, fixed: str | None, fixed_open: bool) -> DataFrame:
-    """One row per request, covered month and code combination, with the roll-up key."""
+def _request_keys(resolved_ok: DataFrame, fixed: str | None, fixed_open: bool,
+                  months: str = "covered") -> DataFrame:
+    """One row per request, month and code combination, with the roll-up key.
+
+    ``months``: ``covered`` (every covered month), ``whole`` (months covered entirely) or
+    ``partial`` (covered months that are not whole).
+    """
+    covered = _covered_months(resolved_ok)
+    if months == "whole":
+        chosen = _whole_months(resolved_ok)
+    elif months == "partial":
+        chosen = F.array_except(covered, _whole_months(resolved_ok))
+    else:
+        chosen = covered
     rows = resolved_ok.select("request_id", "mode", "anchor", "start_day", "end_day",
-                              *ROLE_ARRAYS.values(), F.explode(_covered_months(resolved_ok)).alias("month"))
+                              *ROLE_ARRAYS.values(), F.explode(chosen).alias("month"))
     bits = {"origin": 4, "destination": 2, "airline": 1}
     mask = F.lit(0)
     for role, array in ROLE_ARRAYS.items():
@@ -236,6 +271,12 @@ def _request_keys(resolved_ok: DataFrame, fixed: str | None, fixed_open: bool) -
     return rows.drop(*ROLE_ARRAYS.values())
 
 
+def problem_id() -> F.Column:
+    """Identity of a trip question: a digest of its code sets and its day set."""
+    return F.sha2(F.to_json(F.struct("origin_codes", "destination_codes", "airline_codes", "mode", "anchor",
+                                     "start_day", "end_day")), 256)
+
+
 class BatchInputs:
     """Resolved requests and flight score terms, each written once so that several answers
     (days, airlines, destinations, reports) and several micro-batches reuse them."""
@@ -248,13 +289,20 @@ class BatchInputs:
     def build(cls, trip_requests: DataFrame, airports_u: DataFrame, airlines_u: DataFrame,
               flights: DataFrame, options: ScoreOptions = ScoreOptions(),
               terms: DataFrame | None = None) -> "BatchInputs":
-        resolved = materialize(resolve_requests(trip_requests, airports_u, airlines_u), "resolved_requests")
+        resolved = resolve_requests(trip_requests, airports_u, airlines_u)
+        resolved = materialize(resolved.withColumn("problem_id", problem_id()), "resolved_requests")
         if terms is None:
             terms = materialize(score_terms(flights, options), "score_terms")
         return cls(resolved, terms)
 
     def ok(self) -> DataFrame:
-        return self.resolved.where(F.col("status") == "ok")
+        """One row per distinct ok problem, keyed by ``problem_id`` in the ``request_id`` column.
+
+        Requests asking the same question (same code sets and day set) share one answer, so
+        popular trips are solved once however often they are asked.
+        """
+        return (self.resolved.where(F.col("status") == "ok").dropDuplicates(["problem_id"])
+                .drop("request_id").withColumnRenamed("problem_id", "request_id"))
 
 
 def _batch_totals(inputs: BatchInputs, group: str | None) -> DataFrame:
@@ -270,25 +318,40 @@ def _batch_totals(inputs: BatchInputs, group: str | None) -> DataFrame:
         rolled = _rollups(inputs.terms, None).hint("shuffle_hash")
         joined = _request_keys(ok, None, False).join(rolled, [*ROLE_COLUMNS.values(), *join_common])
         group_cols = ["month", "day"]
+        kept = _day_filter_and_distance(joined)
     else:
+        # Whole months join month-level roll-ups with no day detail; the rest join day-level
+        # roll-ups and keep the exact day set and anchor distances.
         fixed_array, fixed_col = ROLE_ARRAYS[group], ROLE_COLUMNS[group]
-        rolled = _rollups(inputs.terms, group).hint("shuffle_hash")
         other_cols = [c for r, c in ROLE_COLUMNS.items() if r != group]
-        bound = _request_keys(ok.where(F.size(fixed_array) > 0), group, False)
-        free = _request_keys(ok.where(F.size(fixed_array) == 0), group, True)
-        joined = (bound.join(rolled, [*ROLE_COLUMNS.values(), *join_common])
-                  .unionByName(free.join(rolled, [*other_cols, *join_common])))
+        parts = []
+        for months, by_day in (("partial", True), ("whole", False)):
+            rolled = _rollups(inputs.terms, group, by_day).hint("shuffle_hash")
+            bound = _request_keys(ok.where(F.size(fixed_array) > 0), group, False, months)
+            free = _request_keys(ok.where(F.size(fixed_array) == 0), group, True, months)
+            joined = (bound.join(rolled, [*ROLE_COLUMNS.values(), *join_common])
+                      .unionByName(free.join(rolled, [*other_cols, *join_common])))
+            if by_day:
+                parts.append(_day_filter_and_distance(joined).select("request_id", fixed_col, "distance", "n", "a", "b"))
+            else:
+                parts.append(joined.select("request_id", fixed_col, F.lit(None).cast("int").alias("distance"),
+                                           "n", "a", "b"))
+        kept = parts[0].unionByName(parts[1])
         group_cols = [fixed_col]
-    kept = _day_filter_and_distance(joined)
     return (kept.groupBy("request_id", *group_cols)
             .agg(F.sum(_day_total(F.col("distance"))).alias("total"), F.sum("n").alias("n_flights")))
 
 
 def _answer_table(resolved: DataFrame, best: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Every distinct request with its status and answer rows; failures get one null row."""
-    answered = best.select("request_id", *key_cols, "n_flights", "mean_score")
+    """Every distinct request with its status and answer rows; failures get one null row.
+
+    ``best`` is keyed by problem id (in its ``request_id`` column); only ok requests look it up.
+    """
+    answered = best.select(F.col("request_id").alias("problem_id"), *key_cols, "n_flights", "mean_score")
+    requests = resolved.select("request_id", "status",
+                               F.when(F.col("status") == "ok", F.col("problem_id")).alias("problem_id"))
     status = F.when((F.col("status") == "ok") & F.col("n_flights").isNull(), "no_flights").otherwise(F.col("status"))
-    return (resolved.select("request_id", "status").join(answered, "request_id", "left")
+    return (requests.join(answered, "problem_id", "left")
             .select("request_id", status.alias("status"), *key_cols, "n_flights", "mean_score"))
 
 
@@ -300,17 +363,23 @@ def batch_answers(inputs: BatchInputs, group: str | None = None) -> DataFrame:
     return _answer_table(inputs.resolved, best, key_cols)
 
 
+def _ok_requests(inputs: BatchInputs) -> DataFrame:
+    return inputs.resolved.where(F.col("status") == "ok").select("request_id", "problem_id")
+
+
 def top_days_per_request(inputs: BatchInputs, top: int = 3) -> DataFrame:
     """For every ok request with kept flights, its days ranked by mean score, rank <= ``top``."""
     ranked = rank_by_mean(_batch_totals(inputs, None), ["request_id"])
-    return with_mean_score(ranked.where(F.col("rank") <= top)).select(
+    best = with_mean_score(ranked.where(F.col("rank") <= top)).withColumnRenamed("request_id", "problem_id")
+    return _ok_requests(inputs).join(best, "problem_id").select(
         "request_id", "rank", "month", "day", "n_flights", "mean_score")
 
 
 def request_flight_counts(inputs: BatchInputs) -> DataFrame:
     """Kept-flight count of every ok request (possibly 0)."""
-    counts = _batch_totals(inputs, None).groupBy("request_id").agg(F.sum("n_flights").alias("n"))
-    return (inputs.ok().select("request_id").join(counts, "request_id", "left")
+    counts = (_batch_totals(inputs, None).groupBy(F.col("request_id").alias("problem_id"))
+              .agg(F.sum("n_flights").alias("n")))
+    return (_ok_requests(inputs).join(counts, "problem_id", "left")
             .select("request_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_flights"))
             .withColumn("has_flights", F.col("n_flights") > 0))
 
