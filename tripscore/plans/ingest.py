@@ -61,8 +61,8 @@ def ingest_flights(spark: SparkSession, source: str, out_path: str, quarantine_p
     columns = [f.name for f in FLIGHTS_SCHEMA.fields]
     staged_path = f"{out_path.rstrip('/')}_staged"
     write_table(delivered.withColumn("accepted", F.col("reason").isNull()), staged_path, ["accepted"])
-    staged = spark.read.parquet(staged_path)
-    write_table(staged.where(~F.col("accepted").cast("boolean")).select(*columns, "reason"), quarantine_path)
-    accepted = staged.where(F.col("accepted").cast("boolean")).select(*columns)
-    write_table(accepted, out_path, ["month"])
-    return spark.read.parquet(out_path).select(*columns)
+    staged_schema = delivered.schema.add("accepted", "boolean")
+    staged = spark.read.schema(staged_schema).parquet(staged_path)
+    write_table(staged.where(~F.col("accepted")).select(*columns, "reason"), quarantine_path)
+    write_table(staged.where(F.col("accepted")).select(*columns), out_path, ["month"])
+    return spark.read.schema(FLIGHTS_SCHEMA).parquet(out_path).select(*columns)

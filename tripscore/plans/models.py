@@ -1,7 +1,7 @@
 """Risk models and forecasts trained with Spark MLlib and grouped aggregations.
 
 Features come only from the schedule: month, day of week, departure hour, distance, airline and
-both airports. Categorical columns are indexed and one-hot encoded; unseen categories get their
+origin airport. Categorical columns are indexed and one-hot encoded; unseen categories get their
 own slot. Logistic regression trains on the years before the scored year, in a distributed pass
 over the training rows.
 """
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tripscore.functions.scoring import score_hundredths
 
-CATEGORICAL = ["airline", "origin_airport", "destination_airport", "month_s", "dow_s", "hour_s"]
+# Destination is left out: with one slot per airport it adds noise faster than signal.
+CATEGORICAL = ["airline", "origin_airport", "month_s", "dow_s", "hour_s"]
 NUMERIC = ["distance_l"]
 OUTPUT_COLUMNS = ["year", "month", "day", "airline", "flight_number", "origin_airport", "destination_airport",
                   "scheduled_departure"]
@@ -32,7 +33,7 @@ def schedule_features(flights: DataFrame) -> DataFrame:
             .withColumn("distance_l", F.log1p(F.col("distance").cast("double"))))
 
 
-def _pipeline(label: str, reg: float = 0.001) -> Pipeline:
+def _pipeline(label: str, reg: float = 0.03) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                             outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")

@@ -59,8 +59,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns by name and cast them to its types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the schema's columns by name (ignoring case) and cast them to its types."""
+    present = {c.lower(): c for c in df.columns}
+    return df.select(*[F.col(f"`{present.get(f.name.lower(), f.name)}`").cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,17 +94,18 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 def cast_checked(df: DataFrame, schema: StructType) -> DataFrame:
     """Cast text columns to ``schema`` by name and add ``bad_columns``.
 
-    ``bad_columns`` lists the columns whose non-empty text did not convert cleanly, for example
-    ``12.5`` in an integer column; such rows are failed rows, never truncated values. Missing
-    columns become nulls. Extra columns are dropped.
+    Header names match the schema ignoring case. ``bad_columns`` lists the columns whose
+    non-empty text did not convert cleanly, for example ``12.5`` in an integer column; such rows
+    are failed rows, never truncated values. Missing columns become nulls. Extra columns are
+    dropped.
     """
-    present = set(df.columns)
+    present = {c.lower(): c for c in df.columns}
     casts, checks = [], []
     for field in schema.fields:
-        if field.name not in present:
+        if field.name.lower() not in present:
             casts.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        text = F.trim(F.col(field.name))
+        text = F.trim(F.col(f"`{present[field.name.lower()]}`"))
         text = F.when(text == "", None).otherwise(text)
         if isinstance(field.dataType, TimestampType):
             value = F.try_to_timestamp(text)

@@ -17,4 +17,4 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
                    partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` and return the written table, columns in ``df``'s order."""
     write_table(df, path, partition_by)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
