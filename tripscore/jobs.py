@@ -8,7 +8,7 @@ written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscore.functions.calendar import mmdd
@@ -221,7 +221,8 @@ def requested_day_demand(spark, folder):
     airports_u, airlines_u = _dims(spark, folder)
     resolved = requests.resolve_requests(tables.trip_requests(spark, folder), airports_u, airlines_u)
     days = requests.covered_days(resolved.where(F.col("status") == "ok"))
-    return days.groupBy("month", "day").agg(F.count_distinct("request_id").alias("n_requests"))
+    # each request lists a day at most once, so a plain count is a count of requests
+    return days.groupBy("month", "day").agg(F.count(F.lit(1)).alias("n_requests"))
 
 
 def popular_request_origins(spark, folder, top=10):
@@ -229,8 +230,8 @@ def popular_request_origins(spark, folder, top=10):
     resolved = requests.resolve_requests(tables.trip_requests(spark, folder), airports_u, airlines_u)
     codes = resolved.where((F.col("status") == "ok") & (F.size("origin_codes") > 0)).select(
         "request_id", F.explode("origin_codes").alias("code"))
-    counts = codes.groupBy("code").agg(F.count_distinct("request_id").alias("n_requests"))
-    from pyspark.sql import Window
+    # origin sets hold each code once, so a plain count is a count of requests
+    counts = codes.groupBy("code").agg(F.count(F.lit(1)).alias("n_requests"))
     ranked = counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("n_requests"))).cast("int"))
     return ranked.where(F.col("rank") <= top)
 
@@ -272,10 +273,10 @@ def flights_for_trip(spark, folder, request=None):
 
 # ---- many trips ---------------------------------------------------------------------------
 
-def _batch_inputs(spark, folder):
+def _batch_inputs(spark, folder, shared=True):
     airports_u, airlines_u = _dims(spark, folder)
     return recommend.BatchInputs.build(tables.trip_requests(spark, folder), airports_u, airlines_u,
-                                       _flights(spark, folder))
+                                       _flights(spark, folder), shared=shared)
 
 
 def _batch(spark, folder, group, name):
@@ -310,7 +311,7 @@ def request_flight_counts(spark, folder):
 
 
 def trip_report(spark, folder):
-    inputs = _batch_inputs(spark, folder)
+    inputs = _batch_inputs(spark, folder, shared=True)
     days = recommend.batch_answers(inputs, None)
     carriers = recommend.batch_answers(inputs, "airline")
     dests = recommend.batch_answers(inputs, "destination")

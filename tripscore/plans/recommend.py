@@ -288,11 +288,15 @@ class BatchInputs:
     @classmethod
     def build(cls, trip_requests: DataFrame, airports_u: DataFrame, airlines_u: DataFrame,
               flights: DataFrame, options: ScoreOptions = ScoreOptions(),
-              terms: DataFrame | None = None) -> "BatchInputs":
-        resolved = resolve_requests(trip_requests, airports_u, airlines_u)
-        resolved = materialize(resolved.withColumn("problem_id", problem_id()), "resolved_requests")
+              terms: DataFrame | None = None, shared: bool = True) -> "BatchInputs":
+        """With ``shared`` (the default) the resolved requests and score terms are written once,
+        which measured faster even for a single answer, since each feeds several branches."""
+        resolved = resolve_requests(trip_requests, airports_u, airlines_u).withColumn("problem_id", problem_id())
         if terms is None:
-            terms = materialize(score_terms(flights, options), "score_terms")
+            terms = score_terms(flights, options)
+            terms = materialize(terms, "score_terms") if shared else terms
+        if shared:
+            resolved = materialize(resolved, "resolved_requests")
         return cls(resolved, terms)
 
     def ok(self) -> DataFrame:
