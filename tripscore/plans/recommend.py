@@ -25,6 +25,7 @@ from tripscore.functions.calendar import (DAYS_BEFORE_MONTH, DAYS_IN_MONTH, RING
 from tripscore.functions.scoring import (DELAY_OFFSET, DISTANCE_SLOPE_HUNDREDTHS, ScoreOptions,
                                          WINDOW_RADIUS, causes_hundredths, departure_delay_or_zero,
                                          score_hundredths)
+from tripscore.operators.filters import filter_flights
 from tripscore.operators.ranking import lowest_mean, rank_by_mean, with_mean_score
 from tripscore.plans.requests import resolve_requests
 from tripscore.session import materialize
@@ -109,33 +110,13 @@ def resolve_one(spark: SparkSession, request: dict, airports_u: DataFrame, airli
     return row
 
 
-def _in_set(column: str, codes: list[str]) -> F.Column:
-    return F.lit(True) if not codes else F.col(column).isin(codes)
-
-
-def _day_predicate(days: list[tuple[int, int]]) -> F.Column:
-    """(month, day) membership as an OR over months of ``month = m AND day IN (...)``; both
-    columns stay bare so Parquet can use the predicate."""
-    by_month: dict[int, list[int]] = {}
-    for month, day in days:
-        by_month.setdefault(month, []).append(day)
-    pred = F.lit(False)
-    for month in sorted(by_month):
-        pred = pred | ((F.col("month") == month) & F.col("day").isin(sorted(set(by_month[month]))))
-    return pred
-
-
 def kept_flights(flights: DataFrame, resolved: dict) -> DataFrame | None:
     """Flights kept for one resolved request (None when its status is not ok)."""
     if resolved["status"] != "ok":
         return None
-    pred = (_in_set("origin_airport", resolved["origin_codes"])
-            & _in_set("destination_airport", resolved["destination_codes"])
-            & _in_set("airline", resolved["airline_codes"])
-            & F.col("month").isNotNull() & F.col("day").isNotNull())
-    if resolved["mode"] != "any":
-        pred = pred & _day_predicate(resolved["days"])
-    return flights.where(pred)
+    days = None if resolved["mode"] == "any" else resolved["days"]
+    return filter_flights(flights, resolved["origin_codes"], resolved["destination_codes"],
+                          resolved["airline_codes"], days)
 
 
 def scored_for_trip(flights: DataFrame, resolved: dict, options: ScoreOptions = ScoreOptions()) -> DataFrame | None:
