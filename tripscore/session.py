@@ -94,4 +94,4 @@ def materialize(df, name: str = "stage"):
     spark = df.sparkSession
     path = new_output_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
