@@ -19,7 +19,6 @@ from tripscore.functions.calendar import (RING_DAYS, mmdd_ring_day, ring_dayofmo
                                           ring_month, ring_shift)
 from tripscore.functions.codes import is_blank_field, split_codes
 from tripscore.functions.scoring import WINDOW_RADIUS
-from tripscore.operators.broadcast import broadcast_if_small
 from tripscore.operators.dimensions import (airline_codes, airlines_by_name, airport_codes,
                                             airports_by_city_state, known_codes, lookup_table)
 
