@@ -27,7 +27,7 @@ from tripscore.functions.scoring import (DELAY_OFFSET, DISTANCE_SLOPE_HUNDREDTHS
                                          score_hundredths)
 from tripscore.operators.filters import filter_flights
 from tripscore.operators.ranking import lowest_mean, rank_by_mean, with_mean_score
-from tripscore.plans.requests import resolve_requests
+from tripscore.plans.requests import date_fields, resolve_requests, resolved_code_rows
 from tripscore.session import materialize
 from tripscore.sources.tables import TRIP_REQUESTS_SCHEMA
 
@@ -97,17 +97,37 @@ def default_request(flights: DataFrame, dates: str | None = "0915") -> dict:
 def resolve_one(spark: SparkSession, request: dict, airports_u: DataFrame, airlines_u: DataFrame) -> dict:
     """Resolve one request: status, code lists, mode, anchor and covered (month, day) pairs.
 
-    Reads only the dimensions, in one small job; the returned lists are bounded by the
-    dimension and calendar sizes.
+    The lookups run as one Spark job of broadcast joins against the cached dimension tables,
+    without a shuffle; it returns at most one row per typed code or matching airport and airline,
+    so the list is bounded by the dimensions. The field rules of ``resolve_requests`` are then
+    applied to those few rows.
     """
-    resolved = resolve_requests(request_frame(spark, request), airports_u, airlines_u, dedup=False)
-    row = resolved.collect()[0].asDict(recursive=True)
-    covered = days_of_request(row["mode"], row["anchor"], row["start_day"], row["end_day"], WINDOW_RADIUS)
-    row["days"] = [(m, d) for m, d, _ in covered]
-    if row["anchor"] is not None:
-        anchor = ring_position_date(row["anchor"])
-        row["anchor_month"], row["anchor_day"] = anchor.month, anchor.day
-    return row
+    frame = request_frame(spark, request)
+    rows = resolved_code_rows(frame, airports_u, airlines_u).collect()
+    dates = frame.select(*[e.alias(n) for n, e in date_fields(F.col("dates")).items()]).first().asDict()
+    resolved = {"request_id": 0, **dates}
+    fields = {"origin": ("origin_codes", "origin_city"), "destination": ("destination_codes", "destination_city"),
+              "airline": ("airline_codes", "airline_name")}
+    rejected = {}
+    for role, (codes_field, lookup_field) in fields.items():
+        mine = [r for r in rows if r["role"] == role]
+        known = sorted({r["code"] for r in mine if r["known"]})
+        typed = request.get(codes_field)
+        if request.get(lookup_field) is not None:
+            rejected[role] = not known
+        elif typed is None or typed == "":
+            rejected[role] = False
+        else:
+            rejected[role] = any(not r["known"] for r in mine)
+        resolved[codes_field] = None if rejected[role] else known
+    resolved["status"] = next((f"unknown_{role}" for role in fields if rejected[role]),
+                              "invalid_dates" if dates["mode"] is None else "ok")
+    covered = days_of_request(dates["mode"], dates["anchor"], dates["start_day"], dates["end_day"], WINDOW_RADIUS)
+    resolved["days"] = [(m, d) for m, d, _ in covered]
+    if dates["anchor"] is not None:
+        anchor = ring_position_date(dates["anchor"])
+        resolved["anchor_month"], resolved["anchor_day"] = anchor.month, anchor.day
+    return resolved
 
 
 def kept_flights(flights: DataFrame, resolved: dict) -> DataFrame | None:

@@ -80,7 +80,7 @@ def date_fields(dates: F.Column) -> dict[str, F.Column]:
     }
 
 
-def _resolved_code_rows(requests: DataFrame, airports_u: DataFrame, airlines_u: DataFrame) -> DataFrame:
+def resolved_code_rows(requests: DataFrame, airports_u: DataFrame, airlines_u: DataFrame) -> DataFrame:
     """(request_id, role, code, known) from whichever field names each role."""
     dims = known_codes(airports_u, airlines_u).withColumn("known", F.lit(True))
     used = (F.when(F.col("role") == "origin", F.col("origin_city").isNull())
@@ -117,7 +117,7 @@ def resolve_requests(trip_requests: DataFrame, airports_u: DataFrame, airlines_u
     ``dedup=False`` skips removing repeated deliveries, for input known to hold each id once.
     """
     requests = distinct_requests(trip_requests) if dedup else trip_requests
-    rows = _resolved_code_rows(requests, airports_u, airlines_u)
+    rows = resolved_code_rows(requests, airports_u, airlines_u)
     aggs = []
     for role in ("origin", "destination", "airline"):
         is_role = F.col("role") == role
