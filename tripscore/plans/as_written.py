@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripscore.functions.calendar import DAYS_IN_MONTH
 from tripscore.functions.scoring import ScoreOptions, score_hundredths
+from tripscore.operators.filters import fill_numeric_nulls
 from tripscore.operators.ranking import lowest_mean, with_mean_score
 from tripscore.plans.recommend import kept_flights
 
@@ -40,6 +41,8 @@ def recommend_best_day_as_written(flights: DataFrame, resolved: dict) -> DataFra
     kept = kept_flights(flights, resolved)
     if kept is None:
         return None
+    # legacy scoring read every null number as 0 before scoring
+    kept = fill_numeric_nulls(kept)
     options = ScoreOptions(cancel_penalty=None)
     distance = None
     if resolved["mode"] == "around":
