@@ -186,12 +186,19 @@ def _rollups(terms: DataFrame, fixed: str | None, by_day: bool = True) -> DataFr
     sets = []
     for kept in _subsets(choosable):
         keep = set(kept) | ({fixed} if fixed else set())
+        if by_day and len(keep) == len(roles):
+            continue  # the day-level set with every code is the score-terms table itself
         sets.append([F.col(c) for c in days] + [F.col(ROLE_COLUMNS[r]) for r in roles if r in keep])
     rolled = terms.groupingSets(sets, *days, *cols).agg(
         F.sum("n").alias("n"), F.sum("a").alias("a"), F.sum("b").alias("b"),
         (F.grouping(cols[0]) * 4 + F.grouping(cols[1]) * 2 + F.grouping(cols[2])).alias("open_mask"))
-    return rolled.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols],
-                         *days, "open_mask", "n", "a", "b")
+    rolled = rolled.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols],
+                           *days, "open_mask", "n", "a", "b")
+    if by_day:
+        finest = terms.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols], *days,
+                              F.lit(0).alias("open_mask"), "n", "a", "b")
+        rolled = rolled.unionByName(finest)
+    return rolled
 
 
 def _covered_months(resolved: DataFrame) -> F.Column:
