@@ -39,8 +39,13 @@ def empty_codes() -> F.Column:
 
 
 def distinct_requests(trip_requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``; repeated deliveries are identical copies."""
-    return trip_requests.dropDuplicates(["request_id"])
+    """One row per ``request_id``.
+
+    Repeated deliveries of a request are identical copies, so whole-row ``distinct`` removes them.
+    It runs as a hash aggregation, and since every branch of a plan asks for the same distinct
+    rows, Spark shuffles the requests once and reuses that shuffle.
+    """
+    return trip_requests.distinct()
 
 
 def _code_field_rows(requests: DataFrame) -> DataFrame:
