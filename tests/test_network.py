@@ -5,8 +5,8 @@ from __future__ import annotations
 from tripscore.operators.graph import pagerank, reachable
 
 
-def _power_iteration(edges, damping=0.85, steps=500):
-    nodes = sorted({a for a, _b, _w in edges} | {b for _a, b, _w in edges})
+def _power_iteration(edges, damping=0.85, steps=500, extra=()):
+    nodes = sorted({a for a, _b, _w in edges} | {b for _a, b, _w in edges} | set(extra))
     n = len(nodes)
     out = {}
     for a, b, w in edges:
@@ -34,6 +34,20 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[node] - value) < 1e-9
 
 
+def test_hub_rank_keeps_airports_seen_only_on_cancelled_flights(spark):
+    from tripscore.plans.network import airport_hub_rank
+    from tripscore.sources.tables import FLIGHTS_SCHEMA
+    # made-up flights: Q appears only on a cancelled flight, so it is a node without routes
+    legs = [("A", "B", 0), ("A", "B", 0), ("B", "A", 0), ("B", "C", 0), ("C", "Q", 1)]
+    rows = [(2015, 1, 1, 4, "AA", 1, None, o, d, 900, 0, 0, 100, 0, c, None, None, None, None, None, None, None)
+            for o, d, c in legs]
+    got = {r["airport"]: r["rank"] for r in airport_hub_rank(spark.createDataFrame(rows, FLIGHTS_SCHEMA)).collect()}
+    expected = _power_iteration([("A", "B", 2), ("B", "A", 1), ("B", "C", 1)], extra=("Q",))
+    assert set(got) == {"A", "B", "C", "Q"}
+    for node, value in expected.items():
+        assert abs(got[node] - value) < 1e-8
+
+
 def test_reachable_breadth_first(spark):
     edges = [("A", "B"), ("B", "C"), ("C", "D"), ("D", "E"), ("A", "C"), ("E", "A"), ("b", "Z")]
     df = spark.createDataFrame(edges, "src string, dst string")

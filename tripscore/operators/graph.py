@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from tripscore.session import materialize
 
 
+def airport_nodes(flights: DataFrame) -> DataFrame:
+    """Every code appearing as an origin or a destination of any flight row, as ``node``."""
+    return (flights.select(F.col("origin_airport").alias("node"))
+            .unionByName(flights.select(F.col("destination_airport").alias("node"))).distinct())
+
+
 def route_edges(flights: DataFrame, weighted: bool = False) -> DataFrame:
     """Directed edges (src, dst) of flown routes (cancelled = 0); with ``weighted``, a ``w`` count."""
     rows = flights.where(F.col("cancelled") == 0).select(
@@ -43,12 +49,13 @@ SINK_COLLECTOR = "\u0000sinks"
 
 
 def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
-             max_iterations: int = 1000, check_every: int = 20) -> DataFrame:
+             max_iterations: int = 1000, check_every: int = 20, nodes: DataFrame | None = None) -> DataFrame:
     """(node, rank): the weighted PageRank fixed point.
 
     ``r(b) = (1 - d) / N + d * (sum_a r(a) * w(a, b) / W(a) + dangling / N)``, where ``W(a)`` is
     a's outgoing weight and ``dangling`` the total rank of nodes without outgoing weight; ranks
-    sum to 1.
+    sum to 1. ``nodes`` (a ``node`` column) adds nodes without edges; by default the nodes are
+    the edges' ends.
 
     Each step is one join of the ranks with the moves and one grouped sum, reading the ranks
     once. Dangling rank travels through a virtual collector node: sinks send their rank to it,
@@ -57,9 +64,11 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float
     ``check_every`` steps the ranks are written out (cutting the lineage) and the L1 change is
     compared with ``tolerance``.
     """
-    nodes = (weighted_edges.select(F.col("src").alias("node"))
-             .unionByName(weighted_edges.select(F.col("dst").alias("node"))).distinct())
-    nodes = materialize(nodes, "pagerank_nodes")
+    ends = (weighted_edges.select(F.col("src").alias("node"))
+            .unionByName(weighted_edges.select(F.col("dst").alias("node"))))
+    if nodes is not None:
+        ends = ends.unionByName(nodes.select("node"))
+    nodes = materialize(ends.distinct(), "pagerank_nodes")
     n = nodes.count()
     out_weight = weighted_edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     sinks = nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripscore.functions.calendar import mmdd_ring_day, ring_day, ring_distance
 from tripscore.functions.scoring import WINDOW_RADIUS, score_hundredths
-from tripscore.operators.graph import pagerank, reachable, route_edges
+from tripscore.operators.graph import airport_nodes, pagerank, reachable, route_edges
 from tripscore.operators.ranking import lowest_mean
 from tripscore.plans.recommend import most_frequent_origin
 
@@ -20,8 +20,9 @@ def reachable_destinations(flights: DataFrame, origin: str | None = None, max_le
 
 
 def airport_hub_rank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank of airports over routes weighted by flown (not cancelled) flights."""
-    ranks = pagerank(route_edges(flights, weighted=True), damping)
+    """PageRank of airports over routes weighted by flown (not cancelled) flights; airports seen
+    only on cancelled flights are nodes without routes."""
+    ranks = pagerank(route_edges(flights, weighted=True), damping, nodes=airport_nodes(flights))
     return ranks.select(F.col("node").alias("airport"), "rank")
 
 
