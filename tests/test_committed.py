@@ -1,0 +1,30 @@
+"""Committed tables: numbered commits are applied once, upserts replace or add by key."""
+
+from __future__ import annotations
+
+import tempfile
+
+from tripscore.sources.committed import CommittedTable
+
+
+def test_commits_apply_once_and_merge_by_key(spark):
+    table = CommittedTable(spark, tempfile.mkdtemp(prefix="committed-") + "/t")
+    assert table.read() is None
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    assert table.upsert(first, ["k"], 1, add=True)
+    assert not table.upsert(first, ["k"], 1, add=True)  # rerun of a committed id changes nothing
+    assert table.upsert(spark.createDataFrame([("b", 5), ("c", 1)], "k string, v long"), ["k"], 2, add=True)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 7), ("c", 1)]
+    assert table.upsert(spark.createDataFrame([("a", 9)], "k string, v long"), ["k"], 3, add=False)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 9), ("b", 7), ("c", 1)]
+    assert [c["id"] for c in table.commits()] == [1, 2, 3]
+
+
+def test_appends_and_snapshots(spark):
+    table = CommittedTable(spark, tempfile.mkdtemp(prefix="committed-") + "/t")
+    rows = spark.createDataFrame([(1,), (2,)], "x int")
+    assert table.append(rows, 0) and table.append(rows, 1) and not table.append(rows, 1)
+    assert sorted(r[0] for r in table.read().collect()) == [1, 1, 2, 2]
+    assert table.compact(2)
+    assert len(table.folders()) == 1
+    assert sorted(r[0] for r in table.read().collect()) == [1, 1, 2, 2]
