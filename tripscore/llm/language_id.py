@@ -52,14 +52,19 @@ def learn_profiles(labelled: DataFrame, size: int = 400) -> dict[str, list[int]]
     Null texts and null languages are left out. The driver gets ``size`` numbers a language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}  # distinct n-grams, and how often
+        for batch in slices(batches, most_bytes=1 << 20):
             texts, langs = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), object)
-            for lang in sorted(set(langs)):
-                grams = [ngrams(texts[i]) for i in np.flatnonzero(langs == lang)]
-                values, counts = np.unique(np.concatenate(grams), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(values), pa.string()), pa.array(values), pa.array(counts)],
-                    ["lang", "gram", "n"])
+            for lang in set(langs):
+                values, counts = totals.get(lang, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
+                new = np.concatenate([ngrams(texts[i]) for i in np.flatnonzero(langs == lang)])
+                values, place = np.unique(np.concatenate([values, new]), return_inverse=True)
+                counts = np.concatenate([counts, np.ones(len(new), np.int64)])
+                totals[lang] = values, np.bincount(place, counts, len(values)).astype(np.int64)
+        for lang, (values, counts) in totals.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(values), pa.string()), pa.array(values), pa.array(counts)],
+                ["lang", "gram", "n"])
 
     counts = (labelled.select("text", "lang").where("text is not null and lang is not null")
               .mapInArrow(count, "lang string, gram long, n long")

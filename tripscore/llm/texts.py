@@ -29,7 +29,7 @@ def type_of(table: DataFrame, column: str) -> str:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+           most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` holds about ``most_bytes`` in each: bounded memory
     for batches of long texts. A longer text comes alone."""
     for batch in batches:

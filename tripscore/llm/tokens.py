@@ -32,10 +32,15 @@ def _byte_characters() -> str:
 
 
 class TextEncoder(dict):
-    """Ids of texts as little-endian unsigned 32-bit integers; keeps at most ``limit`` words."""
+    """Ids of texts as little-endian unsigned 32-bit integers.
 
-    def __init__(self, definition: str, limit: int = 1_000_000):
+    Keeps the ids of up to ``limit`` words, and of as many older ones that it drops when the next
+    ``limit`` words have come without them, so common words stay.
+    """
+
+    def __init__(self, definition: str, limit: int = 200_000):
         super().__init__()
+        self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
         self._limit = limit
@@ -55,13 +60,16 @@ class TextEncoder(dict):
         words = _SOFT_SPACE.split(text) if _HARD_SPACE.search(text) else text.split(" ")
         first = self._cut(words[0])
         if len(self) > self._limit:
+            self._older = dict(self)
             self.clear()
             self._pieces.clear()
         return first + b"".join(map(self.__getitem__, words[1:]))
 
     def __missing__(self, word: str) -> bytes:
         piece = " " + word
-        if word.isascii() and word.isalpha():
+        if word in self._older:
+            ids = self._older[word]
+        elif word.isascii() and word.isalpha():
             ids = self._pieces.get(piece) or self._piece(piece)
         else:
             ids = self._cut(piece)
