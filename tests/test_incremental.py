@@ -13,9 +13,9 @@ from tests.conftest import assert_same_rows
 
 def test_refresh_runs_add_up_and_reruns_are_noops(spark, sf0001):
     flights = tables.flights(spark, sf0001)
-    low, high = flights.agg(F.min("reported_at"), F.max("reported_at")).first()
+    low, high = flights.agg(F.min(F.unix_micros("reported_at")), F.max(F.unix_micros("reported_at"))).first()
     path = tempfile.mkdtemp(prefix="refresh-") + "/table"
-    cutoffs = [low + (high - low) * f for f in (0.1, 0.35, 0.36, 0.8)] + [high]
+    cutoffs = [int(low + (high - low) * f) for f in (0.1, 0.35, 0.36, 0.8)] + [high]
     for cutoff in cutoffs[:3]:
         assert incremental.refresh_route_day_aggregates(spark, flights, path, cutoff)
     assert not incremental.refresh_route_day_aggregates(spark, flights, path, cutoffs[1])

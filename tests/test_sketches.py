@@ -21,13 +21,13 @@ def test_heavy_hitters_bounds(spark):
     for o, d in rows:
         key = (o, d)
         exact[key] = exact.get(key, 0) + 1
-    got = {(r[0], r[1]): r[2] for r in heavy_hitters(df, ["origin_airport", "destination_airport"], 0.01, k=300).collect()}
+    got = {(r[0], r[1]): r[2] for r in heavy_hitters(df, ["origin_airport", "destination_airport"], 0.01).collect()}
     for key, count in exact.items():
         if count >= 0.01 * n:
             assert key in got
     for key, est in got.items():
         assert exact[key] >= 0.005 * n
-        assert exact[key] - n / 301 <= est <= exact[key]
+        assert abs(exact[key] - est) <= 0.005 * n
 
 
 def test_top_routes_on_tables(spark, sf001, data_dir):

@@ -86,7 +86,7 @@ def test_late_rows_stream_equals_batch(spark, flight_feed_dirs):
 def test_hourly_cancellations_stream_equals_batch(spark, flight_feed_dirs):
     all_rows, parts = flight_feed_dirs
     got = _run_in_two_steps(spark, parts, lambda feed, paths: feeds.stream_hourly_cancellations(
-        spark, feed, paths, lateness="3650 days"))
+        spark, feed, paths))
     expected = (all_rows.groupBy(F.window("reported_at", "1 hour").start.alias("window_start"), "airline")
                 .agg(F.count(F.lit(1)), F.count(F.when(F.col("cancelled") == 1, 1))))
     assert_same_rows(got.collect(), expected.collect())

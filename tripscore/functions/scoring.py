@@ -94,15 +94,15 @@ def exact_mean_order(total: str, count: str) -> list[Column]:
     """Sort keys that order ``total / count`` exactly, for positive counts.
 
     The quotient is split into its floor and three 8-digit chunks of the remaining fraction, all
-    in integer arithmetic. Distinct fractions whose counts stay below 9e10 differ within those 24
-    digits, so rows tie only when their means are equal fractions. Larger counts overflow, which
-    ANSI mode reports as an error rather than a wrong order.
+    in exact 38-digit arithmetic. Distinct fractions whose counts stay below 1e12 differ within
+    those 24 digits, so rows tie only when their means are equal fractions; the arithmetic holds
+    for counts up to 1e29.
     """
-    t, n = f"`{total}`", f"`{count}`"
+    t, n = f"cast(`{total}` AS DECIMAL(38, 0))", f"cast(`{count}` AS DECIMAL(38, 0))"
     remainder = f"pmod({t}, {n})"
     keys = [F.expr(f"({t} - {remainder}) div {n}")]
     for _ in range(3):
-        shifted = f"({remainder}) * 100000000L"
+        shifted = f"cast({remainder} * 100000000 AS DECIMAL(38, 0))"
         keys.append(F.expr(f"{shifted} div {n}"))
         remainder = f"pmod({shifted}, {n})"
     return keys

@@ -173,6 +173,19 @@ def ingest_airlines(spark, folder):
                                   new_output_path(spark, "ingest_airlines"), fmt="parquet")
 
 
+def answer_requests_from_csv(spark, requests_table, flights_csv, airports_csv, airlines_csv):
+    """The best days of every trip request, straight from the delivered CSV files.
+
+    Loads the three files (flight rows without a usable date are set aside with the reason),
+    answers all rows of ``requests_table`` and returns the written answers."""
+    out = new_output_path(spark, "answer_requests_from_csv")
+    flights = ingest.ingest_flights(spark, flights_csv, f"{out}/flights", f"{out}/quarantine")
+    airports_u = ingest.ingest_airports(spark, airports_csv, f"{out}/airports")
+    airlines_u = ingest.ingest_airlines(spark, airlines_csv, f"{out}/airlines")
+    inputs = recommend.BatchInputs.build(requests_table, airports_u, airlines_u, flights)
+    return write_and_read(spark, recommend.batch_answers(inputs, None), f"{out}/answers")
+
+
 # ---- trip requests ------------------------------------------------------------------------
 
 def resolve_trip_requests(spark, folder):
@@ -241,7 +254,8 @@ def popular_request_origins(spark, folder, top=10):
 def _one_trip(spark, folder, request, keys):
     flights = _flights(spark, folder)
     airports_u, airlines_u = _dims(spark, folder)
-    request = request or recommend.default_request(flights, "0915" if keys == ["month", "day"] else None)
+    if request is None:
+        request = recommend.default_request(flights, "0915" if keys == ["month", "day"] else None)
     resolved = recommend.resolve_one(spark, request, airports_u, airlines_u)
     answer = recommend.best_groups_for_trip(flights, resolved, keys)
     if answer is None:
@@ -265,7 +279,8 @@ def best_destination(spark, folder, request=None):
 def flights_for_trip(spark, folder, request=None):
     flights = _flights(spark, folder)
     airports_u, airlines_u = _dims(spark, folder)
-    request = request or recommend.default_request(flights)
+    if request is None:
+        request = recommend.default_request(flights)
     resolved = recommend.resolve_one(spark, request, airports_u, airlines_u)
     kept = recommend.kept_flights(flights, resolved)
     return kept if kept is not None else flights.limit(0)
@@ -383,7 +398,8 @@ def expected_day_score_forecast(spark, folder):
 def recommend_best_day_as_written(spark, folder, request=None):
     flights = _flights(spark, folder)
     airports_u, airlines_u = _dims(spark, folder)
-    request = request or recommend.default_request(flights)
+    if request is None:
+        request = recommend.default_request(flights)
     resolved = recommend.resolve_one(spark, request, airports_u, airlines_u)
     answer = as_written.recommend_best_day_as_written(flights, resolved)
     return answer if answer is not None else recommend.empty_answer(spark, [("month", "INT"), ("day", "INT")])
@@ -395,9 +411,10 @@ def refresh_route_day_aggregates(spark, folder, runs=4):
     """Backfill the aggregate table in ``runs`` refreshes with evenly spaced cutoffs, as a
     scheduler would over time, then return the table."""
     flights = _flights(spark, folder)
-    low, high = flights.agg(F.min("reported_at"), F.max("reported_at")).first()
+    reported = F.unix_micros("reported_at")
+    low, high = flights.agg(F.min(reported), F.max(reported)).first()
     path = new_output_path(spark, "refresh_route_day_aggregates")
-    step = (high - low) / runs
+    step = (high - low) // runs
     for i in range(1, runs + 1):
         cutoff = high if i == runs else low + step * i
         incremental.refresh_route_day_aggregates(spark, flights, path, cutoff)
@@ -409,11 +426,11 @@ def _paths(spark, name):
 
 
 def _flight_feed(spark, folder):
-    return feeds.flight_feed(spark, folder, "flights.parquet")
+    return feeds.flight_feed(spark, tables.table_path(folder, "flights"))
 
 
 def _request_feed(spark, folder):
-    return feeds.request_feed(spark, folder, "trip_requests.parquet")
+    return feeds.request_feed(spark, tables.table_path(folder, "trip_requests"))
 
 
 def stream_daily_scores(spark, folder):

@@ -1,7 +1,7 @@
 """Airport and airline lists: normalisation, lookups by city, by name and by code.
 
 Lookups compare upper-cased text exactly; nothing is trimmed, so a trailing space prevents a
-match. The lists are dimension-sized, so they are broadcast after a size check.
+match. How the lists are joined is left to the planner, which knows their sizes.
 """
 
 from __future__ import annotations
@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tripscore.operators.broadcast import broadcast_if_small
-
 
 def normalize_dimension(df: DataFrame) -> DataFrame:
     """Upper-case every text column; other columns and nulls are left as they are."""
@@ -49,25 +47,15 @@ def airline_name_substrings(airlines_u: DataFrame) -> DataFrame:
             .distinct())
 
 
-def lookup_table(df: DataFrame) -> DataFrame:
-    """A dimension-derived lookup table, cached and broadcast after its size check.
-
-    The table is computed once per process: later plans built from the same dimension files
-    find it in Spark's cache by plan equality.
-    """
-    return broadcast_if_small(df.cache())
-
-
 def known_codes(airports_u: DataFrame, airlines_u: DataFrame) -> DataFrame:
     """(kind, code) for every upper-cased airport ('airport') and airline ('airline') code."""
-    return lookup_table(
-        airport_codes(airports_u).select(F.lit("airport").alias("kind"), "code")
-        .unionByName(airline_codes(airlines_u).select(F.lit("airline").alias("kind"), "code")))
+    return (airport_codes(airports_u).select(F.lit("airport").alias("kind"), "code")
+            .unionByName(airline_codes(airlines_u).select(F.lit("airline").alias("kind"), "code")))
 
 
 def airlines_by_name(keywords: DataFrame, airlines_u: DataFrame, keyword_col: str = "keyword") -> DataFrame:
     """Join each keyword row to the codes of all airlines whose upper-cased name contains it."""
-    table = lookup_table(airline_name_substrings(airlines_u))
+    table = airline_name_substrings(airlines_u)
     return keywords.join(table, keywords[keyword_col] == table["keyword"], "inner").drop(table["keyword"])
 
 
@@ -77,7 +65,7 @@ def airports_by_city_state(places: DataFrame, airports_u: DataFrame, city_col: s
 
     The place columns must already be upper-cased. A null state matches nothing.
     """
-    table = lookup_table(airports_u.select(
-        F.col("iata_code").alias("code"), F.col("city").alias("_city"), F.col("state").alias("_state")))
+    table = airports_u.select(
+        F.col("iata_code").alias("code"), F.col("city").alias("_city"), F.col("state").alias("_state"))
     cond = (places[city_col] == table["_city"]) & (places[state_col] == table["_state"])
     return places.join(table, cond, "inner").drop("_city", "_state")

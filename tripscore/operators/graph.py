@@ -93,6 +93,6 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float
         ranks = materialize(ranks, "pagerank_ranks")
         change = (ranks.alias("x").join(previous.alias("y"), "node")
                   .agg(F.sum(F.abs(F.col("x.rank") - F.col("y.rank")))).first()[0])
-        if change is not None and change < tolerance:
-            break
-    return ranks.where(F.col("node") != collector)
+        if change is None or change < tolerance:
+            return ranks.where(F.col("node") != collector)
+    raise RuntimeError(f"ranks still change by {change} after {max_iterations} steps")

@@ -4,21 +4,14 @@
   value's rank is within ``n / A`` of the target rank.
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a relative standard
   deviation of 1%.
-* Heavy hitters use Misra-Gries summaries (Misra and Gries 1982; merged as in Agarwal et al.,
-  "Mergeable Summaries", 2012): each task keeps at most ``k`` counters, summaries are summed by
-  key and pruned once more, and every estimate undercounts by at most ``N / (k + 1)``.
+* Heavy hitters use Spark's frequent-items sketch ``approx_top_k``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscore.session import materialize
-
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: list[float],
                      accuracy: int = 1000) -> DataFrame:
@@ -34,44 +27,21 @@ def approx_distinct(df: DataFrame, keys: list[str], value: F.Column, name: str,
     return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias(name))
 
 
-def heavy_hitters(df: DataFrame, key_cols: list[str], min_share: float, floor_share: float | None = None,
-                  k: int = 1000) -> DataFrame:
+def heavy_hitters(df: DataFrame, key_cols: list[str], min_share: float, tracked: int = 10_000) -> DataFrame:
     """Keys occurring in at least ``min_share`` of all rows, found in one pass.
 
-    Returns ``key_cols`` and ``n_rows``, the estimated frequency, which undercounts by at most
-    ``N / (k + 1)``. A key is returned when its estimate reaches ``floor_share * N`` (default half
-    of ``min_share``): since estimates never exceed frequencies, no key below ``floor_share`` is
-    returned, and since they undercount by at most ``N / (k + 1)``, every key at or above
-    ``min_share`` is.
+    Returns ``key_cols`` and ``n_rows``, the estimated frequency. A key is returned when that
+    reaches three quarters of ``min_share``. The sketch keeps ``tracked`` keys and errs by less
+    than 4 / ``tracked`` of all rows, so every key at ``min_share`` is returned, and none below
+    half of it.
     """
-    floor_share = min_share / 2 if floor_share is None else floor_share
-    if floor_share > min_share - 1.0 / (k + 1):
-        raise ValueError("floor_share must leave room for the summary error below min_share")
+    if 4 / tracked > min_share / 4:
+        raise ValueError("too few tracked keys for this share")
     # Keys travel as JSON arrays, so null parts survive the round trip.
     key = F.to_json(F.array(*[F.col(c).cast("string") for c in key_cols])).alias("key")
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Misra-Gries update per Arrow batch: add the batch's counts, and when more than k keys
-        # are held, subtract the (k+1)-th largest count from all and keep the positive ones.
-        counts: dict = {}
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            for value, c in batch["key"].value_counts(sort=False).items():
-                counts[value] = counts.get(value, 0) + int(c)
-            if len(counts) > k:
-                cut = sorted(counts.values(), reverse=True)[k]
-                counts = {value: c - cut for value, c in counts.items() if c > cut}
-        yield pd.DataFrame({"key": list(counts.keys()) + [None],
-                            "c": list(counts.values()) + [total]})
-
-    partial = materialize(df.select(key).mapInPandas(summarise, "key string, c long"), "heavy_hitter_summaries")
-    summed = partial.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("c").alias("c"))
-    n_total = partial.where(F.col("key").isNull()).agg(F.sum("c")).scalar()
-    top = summed.orderBy(F.desc("c")).limit(k + 1)
-    cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0))).scalar()
-    threshold = F.lit(floor_share) * n_total
-    estimates = summed.select("key", (F.col("c") - cut).alias("n_rows")).where(
-        (F.col("n_rows") > 0) & (F.col("n_rows") >= threshold))
-    parts = F.from_json(F.col("key"), "array<string>")
-    return estimates.select(*[parts[i].alias(c) for i, c in enumerate(key_cols)], F.col("n_rows").cast("long"))
+    most = int(2 / min_share)
+    found = df.select(key).agg(F.expr(f"approx_top_k(key, {most}, {tracked})").alias("top"),
+                               F.count(F.lit(1)).alias("n"))
+    parts = F.from_json(F.col("item"), "array<string>")
+    return (found.select("n", F.inline("top")).where(F.col("count") >= 0.75 * min_share * F.col("n"))
+            .select(*[parts[i].alias(c) for i, c in enumerate(key_cols)], F.col("count").alias("n_rows")))

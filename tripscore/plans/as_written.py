@@ -2,9 +2,9 @@
 
 Legacy scoring decided two details once per search instead of per flight: a cancelled flight
 never received the 4000 penalty (it was scored by its delays, read as 0 when null), and in a
-search around one date every flight used the date distance of the first matching row. That
-distance was counted by walking months from the anchor, which is not symmetric at the year end
-(28 December to 3 January counts 56 days, the reverse 6). This job reproduces legacy answers
+search around one date every flight used the date distance of the first matching row. From a
+December date, that distance was too long for January days (3 January is 56 days after
+28 December, and 28 December 6 days before 3 January). This job reproduces legacy answers
 for comparison with the per-flight scoring of ``recommend``.
 """
 
@@ -13,23 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripscore.functions.calendar import DAYS_IN_MONTH
+from tripscore.functions.calendar import ring_day, ring_distance
 from tripscore.functions.scoring import ScoreOptions, score_hundredths
 from tripscore.operators.filters import fill_numeric_nulls
 from tripscore.operators.ranking import lowest_mean, with_mean_score
 from tripscore.plans.recommend import kept_flights
 
 
-def _month_length(month: Column) -> Column:
-    return F.get(F.array(*[F.lit(v) for v in DAYS_IN_MONTH]), month - 1)
-
-
-def month_walk_distance(anchor_month: Column, anchor_day: Column, month: Column, day: Column) -> Column:
-    """Days from the anchor to (month, day) as legacy scoring counted them."""
-    return (F.when(anchor_month == month, F.abs(anchor_day - day))
-            .when((anchor_month > month) | ((anchor_month == 1) & (month == 12)),
-                  anchor_day + _month_length(month) - day)
-            .otherwise(_month_length(anchor_month) - anchor_day + day))
+def legacy_distance(anchor_month: int, anchor_day: int) -> Column:
+    """Days from the anchor to a flight's date within the search window, as legacy scoring had
+    them: the usual distance, but from December to January the days left in December are added
+    to the anchor's day of the month."""
+    usual = ring_distance(ring_day(F.lit(anchor_month), F.lit(anchor_day)), ring_day(F.col("month"), F.col("day")))
+    if anchor_month != 12:
+        return usual
+    return F.when(F.col("month") == 1, F.lit(anchor_day + 31) - F.col("day")).otherwise(usual)
 
 
 def recommend_best_day_as_written(flights: DataFrame, resolved: dict) -> DataFrame | None:
@@ -46,9 +44,8 @@ def recommend_best_day_as_written(flights: DataFrame, resolved: dict) -> DataFra
     options = ScoreOptions(cancel_penalty=None)
     distance = None
     if resolved["mode"] == "around":
-        anchor_month, anchor_day = resolved["anchor_month"], resolved["anchor_day"]
         first = kept.agg(F.min_by(
-            month_walk_distance(F.lit(anchor_month), F.lit(anchor_day), F.col("month"), F.col("day")),
+            legacy_distance(resolved["anchor_month"], resolved["anchor_day"]),
             F.struct("reported_at", "airline", "flight_number", "origin_airport", "destination_airport",
                      "scheduled_departure"))).scalar()
         distance = first

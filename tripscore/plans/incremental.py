@@ -9,8 +9,6 @@ is already covered changes nothing.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,27 +16,23 @@ from tripscore.plans.recommend import ROUTE_DAY_KEYS, route_day_aggregates
 from tripscore.sources.committed import CommittedTable
 
 
-def _iso(value: dt.datetime) -> str:
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return value.astimezone(dt.timezone.utc).isoformat()
-
-
 def refresh_route_day_aggregates(spark: SparkSession, flights: DataFrame, table_path: str,
-                                 cutoff: dt.datetime) -> bool:
-    """Merge rows reported in (previous cutoff, ``cutoff``] into the table; False if a no-op."""
+                                 cutoff: int) -> bool:
+    """Merge rows reported in (previous cutoff, ``cutoff``] into the table; False if a no-op.
+
+    Cutoffs are microseconds since 1970 in UTC, so no time zone takes part."""
     table = CommittedTable(spark, table_path)
     last = table.last_commit()
     previous = last["meta"].get("cutoff") if last else None
-    if previous is not None and dt.datetime.fromisoformat(previous) >= dt.datetime.fromisoformat(_iso(cutoff)):
+    if previous is not None and previous >= cutoff:
         return False
-    rows = flights.where(F.col("reported_at") <= F.lit(_iso(cutoff)).cast("timestamp"))
+    rows = flights.where(F.col("reported_at") <= F.timestamp_micros(F.lit(cutoff)))
     if previous is not None:
-        rows = rows.where(F.col("reported_at") > F.lit(previous).cast("timestamp"))
+        rows = rows.where(F.col("reported_at") > F.timestamp_micros(F.lit(previous)))
     delta = route_day_aggregates(rows)
     commit_id = (last["id"] + 1) if last else 1
     return table.upsert(delta, ROUTE_DAY_KEYS, commit_id, add=True,
-                        meta={"cutoff": _iso(cutoff), "previous_cutoff": previous}, partition_by=["month"])
+                        meta={"cutoff": cutoff, "previous_cutoff": previous}, partition_by=["month"])
 
 
 def read_route_day_aggregates(spark: SparkSession, table_path: str) -> DataFrame | None:

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripscore.functions.calendar import is_calendar_date
 from tripscore.functions.scoring import score_hundredths
 
 # Destination is left out: with one slot per airport it adds noise faster than signal.
@@ -34,13 +35,13 @@ def schedule_features(flights: DataFrame) -> DataFrame:
 
 
 def _pipeline(label: str, reg: float = 0.03) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                             outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,
                                maxIter=50, probabilityCol="prob")
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def _fit_and_score(train: DataFrame, score: DataFrame, label: str, out_col: str) -> DataFrame:
@@ -49,21 +50,26 @@ def _fit_and_score(train: DataFrame, score: DataFrame, label: str, out_col: str)
     return scored.select(*OUTPUT_COLUMNS, vector_to_array("prob")[1].alias(out_col))
 
 
-def delay_risk_model(flights: DataFrame, train_years: tuple[int, int] = (2013, 2015),
-                     score_year: int = 2016) -> DataFrame:
-    """Chance of leaving 15 or more minutes late, for every flown row of ``score_year``."""
+def _years(rows: DataFrame, score_year: int | None) -> tuple[DataFrame, DataFrame]:
+    """The rows of the years before ``score_year``, and its own; by default the latest year."""
+    if score_year is None:
+        score_year = rows.agg(F.max("year")).first()[0] or 0
+    return rows.where(F.col("year") < score_year), rows.where(F.col("year") == score_year)
+
+
+def delay_risk_model(flights: DataFrame, score_year: int | None = None) -> DataFrame:
+    """Chance of leaving 15 or more minutes late, for every flown row of ``score_year`` (default:
+    the latest), learned from all earlier years."""
     flown = flights.where((F.col("cancelled") == 0) & F.col("departure_delay").isNotNull())
-    train = (flown.where(F.col("year").between(*train_years))
-             .withColumn("label", (F.col("departure_delay") >= 15).cast("double")))
-    return _fit_and_score(train, flown.where(F.col("year") == score_year), "label", "p_delay")
+    train, scored = _years(flown.withColumn("label", (F.col("departure_delay") >= 15).cast("double")), score_year)
+    return _fit_and_score(train, scored, "label", "p_delay")
 
 
-def cancellation_risk_model(flights: DataFrame, train_years: tuple[int, int] = (2013, 2015),
-                            score_year: int = 2016) -> DataFrame:
-    """Chance of cancellation, for every row of ``score_year``."""
-    train = (flights.where(F.col("year").between(*train_years))
-             .withColumn("label", (F.col("cancelled") == 1).cast("double")))
-    return _fit_and_score(train, flights.where(F.col("year") == score_year), "label", "p_cancel")
+def cancellation_risk_model(flights: DataFrame, score_year: int | None = None) -> DataFrame:
+    """Chance of cancellation, for every row of ``score_year`` (default: the latest), learned
+    from all earlier years."""
+    train, scored = _years(flights.withColumn("label", (F.col("cancelled") == 1).cast("double")), score_year)
+    return _fit_and_score(train, scored, "label", "p_cancel")
 
 
 def expected_day_score_forecast(flights: DataFrame, target_year: int | None = None,
@@ -73,7 +79,7 @@ def expected_day_score_forecast(flights: DataFrame, target_year: int | None = No
     Per (route, month, day), the yearly mean scores are combined by least squares into a level
     and a yearly trend, computed from grouped sums. The trend is shrunk by n_years / (n_years + 2)
     and the day's level toward the route's overall mean by n_flights / (n_flights + prior_flights),
-    so thin days lean on their route. ``target_year`` defaults to the year after the last one.
+    so thin days lean on their route. A common year has no 29 February. ``target_year`` defaults to the year after the last one.
     """
     dated = flights.where(F.col("month").isNotNull() & F.col("day").isNotNull())
     if target_year is None:
@@ -93,7 +99,8 @@ def expected_day_score_forecast(flights: DataFrame, target_year: int | None = No
     shrink_trend = F.col("n_years") / (F.col("n_years") + 2.0)
     level = F.col("my") + slope * shrink_trend * (F.lit(float(target_year)) - F.col("mx"))
     weight = F.col("n_flights") / (F.col("n_flights") + F.lit(prior_flights))
-    return (fit.join(route_mean, route)
+    real_days = is_calendar_date(F.lit(target_year), F.col("month"), F.col("day"))
+    return (fit.where(real_days).join(route_mean, route)
             .select(*route, "month", "day", F.lit(target_year).alias("forecast_year"),
                     "n_years", "n_flights",
                     (weight * level + (1 - weight) * F.col("route_mean")).alias("expected_mean_score")))

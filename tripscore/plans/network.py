@@ -69,10 +69,11 @@ def two_leg_best_day(flights: DataFrame, origin: str | None = None, destination:
               .groupBy(F.col("origin_airport").alias("via_airport"), "month", "day")
               .agg(F.sum("s").alias("s2"), F.count(F.lit(1)).alias("n_second_leg")))
     both = first.join(second, ["via_airport", "month", "day"])
+    wide = lambda name: F.col(name).cast("decimal(19,0)")  # products may not fit 64 bits
     combined = both.select(
         "month", "day", "via_airport", "n_first_leg", "n_second_leg",
-        (F.col("s1") * F.col("n_second_leg") + F.col("s2") * F.col("n_first_leg")).alias("total"),
-        (F.col("n_first_leg") * F.col("n_second_leg")).alias("n_flights"))
+        (wide("s1") * F.col("n_second_leg") + wide("s2") * F.col("n_first_leg")).cast("decimal(38,0)").alias("total"),
+        (wide("n_first_leg") * F.col("n_second_leg")).cast("decimal(38,0)").alias("n_flights"))
     best = lowest_mean(combined, [])
     return best.select("month", "day", "via_airport", "n_first_leg", "n_second_leg",
                        (F.col("total").cast("double") / (F.col("n_flights").cast("double") * 100.0)).alias("mean_score"))

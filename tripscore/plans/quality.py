@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscore.functions.calendar import is_calendar_date
-from tripscore.operators.broadcast import broadcast_if_small
 from tripscore.operators.dimensions import airline_codes, airport_codes
 from tripscore.sources.tables import FLIGHTS_SCHEMA
 
@@ -42,15 +41,15 @@ def flight_code_orphans(flights: DataFrame, airports_u: DataFrame, airlines_u: D
                        for name, kind in CODE_FIELDS])
     counts = (flights.select(F.inline(fields)).groupBy("field", "kind", "code")
               .agg(F.count(F.lit(1)).alias("n_rows")))
-    known = broadcast_if_small(_known_codes(airports_u, airlines_u))
+    known = _known_codes(airports_u, airlines_u)
     return counts.join(known, ["kind", "code"], "left_anti").select("field", "code", "n_rows")
 
 
 def flight_quality_report(flights: DataFrame, airports_u: DataFrame, airlines_u: DataFrame) -> DataFrame:
     """Rows failing each of the eight checks; every check is reported, possibly with 0."""
     groups = flights.groupBy(*FLIGHT_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
-    known_airports = broadcast_if_small(airport_codes(airports_u))
-    known_airlines = broadcast_if_small(airline_codes(airlines_u))
+    known_airports = airport_codes(airports_u)
+    known_airlines = airline_codes(airlines_u)
     for column, table in (("origin_airport", known_airports), ("destination_airport", known_airports),
                           ("airline", known_airlines)):
         flag = table.select(F.col("code").alias(column), F.lit(True).alias(f"_known_{column}"))

@@ -18,7 +18,6 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tripscore.functions.calendar import (DAYS_BEFORE_MONTH, DAYS_IN_MONTH, RING_DAYS, days_of_request, ring_day, ring_distance, ring_month,
                                           ring_position_date, ring_shift)
@@ -394,10 +393,3 @@ def request_flight_counts(inputs: BatchInputs) -> DataFrame:
     return (_ok_requests(inputs).join(counts, "problem_id", "left")
             .select("request_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_flights"))
             .withColumn("has_flights", F.col("n_flights") > 0))
-
-
-ANSWER_SCHEMA = StructType([
-    StructField("request_id", LongType()), StructField("status", StringType()),
-    StructField("best_days", ArrayType(StringType())), StructField("best_airlines", ArrayType(StringType())),
-    StructField("best_destinations", ArrayType(StringType())),
-])

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tripscore.functions.calendar import is_calendar_date, ring_day, ring_distance, mmdd_ring_day
 from tripscore.functions.scoring import ScoreOptions, score_hundredths, to_score
-from tripscore.operators.broadcast import broadcast_if_small
 from tripscore.operators.ranking import lowest_mean, rank_by_mean, with_mean_score
 
 
@@ -109,7 +108,7 @@ def best_destination_per_origin(flights: DataFrame) -> DataFrame:
 
 def city_pair_best_day(flights: DataFrame, airports_u: DataFrame) -> DataFrame:
     """Best day per (origin city, state, destination city, state), through exact code matches."""
-    places = broadcast_if_small(airports_u.select(F.col("iata_code").alias("code"), "city", "state"))
+    places = airports_u.select(F.col("iata_code").alias("code"), "city", "state")
     origin = places.select(F.col("code").alias("origin_airport"), F.col("city").alias("origin_city"),
                            F.col("state").alias("origin_state"))
     dest = places.select(F.col("code").alias("destination_airport"), F.col("city").alias("destination_city"),
@@ -253,7 +252,7 @@ def sampled_daily_mean_scores(flights: DataFrame, fraction: float = 0.1, seed: i
     """Daily mean scores estimated from a Bernoulli sample of ``fraction`` of the flights.
 
     Each day also gets the sample size and a normal-approximation 95% interval half-width, so a
-    quick answer says how far it can be trusted.
+    quick answer says how far it can be trusted; the half-width is null for a single flight.
     """
     sample = flights.where(dated()).sample(withReplacement=False, fraction=fraction, seed=seed)
     score = score_hundredths().cast("double") / 100.0
@@ -261,4 +260,4 @@ def sampled_daily_mean_scores(flights: DataFrame, fraction: float = 0.1, seed: i
             .agg(F.count(F.lit(1)).alias("n_sampled"), F.avg(score).alias("mean_score"),
                  F.stddev_samp(score).alias("_sd"))
             .select("month", "day", "n_sampled", "mean_score",
-                    (F.lit(1.96) * F.coalesce(F.col("_sd"), F.lit(0.0)) / F.sqrt("n_sampled")).alias("ci95")))
+                    (F.lit(1.96) * F.col("_sd") / F.sqrt("n_sampled")).alias("ci95")))

@@ -20,7 +20,7 @@ from tripscore.functions.calendar import (RING_DAYS, mmdd_ring_day, ring_dayofmo
 from tripscore.functions.codes import is_blank_field, split_codes
 from tripscore.functions.scoring import WINDOW_RADIUS
 from tripscore.operators.dimensions import (airline_codes, airlines_by_name, airport_codes,
-                                            airports_by_city_state, known_codes, lookup_table)
+                                            airports_by_city_state, known_codes)
 
 # Roles of a request and the fields that name them.
 PLACE_ROLES = (
@@ -228,7 +228,7 @@ def unknown_airport_codes(trip_requests: DataFrame, airports_u: DataFrame) -> Da
             .where(((F.col("role") == "origin") & F.col("origin_city").isNull())
                    | ((F.col("role") == "destination") & F.col("destination_city").isNull()))
             .select("request_id", "role", F.explode(split_codes(F.col("field"))).alias("code")))
-    return rows.join(lookup_table(airport_codes(airports_u)), "code", "left_anti").select(
+    return rows.join(airport_codes(airports_u), "code", "left_anti").select(
         "request_id", "role", "code")
 
 
@@ -238,7 +238,7 @@ def unknown_airline_codes(trip_requests: DataFrame, airlines_u: DataFrame) -> Da
     rows = (_code_field_rows(requests)
             .where((F.col("role") == "airline") & F.col("airline_name").isNull())
             .select("request_id", F.explode(split_codes(F.col("field"))).alias("code")))
-    return rows.join(lookup_table(airline_codes(airlines_u)), "code", "left_anti").select(
+    return rows.join(airline_codes(airlines_u), "code", "left_anti").select(
         "request_id", "code")
 
 

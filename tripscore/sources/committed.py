@@ -86,7 +86,8 @@ class CommittedTable:
         if self.is_committed(commit_id):
             return False
         folder = self._write_files(df, commit_id, partition_by)
-        self._write_record({"id": commit_id, "kind": "append", "folder": folder, "meta": meta or {}})
+        self._write_record({"id": commit_id, "kind": "append", "folder": folder, "meta": meta or {},
+                            "partitioned": bool(partition_by)})
         return True
 
     def snapshot(self, df: DataFrame, commit_id: int, meta: dict | None = None,
@@ -95,7 +96,8 @@ class CommittedTable:
         if self.is_committed(commit_id):
             return False
         folder = self._write_files(df, commit_id, partition_by)
-        self._write_record({"id": commit_id, "kind": "snapshot", "folder": folder, "meta": meta or {}})
+        self._write_record({"id": commit_id, "kind": "snapshot", "folder": folder, "meta": meta or {},
+                            "partitioned": bool(partition_by)})
         return True
 
     def upsert(self, updates: DataFrame, keys: list[str], commit_id: int, add: bool = False,
@@ -118,23 +120,33 @@ class CommittedTable:
 
     # ---- reading -------------------------------------------------------------------------
 
-    def folders(self) -> list[str]:
-        folders: list[str] = []
+    def _live(self) -> list[dict]:
+        """The records whose folders hold the table: the last snapshot and later appends."""
+        live: list[dict] = []
         for record in self.commits():
-            if record["kind"] == "snapshot":
-                folders = [record["folder"]]
-            else:
-                folders.append(record["folder"])
-        return folders
+            live = [record] if record["kind"] == "snapshot" else [*live, record]
+        return live
+
+    def folders(self) -> list[str]:
+        return [record["folder"] for record in self._live()]
+
+    def read_or_empty(self, schema) -> DataFrame:
+        """The committed rows, or none with the columns of ``schema`` before the first commit."""
+        rows = self.read()
+        return self.spark.createDataFrame([], schema) if rows is None else rows
 
     def read(self) -> DataFrame | None:
         """The committed rows, or None before the first commit."""
-        folders = self.folders()
-        if not folders:
+        live = self._live()
+        if not live:
             return None
-        out = self.spark.read.parquet(folders[0])
-        for folder in folders[1:]:
-            out = out.unionByName(self.spark.read.parquet(folder), allowMissingColumns=True)
+        # Folders without partitions are read in one scan, however many commits made them.
+        plain = [r["folder"] for r in live if not r["partitioned"]]
+        parts = [self.spark.read.option("mergeSchema", len(plain) > 1).parquet(*plain)] if plain else []
+        parts += [self.spark.read.parquet(r["folder"]) for r in live if r["partitioned"]]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part, allowMissingColumns=True)
         return out
 
     def compact(self, commit_id: int, partition_by: list[str] | None = None) -> bool:

@@ -87,8 +87,12 @@ def trip_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header, every column as text (no type inference)."""
-    return spark.read.options(header=True, inferSchema=False, mode="PERMISSIVE").csv(path)
+    """Read CSV files with a header, every column as text (no type inference, nothing trimmed).
+
+    Quoted fields may hold commas, doubled quotes and line breaks. An unquoted empty field is null,
+    a quoted one is empty text."""
+    return spark.read.options(header=True, inferSchema=False, mode="PERMISSIVE", multiLine=True,
+                              escape='"').csv(path)
 
 
 def cast_checked(df: DataFrame, schema: StructType) -> DataFrame:
@@ -97,7 +101,7 @@ def cast_checked(df: DataFrame, schema: StructType) -> DataFrame:
     Header names match the schema ignoring case. ``bad_columns`` lists the columns whose
     non-empty text did not convert cleanly, for example ``12.5`` in an integer column; such rows
     are failed rows, never truncated values. Missing columns become nulls. Extra columns are
-    dropped.
+    dropped. Text columns are taken as they stand.
     """
     present = {c.lower(): c for c in df.columns}
     casts, checks = [], []
@@ -105,7 +109,11 @@ def cast_checked(df: DataFrame, schema: StructType) -> DataFrame:
         if field.name.lower() not in present:
             casts.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        text = F.trim(F.col(f"`{present[field.name.lower()]}`"))
+        text = F.col(f"`{present[field.name.lower()]}`")
+        if isinstance(field.dataType, StringType):
+            casts.append(text.alias(field.name))
+            continue
+        text = F.trim(text)
         text = F.when(text == "", None).otherwise(text)
         if isinstance(field.dataType, TimestampType):
             value = F.try_to_timestamp(text)
