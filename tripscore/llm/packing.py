@@ -2,8 +2,8 @@
 
 Pieces are dealt to groups by hash, and every group packs its own by best-fit decreasing. Lower
 bounds from dual-feasible functions certify a group's number of sequences. A group with a gap to
-its bound keeps its full sequences only; the other pieces of such groups are dealt anew, so that
-groups exchange documents, and packed again.
+its bound keeps its full sequences only, a certified one all but its emptiest; the other pieces are
+dealt anew, so that groups exchange documents, and packed again.
 """
 
 from __future__ import annotations
@@ -102,10 +102,12 @@ def _packer(capacity: int, turn: int, final: bool) -> Callable[[tuple, pd.DataFr
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy(np.int64)
         sequence, offset, left = best_fit_decreasing(lengths, capacity)
-        done = final or len(left) == least_sequences(lengths, capacity)
+        settled = (left == 0) | final
+        if len(left) == least_sequences(lengths, capacity):
+            # No packing of the group's own pieces is better; only its last gap is worth sharing.
+            settled |= np.arange(len(left)) != left.argmax()
         return rows.drop(columns="pack_group").assign(
-            sequence_id=(turn << 58) + (int(key[0]) << 24) + sequence, offset=offset,
-            settled=True if done else left[sequence] == 0)
+            sequence_id=(turn << 58) + (int(key[0]) << 24) + sequence, offset=offset, settled=settled[sequence])
 
     return pack
 
