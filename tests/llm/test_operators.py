@@ -170,7 +170,7 @@ def test_secrets_by_pattern_and_format(spark):
     texts = [f'é Token = "{code(40, "0123456789abcdef")}" then' for _ in range(60)]
     texts += [f"with AKIA{code(16, upper)} here" for _ in range(60)]
     texts += ["an antidisestablishmentarianism of internationalisation"] * 5 + ["password: longer", "api_key=abc12", None, ""]
-    texts += [f"id {code(20, upper)} end"]
+    texts += [f"id {code(20, '0123456789abcdef')} end"]
     rows = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     spans = {r["doc_id"]: [(secrets.KINDS[s["kind"]], s["start"], s["end"]) for s in r["spans"]] for r in rows}
     assert spans[0] == [("assign", 2, 2 + len(texts[0]) - 8), ("hex", 11, 51)]

@@ -21,6 +21,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, functions as F
 
+from .ngram_join import near_duplicates
 from .texts import saved, slices, type_of
 
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -44,24 +45,26 @@ class Markers:
     def found(self, text: str) -> tuple[set[str], int, int]:
         """The markers in a text, how many distinct words have one, and how many words it has."""
         words = set(_WORDS.findall(text.lower()))
-        known, found, marked = self._known, set(), 0
-        if len(known) > 500_000:
-            known.clear()
-        for word in words:
-            own = known.get(word)
-            if own is None:
-                own = known[word] = tuple(word[:n] for n in _LENGTHS if len(word) >= n and word[:n] in self._markers)
-            if own:
-                found.update(own)
-                marked += 1
-        return found, marked, len(words)
+        marks = [own for own in map(self.of, words) if own]
+        return set().union(*marks), len(marks), len(words)
+
+    def of(self, word: str) -> tuple[str, ...]:
+        """The markers that a lower-case word begins with."""
+        own = self._known.get(word)
+        if own is None:
+            if len(self._known) > 300_000:
+                self._known.clear()
+            own = self._known[word] = tuple(
+                word[:n] for n in _LENGTHS if len(word) >= n and word[:n] in self._markers)
+        return own
 
 
 def choose_markers(labelled: DataFrame, most: int = 1000) -> list[str]:
     """The beginnings that single out toxic texts in ``labelled`` (text, toxic), strongest first.
 
     One counts if its share of toxic texts is above the usual one by more than chance explains for
-    the best of all beginnings tried, and if no shorter one does as well.
+    the best of all beginnings tried, if no shorter one does as well, and if it follows various
+    words: those of a passage that several texts quote always follow the same one.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most_bytes=4 << 20):
@@ -94,7 +97,24 @@ def choose_markers(labelled: DataFrame, most: int = 1000) -> list[str]:
         shorter = [kept[row["marker"][:n]] for n in _LENGTHS if row["marker"][:n] in kept]
         if not shorter or row["share"] > max(shorter) + 0.02:
             kept[row["marker"]] = row["share"]
-    return [r["marker"] for r in rows if r["marker"] in kept][:most]
+    markers = [r["marker"] for r in rows if r["marker"] in kept]
+
+    def company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup = Markers(markers)
+        for batch in slices(batches):
+            pairs = Counter()
+            for text in batch.column(0).to_pylist():
+                words = _WORDS.findall(text.lower())
+                pairs.update((m, before) for before, word in zip(["", *words], words) for m in lookup.of(word))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([m for m, _ in pairs], pa.string()), pa.array([w for _, w in pairs], pa.string()),
+                 pa.array(list(pairs.values()), pa.int64())], ["marker", "before", "n"])
+
+    various = {r["marker"] for r in labelled.select("text").mapInArrow(company, "marker string, before string, n long")
+               .groupBy("marker", "before").agg(F.sum("n").alias("n"))
+               .groupBy("marker").agg(F.count("*").alias("words"), F.sum("n").alias("n"))
+               .where("words * words > n").collect()} if markers else set()
+    return [m for m in markers if m in various][:most]
 
 
 def patterns(marked: int, words: int) -> list[str]:
@@ -150,15 +170,16 @@ class ToxicityModel:
 def learn(labelled: DataFrame, most_texts: int = 20_000) -> ToxicityModel:
     """A classifier from ``labelled`` (doc_id, text, toxic as 0 or 1).
 
-    It learns from about ``most_texts`` of them at most, chosen by their ids' hash; copies count
-    once. Null texts and labels are left out. Without both labels, or any marker, all texts get
+    It learns from about ``most_texts`` of them at most, chosen by their ids' hash. Near duplicates
+    with the same label count once, or all words of a text with many copies would look telling. Null texts and labels are left out. Without both labels, or any marker, all texts get
     the share of toxic labels as their score.
     """
     usable = labelled.where("text is not null and toxic in (0, 1)")
     number = max(1, usable.count())
     chosen = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000)) < min(1.0, most_texts / number) * 1_000_000
-    sample = saved(usable.where(chosen).select("text", F.col("toxic").cast("int").alias("toxic"))
-                   .dropDuplicates(["text", "toxic"]))
+    drawn = saved(usable.where(chosen).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")))
+    families = near_duplicates(drawn).select("doc_id", "class_id")
+    sample = saved(drawn.join(families, "doc_id").dropDuplicates(["class_id", "toxic"]).select("text", "toxic"))
     markers = choose_markers(sample)
     share = (sample.where("toxic = 1").count() + 0.5) / (sample.count() + 1.0)
     if not markers:
