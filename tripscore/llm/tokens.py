@@ -51,7 +51,8 @@ class TextEncoder(dict):
         self._added = [t["content"] for t in parts.get("added_tokens") or []]
         self._by_word = (parts.get("normalizer") is None and parts["model"]["type"] == "BPE"
                          and cut.get("type") == "ByteLevel" and not cut.get("add_prefix_space")
-                         and cut.get("use_regex", True) and not any(" " in t for t in self._added))
+                         and cut.get("use_regex", True)
+                         and not any(" " in t or t.rstrip(",.").isalpha() for t in self._added))
 
     def encode(self, text: str) -> bytes:
         """The ids of one whole text, without special tokens around it."""
@@ -66,13 +67,18 @@ class TextEncoder(dict):
         return first + b"".join(map(self.__getitem__, words[1:]))
 
     def __missing__(self, word: str) -> bytes:
-        piece = " " + word
-        if word in self._older:
-            ids = self._older[word]
-        elif word.isascii() and word.isalpha():
-            ids = self._pieces.get(piece) or self._piece(piece)
-        else:
-            ids = self._cut(piece)
+        ids = self._older.get(word)
+        if ids is None:
+            # Most words are letters, with a comma or full stop at most: one piece, or two.
+            stop = word[-1:] if word.endswith((",", ".")) else ""
+            letters = word[:-1] if stop else word
+            if letters.isalpha() and (letters.isascii() or max(letters) <= "ÿ"):
+                piece = " " + letters
+                ids = self._pieces.get(piece) or self._piece(piece)
+                if stop:
+                    ids += self._pieces.get(stop) or self._piece(stop)
+            else:
+                ids = self._cut(" " + word)
         self[word] = ids
         return ids
 
@@ -82,7 +88,10 @@ class TextEncoder(dict):
         return b"".join([self._pieces.get(p) or self._piece(p) for p in _PIECES.findall(text)])
 
     def _piece(self, piece: str) -> bytes:
-        written = piece.encode().decode("latin-1").translate(self._bytes)
+        if piece.isascii() and piece[1:].isalpha():  # only the first may be written differently
+            written = self._bytes[ord(piece[0])] + piece[1:]
+        else:
+            written = piece.encode().decode("latin-1").translate(self._bytes)
         ids = self._pieces[piece] = array("I", [t.id for t in self._model.tokenize(written)]).tobytes()
         return ids
 
