@@ -20,7 +20,7 @@ _PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]
                      r"| ?[^\sA-Za-zÀ-ÖØ-öø-ÿ0-9]+|\s+(?!\S)|\s+")
 #: A space after white space stays with it; so do spaces after characters whose class changed
 #: between Unicode versions.
-_HARD_SPACE = re.compile("[\\s᠎​﻿] ")
+_HARD_SPACE = re.compile(" (?<=[\\s᠎​﻿] )")  # begins with the space: a faster search
 _SOFT_SPACE = re.compile("(?<=[^\\s᠎​﻿]) ")
 
 
@@ -38,7 +38,7 @@ class TextEncoder(dict):
     ``limit`` words have come without them, so common words stay.
     """
 
-    def __init__(self, definition: str, limit: int = 200_000):
+    def __init__(self, definition: str, limit: int = 300_000):
         super().__init__()
         self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_str(definition)
@@ -53,6 +53,7 @@ class TextEncoder(dict):
                          and cut.get("type") == "ByteLevel" and not cut.get("add_prefix_space")
                          and cut.get("use_regex", True)
                          and not any(" " in t or t.rstrip(",.").isalpha() for t in self._added))
+        self._stops = {stop: self._merged(stop) for stop in ",."} if self._by_word else {}
 
     def encode(self, text: str) -> bytes:
         """The ids of one whole text, without special tokens around it."""
@@ -70,13 +71,10 @@ class TextEncoder(dict):
         ids = self._older.get(word)
         if ids is None:
             # Most words are letters, with a comma or full stop at most: one piece, or two.
-            stop = word[-1:] if word.endswith((",", ".")) else ""
-            letters = word[:-1] if stop else word
-            if letters.isalpha() and (letters.isascii() or max(letters) <= "ÿ"):
-                piece = " " + letters
-                ids = self._pieces.get(piece) or self._piece(piece)
-                if stop:
-                    ids += self._pieces.get(stop) or self._piece(stop)
+            if word.isalpha() and (word.isascii() or max(word) <= "ÿ"):
+                ids = self._merged(" " + word)
+            elif word[-1:] in self._stops and word[:-1].isalpha():
+                ids = self[word[:-1]] + self._stops[word[-1]]
             else:
                 ids = self._cut(" " + word)
         self[word] = ids
@@ -88,12 +86,15 @@ class TextEncoder(dict):
         return b"".join([self._pieces.get(p) or self._piece(p) for p in _PIECES.findall(text)])
 
     def _piece(self, piece: str) -> bytes:
+        ids = self._pieces[piece] = self._merged(piece)
+        return ids
+
+    def _merged(self, piece: str) -> bytes:
         if piece.isascii() and piece[1:].isalpha():  # only the first may be written differently
             written = self._bytes[ord(piece[0])] + piece[1:]
         else:
             written = piece.encode().decode("latin-1").translate(self._bytes)
-        ids = self._pieces[piece] = array("I", [t.id for t in self._model.tokenize(written)]).tobytes()
-        return ids
+        return array("I", [t.id for t in self._model.tokenize(written)]).tobytes()
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
