@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripscore.functions.calendar import mmdd
 from tripscore.operators.dimensions import normalize_dimension
-from tripscore.plans import as_written, incremental, ingest, models, network, quality, recommend, reports, requests
+from tripscore.plans import as_written, followups, incremental, ingest, models, network, quality, recommend, reports, requests
 from tripscore.session import new_output_path
 from tripscore.sources import tables
 from tripscore.sources.writers import write_and_read
@@ -343,6 +343,23 @@ def trip_report(spark, folder):
     return write_and_read(spark, report, new_output_path(spark, "trip_report"))
 
 
+def backtest_best_days(spark, folder, test_year=None):
+    return followups.backtest_best_days(tables.trip_requests(spark, folder), *_dims(spark, folder),
+                                        _flights(spark, folder), test_year)
+
+
+def changed_recommendations(spark, folder, since=None):
+    return followups.changed_recommendations(_batch_inputs(spark, folder), _flights(spark, folder), since)
+
+
+def round_trip_best_days(spark, folder, stay_days=7):
+    return followups.round_trip_best_days(_batch_inputs(spark, folder), stay_days)
+
+
+def better_nearby_origins(spark, folder, max_km=150):
+    return followups.better_nearby_origins(_flights(spark, folder), _dims(spark, folder)[0], max_km)
+
+
 # ---- approximate answers ------------------------------------------------------------------
 
 def approx_daily_delay_quantiles(spark, folder):

@@ -315,6 +315,10 @@ class BatchInputs:
         return (self.resolved.where(F.col("status") == "ok").dropDuplicates(["problem_id"])
                 .drop("request_id").withColumnRenamed("problem_id", "request_id"))
 
+    def ok_requests(self) -> DataFrame:
+        """request_id and problem_id of every distinct ok request."""
+        return self.resolved.where(F.col("status") == "ok").select("request_id", "problem_id")
+
 
 def _batch_totals(inputs: BatchInputs, group: str | None) -> DataFrame:
     """(request_id, group key..., total, n_flights) over the kept flights of every ok request.
@@ -350,7 +354,14 @@ def _batch_totals(inputs: BatchInputs, group: str | None) -> DataFrame:
         kept = parts[0].unionByName(parts[1])
         group_cols = [fixed_col]
     return (kept.groupBy("request_id", *group_cols)
-            .agg(F.sum(_day_total(F.col("distance"))).alias("total"), F.sum("n").alias("n_flights")))
+            .agg(F.sum(_day_total(F.col("distance"))).alias("total"), F.sum("n").alias("n_flights"),
+                 F.sum(_day_total(F.lit(0))).alias("plain_total")))
+
+
+def day_totals(inputs: BatchInputs) -> DataFrame:
+    """Per distinct ok problem (its id in ``request_id``) and day: the hundredths sum that ranks
+    the day, the same without the date distance (``plain_total``), and the number of flights."""
+    return _batch_totals(inputs, None)
 
 
 def _answer_table(resolved: DataFrame, best: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -374,15 +385,11 @@ def batch_answers(inputs: BatchInputs, group: str | None = None) -> DataFrame:
     return _answer_table(inputs.resolved, best, key_cols)
 
 
-def _ok_requests(inputs: BatchInputs) -> DataFrame:
-    return inputs.resolved.where(F.col("status") == "ok").select("request_id", "problem_id")
-
-
 def top_days_per_request(inputs: BatchInputs, top: int = 3) -> DataFrame:
     """For every ok request with kept flights, its days ranked by mean score, rank <= ``top``."""
     ranked = rank_by_mean(_batch_totals(inputs, None), ["request_id"])
     best = with_mean_score(ranked.where(F.col("rank") <= top)).withColumnRenamed("request_id", "problem_id")
-    return _ok_requests(inputs).join(best, "problem_id").select(
+    return inputs.ok_requests().join(best, "problem_id").select(
         "request_id", "rank", "month", "day", "n_flights", "mean_score")
 
 
@@ -390,6 +397,6 @@ def request_flight_counts(inputs: BatchInputs) -> DataFrame:
     """Kept-flight count of every ok request (possibly 0)."""
     counts = (_batch_totals(inputs, None).groupBy(F.col("request_id").alias("problem_id"))
               .agg(F.sum("n_flights").alias("n")))
-    return (_ok_requests(inputs).join(counts, "problem_id", "left")
+    return (inputs.ok_requests().join(counts, "problem_id", "left")
             .select("request_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_flights"))
             .withColumn("has_flights", F.col("n_flights") > 0))
