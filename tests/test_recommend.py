@@ -46,7 +46,7 @@ def test_one_trip(spark, tables, request_fields, expected):
 def test_many_trips_match_one_trip(spark, tables):
     flights, airports_u, airlines_u = tables
     trips = request_rows(spark, [c[0] for c in CASES])
-    inputs = recommend.BatchInputs.build(trips, airports_u, airlines_u, flights)
+    inputs = recommend.BatchInputs.build(trips, airports_u, airlines_u, recommend.ScoreSums(flights))
     answers = recommend.batch_answers(inputs).collect()
     by_id = {}
     for row in answers:
@@ -67,7 +67,7 @@ def test_best_airline_and_destination(spark, tables):
         ("ORD", 2.0)]
     flights, airports_u, airlines_u = tables
     inputs = recommend.BatchInputs.build(request_rows(spark, [{"origin_codes": "pdx"}]), airports_u, airlines_u,
-                                         flights)
+                                         recommend.ScoreSums(flights))
     assert [(r["airline"], r["mean_score"]) for r in recommend.batch_answers(inputs, "airline").collect()] == [
         ("WN", 2.0)]
     assert [(r["destination_airport"], r["mean_score"])

@@ -106,7 +106,7 @@ def test_request_streams_equal_batch(spark, sf0001):
         spark.read.parquet(part).write.parquet(os.path.join(landing, f"f{i}"))
     feed = feeds.request_feed(spark, landing + "/*", max_files_per_trigger=1)
     got = feeds.recommend_best_day_stream(spark, feed, paths, airports_u, airlines_u, flights)
-    inputs = recommend.BatchInputs.build(requests, airports_u, airlines_u, flights)
+    inputs = recommend.BatchInputs.build(requests, airports_u, airlines_u, recommend.ScoreSums(flights))
     expected = recommend.batch_answers(inputs)
     assert_same_rows(got.collect(), expected.collect())
     counts_paths = feeds.StreamPaths(tempfile.mkdtemp(prefix="stream-"))

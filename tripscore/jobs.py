@@ -182,7 +182,7 @@ def answer_requests_from_csv(spark, requests_table, flights_csv, airports_csv, a
     flights = ingest.ingest_flights(spark, flights_csv, f"{out}/flights", f"{out}/quarantine")
     airports_u = ingest.ingest_airports(spark, airports_csv, f"{out}/airports")
     airlines_u = ingest.ingest_airlines(spark, airlines_csv, f"{out}/airlines")
-    inputs = recommend.BatchInputs.build(requests_table, airports_u, airlines_u, flights)
+    inputs = recommend.BatchInputs.build(requests_table, airports_u, airlines_u, recommend.ScoreSums(flights))
     return write_and_read(spark, recommend.batch_answers(inputs, None), f"{out}/answers")
 
 
@@ -288,10 +288,10 @@ def flights_for_trip(spark, folder, request=None):
 
 # ---- many trips ---------------------------------------------------------------------------
 
-def _batch_inputs(spark, folder, shared=True):
+def _batch_inputs(spark, folder):
     airports_u, airlines_u = _dims(spark, folder)
     return recommend.BatchInputs.build(tables.trip_requests(spark, folder), airports_u, airlines_u,
-                                       _flights(spark, folder), shared=shared)
+                                       recommend.ScoreSums(_flights(spark, folder)))
 
 
 def _batch(spark, folder, group, name):
@@ -326,7 +326,7 @@ def request_flight_counts(spark, folder):
 
 
 def trip_report(spark, folder):
-    inputs = _batch_inputs(spark, folder, shared=True)
+    inputs = _batch_inputs(spark, folder)
     days = recommend.batch_answers(inputs, None)
     carriers = recommend.batch_answers(inputs, "airline")
     dests = recommend.batch_answers(inputs, "destination")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripscore.functions.calendar import mmdd, ring_day, ring_dayofmonth, ring_month, ring_shift
 from tripscore.functions.scoring import mean_score
 from tripscore.operators.ranking import lowest_mean, with_mean_score
-from tripscore.plans.recommend import BatchInputs, batch_answers, day_totals, score_terms
+from tripscore.plans.recommend import BatchInputs, ScoreSums, batch_answers, day_totals
 from tripscore.plans.reports import dated, grouped_scores
 from tripscore.session import materialize
 
@@ -34,8 +34,8 @@ def backtest_best_days(trip_requests: DataFrame, airports_u: DataFrame, airlines
     are plain ones, without the date distance. Means are over flights, null without any.
     """
     year = F.lit(latest_year(flights) if test_year is None else test_year)
-    earlier = BatchInputs.build(trip_requests, airports_u, airlines_u, flights.where(F.col("year") < year))
-    tested = BatchInputs(earlier.resolved, materialize(score_terms(flights.where(F.col("year") == year)), "tested_terms"))
+    earlier = BatchInputs.build(trip_requests, airports_u, airlines_u, ScoreSums(flights.where(F.col("year") < year)))
+    tested = BatchInputs(earlier.resolved, ScoreSums(flights.where(F.col("year") == year)))
     days = ["request_id", "month", "day"]
     best = lowest_mean(day_totals(earlier), ["request_id"]).select(*days, F.lit(True).alias("best"))
     scored = day_totals(tested).select(*days, "n_flights", "plain_total")
@@ -57,14 +57,14 @@ def changed_recommendations(inputs: BatchInputs, flights: DataFrame, since: date
     """Requests whose status or best days differ between the flights reported before ``since``
     (with a time zone; default: 1 December, 00:00 UTC, of the latest year) and all flights.
 
-    ``inputs`` hold the terms of all flights. Days are sorted 'MMDD' lists, null unless the
+    ``inputs`` hold the sums of all flights. Days are sorted 'MMDD' lists, null unless the
     status is ok.
     """
     if since is None:
         start = F.expr(f"timestamp'{latest_year(flights) or 1970:04d}-12-01 00:00:00Z'")
     else:
         start = F.lit(since)
-    before = materialize(score_terms(flights.where(F.col("reported_at") < start)), "earlier_terms")
+    before = ScoreSums(flights.where(F.col("reported_at") < start))
 
     def answers(of: BatchInputs, name: str) -> DataFrame:
         listed = F.array_sort(F.collect_list(mmdd(F.col("month"), F.col("day"))))
@@ -90,10 +90,10 @@ def round_trip_best_days(inputs: BatchInputs, stay_days: int = 7) -> DataFrame:
     back = named.withColumns({"origin_codes": F.col("destination_codes"), "destination_codes": F.col("origin_codes"),
                               "mode": F.when(F.col("status") == "ok", F.lit("any"))})
     ring = ring_day(F.col("month"), F.col("day"))
-    outbound = day_totals(BatchInputs(named, inputs.terms)).select(
+    outbound = day_totals(BatchInputs(named, inputs.sums)).select(
         "request_id", "month", "day", F.col("total").alias("out_total"), F.col("n_flights").alias("n_outbound"),
         ring_shift(ring, F.lit(stay_days)).alias("return_ring"))
-    inbound = day_totals(BatchInputs(back, inputs.terms)).select(
+    inbound = day_totals(BatchInputs(back, inputs.sums)).select(
         "request_id", F.col("total").alias("back_total"), F.col("n_flights").alias("n_return"),
         ring.alias("return_ring"))
     exact = lambda c: F.col(c).cast("decimal(19,0)")

@@ -10,19 +10,21 @@ from tripscore.functions.scoring import WINDOW_RADIUS, score_hundredths
 from tripscore.operators.graph import airport_nodes, pagerank, reachable, route_edges
 from tripscore.operators.ranking import lowest_mean
 from tripscore.plans.recommend import most_frequent_origin
+from tripscore.session import materialize
 
 
 def reachable_destinations(flights: DataFrame, origin: str | None = None, max_legs: int = 3) -> DataFrame:
     """Airports reachable from ``origin`` (default: the busiest origin) in at most ``max_legs``."""
     origin = origin or most_frequent_origin(flights)
-    found = reachable(route_edges(flights), origin, max_legs)
+    found = reachable(materialize(route_edges(flights), "routes"), origin, max_legs)
     return found.select(F.col("node").alias("destination_airport"), F.col("legs").cast("int"))
 
 
 def airport_hub_rank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of airports over routes weighted by flown (not cancelled) flights; airports seen
     only on cancelled flights are nodes without routes."""
-    ranks = pagerank(route_edges(flights, weighted=True), damping, nodes=airport_nodes(flights))
+    routes = materialize(route_edges(flights, weighted=True), "weighted_routes")
+    ranks = pagerank(routes, damping, nodes=airport_nodes(flights))
     return ranks.select(F.col("node").alias("airport"), "rank")
 
 

@@ -1,13 +1,13 @@
 """Data-quality checks on the flight feed and the airport list.
 
-Each report is one pass: checks that compare a row with the dimensions use broadcast joins, and
-checks over repeated rows group identical rows, so a row delivered many times is reduced inside
-each task before the shuffle.
+Checks of single rows are one pass without a shuffle of rows: the airport and airline lists are
+small enough to be joined by broadcast. Repeated rows are found by 128-bit digests of their values,
+so that whole rows are not shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscore.functions.calendar import is_calendar_date
@@ -16,18 +16,22 @@ from tripscore.sources.tables import FLIGHTS_SCHEMA
 
 FLIGHT_COLUMNS = [f.name for f in FLIGHTS_SCHEMA.fields]
 CODE_FIELDS = (("origin_airport", "airport"), ("destination_airport", "airport"), ("airline", "airline"))
-# Checks of the quality report, in report order.
-QUALITY_CHECKS = ("missing_date", "bad_date", "unknown_airline", "unknown_origin", "unknown_destination",
-                  "delay_missing", "causes_mismatch", "repeated")
 CAUSE_COLUMNS = ("weather_delay", "late_aircraft_delay", "airline_delay", "security_delay", "air_system_delay")
 
 
+def _digest(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes that together tell rows apart by these columns."""
+    # A hash passes over nulls, so their places go in as well.
+    nulls = [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(F.lit(seed), *columns, *nulls).alias(f"_digest{seed}") for seed in (1, 2)]
+
+
 def duplicate_flight_records(flights: DataFrame) -> DataFrame:
     """Distinct flight rows occurring more than once (all 22 columns equal, nulls equal)."""
-    counts = flights.groupBy(*FLIGHT_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.where(F.col("n_rows") > 1).select(
-        "year", "month", "day", "airline", "flight_number", "origin_airport", "destination_airport",
-        "reported_at", "n_rows")
+    shown = ["year", "month", "day", "airline", "flight_number", "origin_airport", "destination_airport", "reported_at"]
+    counts = (flights.groupBy(*shown, *_digest([c for c in FLIGHT_COLUMNS if c not in shown]))
+              .agg(F.count(F.lit(1)).alias("n_rows")))
+    return counts.where(F.col("n_rows") > 1).select(*shown, "n_rows")
 
 
 def _known_codes(airports_u: DataFrame, airlines_u: DataFrame) -> DataFrame:
@@ -47,13 +51,13 @@ def flight_code_orphans(flights: DataFrame, airports_u: DataFrame, airlines_u: D
 
 def flight_quality_report(flights: DataFrame, airports_u: DataFrame, airlines_u: DataFrame) -> DataFrame:
     """Rows failing each of the eight checks; every check is reported, possibly with 0."""
-    groups = flights.groupBy(*FLIGHT_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    rows = flights
     known_airports = airport_codes(airports_u)
     known_airlines = airline_codes(airlines_u)
     for column, table in (("origin_airport", known_airports), ("destination_airport", known_airports),
                           ("airline", known_airlines)):
         flag = table.select(F.col("code").alias(column), F.lit(True).alias(f"_known_{column}"))
-        groups = groups.join(flag, column, "left")
+        rows = rows.join(flag, column, "left")
     dated = F.col("month").isNotNull() & F.col("day").isNotNull()
     cause_sum = sum((F.coalesce(F.col(c), F.lit(0)) for c in CAUSE_COLUMNS), F.lit(0))
     checks = {
@@ -65,12 +69,12 @@ def flight_quality_report(flights: DataFrame, airports_u: DataFrame, airlines_u:
         "delay_missing": (F.col("cancelled") == 0) & F.col("departure_delay").isNull(),
         "causes_mismatch": F.col("weather_delay").isNotNull() & ~cause_sum.eqNullSafe(F.col("arrival_delay")),
     }
-    sums = [F.coalesce(F.sum(F.when(cond, F.col("_c"))), F.lit(0)).alias(name) for name, cond in checks.items()]
-    sums.append(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated"))
-    totals = groups.agg(*sums)
-    pairs = ", ".join(f"'{name}', `{name}`" for name in QUALITY_CHECKS)
-    return totals.selectExpr(f"stack({len(QUALITY_CHECKS)}, {pairs}) as (check, n_rows)").select(
-        "check", F.col("n_rows").cast("long"))
+    totals = rows.agg(*(F.count_if(cond).alias(name) for name, cond in checks.items()))
+    pairs = ", ".join(f"'{name}', `{name}`" for name in checks)
+    repeated = (flights.groupBy(*_digest(FLIGHT_COLUMNS)).agg((F.count(F.lit(1)) - 1).alias("n"))
+                .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows")))
+    return totals.selectExpr(f"stack({len(checks)}, {pairs}) as (check, n_rows)").unionByName(
+        repeated.select(F.lit("repeated").alias("check"), "n_rows"))
 
 
 def airport_dimension_issues(airports: DataFrame) -> DataFrame:

@@ -284,27 +284,33 @@ def problem_id() -> F.Column:
                                      "start_day", "end_day")), 256)
 
 
+class ScoreSums:
+    """The score terms of a flight history and their roll-ups. Each is written once, a roll-up when
+    it is first needed, so that any number of answers and micro-batches share them."""
+
+    def __init__(self, flights: DataFrame, options: ScoreOptions = ScoreOptions()):
+        self.terms = materialize(score_terms(flights, options), "score_terms")
+        self._rolled: dict[tuple[str | None, bool], DataFrame] = {}
+
+    def rolled(self, fixed: str | None, by_day: bool = True) -> DataFrame:
+        key = fixed, by_day
+        if key not in self._rolled:
+            self._rolled[key] = materialize(_rollups(self.terms, fixed, by_day), "rolled_terms")
+        return self._rolled[key]
+
+
 class BatchInputs:
-    """Resolved requests and flight score terms, each written once so that several answers
-    (days, airlines, destinations, reports) and several micro-batches reuse them."""
+    """Resolved requests, written once, and the sums of the flights that answer them."""
 
-    def __init__(self, resolved: DataFrame, terms: DataFrame):
+    def __init__(self, resolved: DataFrame, sums: ScoreSums):
         self.resolved = resolved
-        self.terms = terms
+        self.sums = sums
 
     @classmethod
     def build(cls, trip_requests: DataFrame, airports_u: DataFrame, airlines_u: DataFrame,
-              flights: DataFrame, options: ScoreOptions = ScoreOptions(),
-              terms: DataFrame | None = None, shared: bool = True) -> "BatchInputs":
-        """With ``shared`` (the default) the resolved requests and score terms are written once,
-        which measured faster even for a single answer, since each feeds several branches."""
+              sums: ScoreSums) -> "BatchInputs":
         resolved = resolve_requests(trip_requests, airports_u, airlines_u).withColumn("problem_id", problem_id())
-        if terms is None:
-            terms = score_terms(flights, options)
-            terms = materialize(terms, "score_terms") if shared else terms
-        if shared:
-            resolved = materialize(resolved, "resolved_requests")
-        return cls(resolved, terms)
+        return cls(materialize(resolved, "resolved_requests"), sums)
 
     def ok(self) -> DataFrame:
         """One row per distinct ok problem, keyed by ``problem_id`` in the ``request_id`` column.
@@ -330,7 +336,7 @@ def _batch_totals(inputs: BatchInputs, group: str | None) -> DataFrame:
     ok = inputs.ok()
     join_common = ["month", "open_mask"]
     if group is None:
-        rolled = _rollups(inputs.terms, None).hint("shuffle_hash")
+        rolled = inputs.sums.rolled(None).hint("shuffle_hash")
         joined = _request_keys(ok, None, False).join(rolled, [*ROLE_COLUMNS.values(), *join_common])
         group_cols = ["month", "day"]
         kept = _day_filter_and_distance(joined)
@@ -341,7 +347,7 @@ def _batch_totals(inputs: BatchInputs, group: str | None) -> DataFrame:
         other_cols = [c for r, c in ROLE_COLUMNS.items() if r != group]
         parts = []
         for months, by_day in (("partial", True), ("whole", False)):
-            rolled = _rollups(inputs.terms, group, by_day).hint("shuffle_hash")
+            rolled = inputs.sums.rolled(group, by_day).hint("shuffle_hash")
             bound = _request_keys(ok.where(F.size(fixed_array) > 0), group, False, months)
             free = _request_keys(ok.where(F.size(fixed_array) == 0), group, True, months)
             joined = (bound.join(rolled, [*ROLE_COLUMNS.values(), *join_common])
