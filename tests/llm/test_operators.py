@@ -200,6 +200,15 @@ def test_outliers_go_and_usual_documents_stay(spark):
     assert all(kept[i] for i in range(240)) and not any(kept[i] for i in range(240, 302))
 
 
+def test_copies_of_junk_do_not_become_usual(spark):
+    rng = random.Random(12)
+    usual = [" ".join(_words(rng, rng.randint(30, 90))) for _ in range(240)]
+    junk = " ".join(w + "###" for w in _words(rng, 50))  # made up for the test; a third of the group
+    rows = [(i, t, "en", "a", 0) for i, t in enumerate(usual + [junk] * 120)]
+    kept = {r["doc_id"] for r in outliers.judge_quality(spark.createDataFrame(rows, COLUMNS)).where("kept").collect()}
+    assert kept == set(range(240))
+
+
 def test_toxicity_of_held_out_documents(spark):
     rng = random.Random(6)  # invented words; two of them mark the texts labelled toxic
     rows = []

@@ -2,7 +2,7 @@
 
 Fixed rules reject texts that are very short or mostly repeat themselves. The others are judged
 by how far their statistics lie from those usual for their language and source. Usual means the
-minimum covariance determinant: mean and covariance of the most central share of documents, which
+minimum covariance determinant: mean and covariance of the most central half of the documents, which
 a minority of odd ones can't shift.
 """
 
@@ -25,6 +25,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 FEATURES = {"word_length": 0.08, "symbols": 0.04, "dup_lines": 0.2, "repeats": 0.05}
 #: Chi-square with four degrees of freedom: a share of 1e-7 of normal data lies beyond.
 CUT = 38.2
+#: Variance of a normal distribution in four dimensions over that of its central half.
+WHOLE = 2.109
 
 
 def repeated_words(words: list[str], width: int = 5) -> int:
@@ -73,19 +75,19 @@ def measure(documents: DataFrame) -> DataFrame:
     return kept.mapInArrow(count, schema)
 
 
-def _estimate(rows: pd.DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and covariance of the nearest ``share`` of a group, from sums by distance."""
+def _estimate(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and covariance of the nearest half of a group, from sums by distance."""
     k = len(FEATURES)
     rows = rows.sort_values("ring")
     n = rows["n"].to_numpy(float).cumsum()
-    last = int(np.searchsorted(n, share * n[-1]))
+    last = int(np.searchsorted(n, n[-1] / 2))
     near = rows.iloc[:last + 1]
     mean = np.stack(near["sums"]).sum(0) / n[last]
     squares = (np.stack(near["squares"]).sum(0) / n[last]).reshape(k, k)
     return mean, squares - np.outer(mean, mean)
 
 
-def robust_estimates(features: DataFrame, share: float = 0.75, steps: int = 6) -> DataFrame:
+def robust_estimates(features: DataFrame, steps: int = 6) -> DataFrame:
     """group, mean and inverse (of the covariance, by rows) of each group in ``features`` (group, x).
 
     Starts from medians and concentrates: each step takes the documents nearest to the present
@@ -95,12 +97,10 @@ def robust_estimates(features: DataFrame, share: float = 0.75, steps: int = 6) -
     """
     k = len(FEATURES)
     floors = np.array([*FEATURES.values()])
-    # Covariance of the central 75% of a normal distribution in four dimensions, made whole again.
-    factor = 1.0 / 0.55 if share < 1 else 1.0
 
     def refine(rows: pd.DataFrame) -> pd.DataFrame:
-        mean, cov = _estimate(rows, share)
-        inverse = np.linalg.inv(cov * factor + np.diag(floors ** 2))
+        mean, cov = _estimate(rows)
+        inverse = np.linalg.inv(cov * WHOLE + np.diag(floors ** 2))
         return pd.DataFrame({"group": rows["group"].iloc[:1], "mean": [mean], "inverse": [inverse.ravel()]})
 
     median = [F.percentile_approx(F.col("x")[i], 0.5) for i in range(k)]
