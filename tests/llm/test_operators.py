@@ -209,6 +209,17 @@ def test_copies_of_junk_do_not_become_usual(spark):
     assert kept == set(range(240))
 
 
+def test_few_documents_are_judged_by_all(spark):
+    rng = random.Random(13)
+    usual = [" ".join(_words(rng, rng.randint(30, 90))) for _ in range(260)]
+    junk = [" ".join(w + "###" for w in _words(rng, 50)) for _ in range(30)]  # made up for the test
+    rows = [(i, t, "en" if i < 240 else "fi", "a", 0) for i, t in enumerate(usual + junk)]
+    for first in (0, 225):  # beside a large language, and in a small corpus
+        table = spark.createDataFrame(rows[first:], COLUMNS)
+        kept = {r["doc_id"] for r in outliers.judge_quality(table).where("kept").collect()}
+        assert kept == set(range(first, 260))
+
+
 def test_toxicity_of_held_out_documents(spark):
     rng = random.Random(6)  # invented words; two of them mark the texts labelled toxic
     rows = []

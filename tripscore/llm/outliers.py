@@ -131,8 +131,8 @@ def judge_quality(documents: DataFrame, least_group: int = 100) -> DataFrame:
     base_failed: fewer than 10 words, or over a fifth of the words in repeated 5-word windows.
     kept: not base_failed, and within ``CUT`` of its group's estimate. A language's sources with
     fewer than ``least_group`` usable documents form one group together, and groups still smaller
-    one over all languages; if that is too small as well, its documents are kept. Null languages and
-    sources are values like any other. Null texts fail.
+    one over all languages; if that is too small as well, all usable documents together tell what is
+    usual for it. Null languages and sources are values like any other. Null texts fail.
     """
     words = F.greatest("n_words", F.lit(1))
     measured = saved(
@@ -146,12 +146,14 @@ def judge_quality(documents: DataFrame, least_group: int = 100) -> DataFrame:
     usable = measured.where(~F.col("base_failed")).groupBy(own.alias("own"), pooled.alias("pooled")).count()
     small = F.col("count") < least_group
     rest = (usable.where(small).groupBy("pooled").agg(F.sum("count").alias("rest")))
-    groups = saved(usable.join(rest, "pooled", "left").select("own", F.when(~small, F.col("own")).when(
+    groups = saved(usable.join(rest, "pooled", "left").select("own", "count", F.when(~small, F.col("own")).when(
         F.col("rest") >= least_group, F.col("pooled")).otherwise("").alias("group")))
-    grouped = measured.withColumn("own", own).join(groups, "own", "left").drop("own")
-    features = saved(grouped.where(~F.col("base_failed")).select("group", "x"))
-    estimates = robust_estimates(features)
-    enough = features.groupBy("group").count().where(F.col("count") >= least_group).select("group")
+    grouped = measured.withColumn("own", own).join(groups.drop("count"), "own", "left").drop("own")
+    features = grouped.where(~F.col("base_failed")).select("group", "x")
+    last = groups.where("group = ''").agg(F.sum("count")).first()[0]
+    if last and last < least_group:
+        features = features.where("group <> ''").unionByName(features.withColumn("group", F.lit("")))
+    estimates = robust_estimates(saved(features))
     far = F.coalesce(distance(F.col("x"), F.col("mean"), F.col("inverse")) > CUT, F.lit(False))
-    return (grouped.join(estimates.join(enough, "group", "left_semi"), "group", "left")
+    return (grouped.join(estimates, "group", "left")
             .select("doc_id", *STATISTICS, "base_failed", (~F.col("base_failed") & ~far).alias("kept")))
