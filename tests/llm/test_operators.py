@@ -162,6 +162,16 @@ def test_near_duplicates_equal_brute_force(spark):
         assert got == [(i, root[i], len(links[i])) for i in range(len(sets))]
 
 
+def test_near_copies_without_ids_are_linked(spark):
+    base = _words(random.Random(14), 100)
+    texts = [" ".join(base[:i] + ["edit"] + base[i + 1:]) for i in (20, 50, 80)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (8, "some other text")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r["doc_id"], r["class_id"], r["links"]) for r in ngram_join.near_duplicates(table).collect()]
+    assert Counter(got) == {(None, 7, 3): 3, (7, 7, 3): 1, (8, 8, 0): 1}
+    assert ngram_join.keep_one(table).count() == 2
+
+
 def test_secrets_by_pattern_and_format(spark):
     # All credentials here are made up for the test.
     rng = random.Random(4)

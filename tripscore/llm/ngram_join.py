@@ -162,25 +162,32 @@ def _classes(documents: DataFrame, similarity: float, n: int, recall: float, blo
     signed = saved(documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         sign, f"doc_id {id_type}, text_hash long, node binary, keys array<long>"))
     nodes = saved(signed.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("keys").alias("keys")))
+        F.min("doc_id").alias("first_id"), F.min(F.xxhash64("doc_id", "text_hash")).alias("place"),
+        F.count("*").alias("copies"), F.first("keys").alias("keys")))
     shown = nodes.select("node", F.explode("keys").alias("key"))
     shared = (shown.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("members"))
               .where("members > 1").drop("members"))
     groups = components(shown.withColumnRenamed("node", "a").join(shared, "key").select("a", "b"))
     members = saved(groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct()))
 
-    # One document stands for each node; its text gives the full set again.
-    texts = documents.select("doc_id", "text").join(
-        nodes.join(members, "node").select(F.col("first_id").alias("doc_id"), "node", "root"), "doc_id")
+    # One document stands for each node; its text gives the full set again. It is found by a hash,
+    # which documents without a doc_id have too.
+    texts = documents.select("text", F.xxhash64("doc_id", F.xxhash64("text")).alias("place")).join(
+        nodes.join(members, "node").select("place", "node", "root"), "place").drop("place")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = set()  # repeated rows come together; one is enough
         for batch in slices(batches):
-            nodes_, roots = batch.column(1), batch.column(2)
-            sets = [ngram_set(t or "", n) for t in batch.column(0).to_pylist()]
-            same = [i for i, s in enumerate(sets) if xxhash.xxh3_128_digest(s) == nodes_[i].as_py()]
+            same, sets = [], []
+            for i, (text, node) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+                if node not in done and xxhash.xxh3_128_digest(grams := ngram_set(text or "", n)) == node:
+                    done.add(node)
+                    same.append(i)
+                    sets.append(grams.tobytes())
+            same = pa.array(same, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [nodes_.take(pa.array(same, pa.int64())), roots.take(pa.array(same, pa.int64())),
-                 pa.array([sets[i].tobytes() for i in same], pa.binary())], ["node", "root", "grams"])
+                [batch.column(1).take(same), batch.column(2).take(same), pa.array(sets, pa.binary())],
+                ["node", "root", "grams"])
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         found = []
