@@ -190,6 +190,26 @@ def test_secrets_by_pattern_and_format(spark):
     assert secrets.redact("ab token xyz", [(3, 5), (4, 8)]) == "ab [SECRET] xyz"
 
 
+def test_secrets_joined_to_others_are_found(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(15)
+    code = lambda n, chars: "".join(rng.choice(chars) for _ in range(n))
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    key = lambda: code(40, upper + upper.lower())
+    texts = [f"secret={key()} then" for _ in range(200)] + ["an antidisestablishmentarianism of words"] * 20
+    joined = [(f"AKIA{code(16, upper)}", key()) for _ in range(20)]
+    texts += [f"é {a}/{b} {b}/{a} end" for a, b in joined] + ["antidisestablishmentarianism/AKIA" + code(16, upper)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r["doc_id"]: [(secrets.KINDS[s["kind"]], s["start"], s["end"]) for s in r["spans"]]
+             for r in secrets.find_secrets(table).collect()}
+    whole = [("access", 2, 22), ("format", 23, 63), ("format", 64, 104), ("access", 105, 125)]
+    # A format leaves out the least likely hundredth of its examples, so a rare key may be missed.
+    assert spans[220] == whole and sum(spans[i] == whole for i in range(220, 240)) >= 18
+    assert not spans[200] and spans[240] == [("access", 29, 49)]
+    left = {r["doc_id"]: r["t"] for r in table.select("doc_id", secrets.redactor(table)(F.col("text")).alias("t")).collect()}
+    assert left[220] == "é [SECRET]/[SECRET] [SECRET]/[SECRET] end"
+
+
 def test_text_statistics():
     rng = random.Random(9)
     for _ in range(300):

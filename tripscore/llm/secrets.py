@@ -2,7 +2,7 @@
 
 The patterns label the credentials they find. From a sample of those, one probabilistic automaton
 is inferred for each kind: the examples' prefix tree, with states merged as long as their symbol
-statistics are compatible. Every other long run of credential characters in the corpus is then
+statistics are compatible. What the patterns leave of long runs of credential characters is then
 scored by its likelihood under the automata against that of ordinary long runs.
 """
 
@@ -55,11 +55,22 @@ def pattern_spans(text: str, runs: list[tuple[int, int]]) -> list[tuple[int, int
     return sorted(spans, key=lambda s: (s[1], s[0]))
 
 
-def text_spans(text: str) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
-    """The pattern spans of a text, and the long runs that none of them touches."""
-    runs = long_runs(text)
+def text_spans(text: str, least: int = 16) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int, bool]]]:
+    """The pattern spans of a text, and what they leave of its long runs: start, end and whether
+    it is a whole run. A sign that joins such a rest to a span belongs to neither."""
+    runs = long_runs(text, least)
     found = pattern_spans(text, runs)
-    return found, [(a, b) for a, b in runs if not any(s[1] < b and a < s[2] for s in found)]
+    rests = []
+    for start, end in runs:
+        inside = [(a, b) for _, a, b, _ in found if a < end and start < b]
+        at = start
+        for a, b in [*inside, (end, end)]:
+            first = at + (at > start and at < a and not text[at].isalnum())
+            last = a - (a < end and first < a and not text[a - 1].isalnum())
+            if last - first >= least:
+                rests.append((first, last, not inside))
+            at = max(at, b)
+    return found, rests
 
 
 class FormatAutomaton:
@@ -159,29 +170,32 @@ def infer_formats(examples: DataFrame, sample: int = 500, longest: int = 256) ->
 
 
 def _scan(documents: DataFrame) -> DataFrame:
-    """What the fixed patterns find in ``documents`` (doc_id, text), and the other long runs."""
+    """What the fixed patterns find in ``documents`` (doc_id, text), and the rests of long runs."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             spans, others = [], []
             for text in batch.column(1).to_pylist():
-                found, runs = text_spans(text or "")
+                found, rests = text_spans(text or "")
                 spans.append([{"kind": k, "start": a, "end": b, "value": v, "text": text[v:b]} for k, a, b, v in found])
-                others.append([{"start": a, "text": text[a:b]} for a, b in runs])
+                others.append([{"start": a, "text": text[a:b], "whole": whole} for a, b, whole in rests])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(spans, pa.list_(pa.struct(
                     [(c, pa.int32()) for c in ("kind", "start", "end", "value")] + [("text", pa.string())]))),
-                 pa.array(others, pa.list_(pa.struct([("start", pa.int32()), ("text", pa.string())])))],
+                 pa.array(others, pa.list_(pa.struct(
+                     [("start", pa.int32()), ("text", pa.string()), ("whole", pa.bool_())])))],
                 ["doc_id", "found", "others"])
 
     return saved(documents.select("doc_id", "text").mapInArrow(
         scan, f"doc_id {type_of(documents, 'doc_id')}, "
               "found array<struct<kind: int, start: int, end: int, value: int, text: string>>, "
-              "others array<struct<start: int, text: string>>"))
+              "others array<struct<start: int, text: string, whole: boolean>>"))
 
 
 def _judge_of(scanned: DataFrame, margin: float) -> Callable[[str], bool]:
-    """Whether a long run is a secret by its format."""
-    ordinary = scanned.select(F.lit(-1).alias("kind"), F.explode("others.text").alias("value"))
+    """Whether a long run is a secret by its format. What stands joined to a credential is no
+    example of an ordinary run."""
+    ordinary = scanned.select(F.explode("others").alias("o")).where("o.whole").select(
+        F.lit(-1).alias("kind"), F.col("o.text").alias("value"))
     formats = infer_formats(scanned.select(F.explode("found").alias("f")).select("f.kind", F.col("f.text").alias("value"))
                             .unionByName(ordinary))
     background = formats.pop(-1, None)
@@ -226,8 +240,8 @@ def redactor(documents: DataFrame, margin: float = 0.3) -> Callable[[Column], Co
     @F.pandas_udf("string")
     def redacted(texts: pd.Series) -> pd.Series:
         def one(text: str | None) -> str | None:
-            found, runs = text_spans(text or "")
-            return redact(text, [(v, b) for _, _, b, v in found] + [r for r in runs if is_secret(text[slice(*r)])])
+            found, rests = text_spans(text or "")
+            return redact(text, [(v, b) for _, _, b, v in found] + [(a, b) for a, b, _ in rests if is_secret(text[a:b])])
 
         return texts.map(one)
 
