@@ -14,8 +14,12 @@ from tripscore.session import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set each document's language by its text; drop documents in which none can be told."""
-    language = language_id.identifier(language_id.learn_profiles(docs))(F.col("text"))
+    """Set each document's language by its text; drop documents without a letter. Where no document
+    with a letter has a language to learn from, all keep what they have."""
+    profiles = language_id.learn_profiles(docs)
+    if not profiles:
+        return docs.where(language_id.has_letter(F.col("text")))
+    language = language_id.identifier(profiles)(F.col("text"))
     found = docs.select(F.struct("*").alias("row"), language["lang_pred"].alias("found"))
     return found.where(F.col("found") != language_id.UNKNOWN).select(
         *(F.col("found").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))

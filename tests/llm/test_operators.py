@@ -289,6 +289,14 @@ def test_pipeline_on_odd_and_empty_tables(spark, odd_documents):
         assert (left[-1] > 0) == (left[0] > 0)
 
 
+def test_documents_stay_where_no_language_is_known(spark, odd_documents):
+    for lang in (F.lit(None).cast("string"), F.when(F.col("text") == "12345 !!", "en")):
+        docs = odd_documents.withColumn("lang", lang)
+        left = corpus_pipeline.identify_languages(spark, docs, "")
+        assert left.columns == docs.columns and left.where("lang is not null").count() == 0
+        assert left.count() == docs.where("text rlike '[a-z]'").count() > 40
+
+
 def test_other_operators_on_empty_tables(spark, odd_documents):
     empty = odd_documents.limit(0)
     path = tempfile.mkdtemp(prefix="tokens-") + "/files"

@@ -110,3 +110,12 @@ def identifier(profiles: dict[str, list[int]], size: int = 400) -> Callable[[Col
                              "score": [0.0 if d is None else 1.0 - float(d.min()) for d in found]})
 
     return identify
+
+
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter; a null text has none."""
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: any(map(str.isalpha, t or ""))).astype(bool)
+
+    return found(text)
