@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tripscore import jobs
 from tripscore.oracles import load_all
-from tripscore.plans import ingest
+from tripscore.plans import ingest, models
+from tripscore.sources import tables
 from tests.conftest import assert_same_rows
 from tests.duck import query
 
@@ -68,3 +69,29 @@ def test_oracles_on_odd_tables(spark, data_dir, name):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")
     assert_same_rows(getattr(jobs, name)(spark, odd).collect(), query(odd, ORACLES[name]))
+
+
+def test_csv_keeps_quoted_empty_text(spark):
+    source = os.path.join(tempfile.mkdtemp(prefix="csv-"), "made_up.csv")
+    with open(source, "w") as out:
+        out.write('IATA_CODE,AIRLINE\nAA,""\nWN,\n"",\n"B,B"," two\nlines ""quoted"" "\n')
+    got = tables.read_csv_text(spark, source).collect()
+    assert [tuple(r) for r in got] == [("AA", ""), ("WN", None), ("", None), ("B,B", ' two\nlines "quoted" ')]
+
+
+@pytest.mark.parametrize("condition", ["year = 2015", "false"])
+def test_models_without_earlier_years(spark, sf0001, condition):
+    flights = tables.flights(spark, sf0001).where(condition)
+    for model, column in [(models.delay_risk_model, "p_delay"), (models.cancellation_risk_model, "p_cancel")]:
+        scored = model(flights)
+        assert scored.columns[-1] == column and scored.count() == 0
+    days = flights.where("month is not null and day is not null and not (month = 2 and day = 29)")
+    keys = ["origin_airport", "destination_airport", "month", "day"]
+    assert models.expected_day_score_forecast(flights, 2017).count() == days.select(*keys).distinct().count()
+
+
+def test_jobs_over_no_flights(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    tables.flights(spark, sf0001).limit(0).write.parquet(f"{folder}/flights.parquet")
+    for job in (jobs.refresh_route_day_aggregates, jobs.delay_risk_model, jobs.expected_day_score_forecast):
+        assert job(spark, folder).count() == 0

@@ -8,9 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tripscore import jobs
 from tripscore.operators.dimensions import normalize_dimension
 from tripscore.plans import quality, recommend, reports
 from tripscore.sources import tables
+from tripscore.sources.changes import WRITTEN, append_changes, create_if_missing, current_rows
 from tripscore.streaming import feeds
 from tests.conftest import assert_same_rows
 
@@ -119,3 +121,45 @@ def test_request_streams_equal_batch(spark, sf0001):
     expected_arrivals = (requests.dropDuplicates(["request_id"])
                          .groupBy(F.window("submitted_at", "1 hour").start.alias("window_start")).count())
     assert_same_rows(arrivals.collect(), expected_arrivals.collect())
+
+
+# Each streaming job with the batch job whose result it must reach.
+BATCH_EQUALS = {
+    "stream_daily_scores": "daily_mean_scores",
+    "stream_route_day_aggregates": "route_day_aggregates",
+    "stream_best_day_per_origin": "best_day_per_origin",
+    "stream_late_flight_records": "late_flight_reports",
+    "recommend_best_day_stream": "recommend_best_day_batch",
+    "stream_request_status_counts": "request_status_counts",
+}
+
+
+@pytest.mark.parametrize("name", BATCH_EQUALS)
+def test_job_over_single_files_equals_batch_job(spark, sf0001, name):
+    got = getattr(jobs, name)(spark, sf0001)
+    assert_same_rows(got.collect(), getattr(jobs, BATCH_EQUALS[name])(spark, sf0001).collect())
+
+
+def test_jobs_without_a_batch_job(spark, sf0001):
+    flights, requests = tables.flights(spark, sf0001), tables.trip_requests(spark, sf0001)
+    assert_same_rows(jobs.stream_flight_dedup(spark, sf0001).collect(), flights.distinct().collect())
+    hours = flights.groupBy(F.date_trunc("hour", "reported_at"), "airline").agg(F.count("*"), F.sum("cancelled"))
+    assert_same_rows(jobs.stream_hourly_cancellations(spark, sf0001).collect(), hours.collect())
+    arrivals = requests.dropDuplicates(["request_id"]).groupBy(F.date_trunc("hour", "submitted_at")).count()
+    assert_same_rows(jobs.stream_request_arrivals(spark, sf0001).collect(), arrivals.collect())
+
+
+@pytest.mark.parametrize("partition_by", [[], ["month"]])
+def test_feeds_read_folders_and_partitioned_folders(spark, sf0001, partition_by):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    tables.flights(spark, sf0001).write.partitionBy(*partition_by).parquet(f"{folder}/flights.parquet")
+    assert_same_rows(jobs.stream_daily_scores(spark, folder).collect(), jobs.daily_mean_scores(spark, sf0001).collect())
+
+
+def test_a_repeated_batch_changes_nothing(spark):
+    path, schema = tempfile.mkdtemp(prefix="changes-") + "/table", "day int, n long"
+    create_if_missing(spark, path, f"{schema}, {WRITTEN}")
+    assert current_rows(spark, path, schema, ["day"]).count() == 0
+    for batch_id, rows in [(0, [(1, 5), (2, 1)]), (1, [(2, 3)]), (1, [(2, 4), (3, 1)]), (0, [(1, 5), (2, 1)])]:
+        append_changes(spark.createDataFrame(rows, schema), path, batch_id)
+    assert_same_rows(current_rows(spark, path, schema, ["day"]).collect(), [(1, 5), (2, 4), (3, 1)])

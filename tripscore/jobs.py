@@ -431,6 +431,8 @@ def refresh_route_day_aggregates(spark, folder, runs=4):
     reported = F.unix_micros("reported_at")
     low, high = flights.agg(F.min(reported), F.max(reported)).first()
     path = new_output_path(spark, "refresh_route_day_aggregates")
+    if high is None:  # no flights yet
+        return incremental.read_route_day_aggregates(spark, path)
     step = (high - low) // runs
     for i in range(1, runs + 1):
         cutoff = high if i == runs else low + step * i

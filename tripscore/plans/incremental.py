@@ -1,43 +1,54 @@
 """Keeping the route-day aggregates current from newly reported flight rows.
 
 Each run reads only the rows reported after the previous run's cutoff and up to its own (the
-``reported_at`` range is pushed to the Parquet scan), aggregates them, and merges the sums into
-the committed table: existing keys are increased, new keys inserted. Late rows for old flight
-dates land on their own flight day. The cutoff is stored with the commit, so a run whose cutoff
-is already covered changes nothing.
+``reported_at`` range is pushed to the Parquet scan) and appends their sums. Then it records its
+cutoff in a table of runs. The aggregates are the sums over all recorded runs, so late rows land on
+their own flight day, and what a failed run left behind never counts. No run reads or rewrites
+earlier sums.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscore.plans.recommend import ROUTE_DAY_KEYS, route_day_aggregates
-from tripscore.sources.committed import CommittedTable
+from tripscore.sources.changes import create_if_missing
+
+SUMS = ["n_flights", "sum_departure_delay", "sum_cause_hundredths"]
+SUMS_SCHEMA = ("origin_airport string, destination_airport string, airline string, month int, day int, cancelled int, "
+               "n_flights long, sum_departure_delay long, sum_cause_hundredths long, run string")
+RUNS = "run string, cutoff long"
+
+
+def _runs(spark: SparkSession, table_path: str) -> DataFrame:
+    create_if_missing(spark, f"{table_path}/runs", RUNS)
+    return spark.read.schema(RUNS).parquet(f"{table_path}/runs")
 
 
 def refresh_route_day_aggregates(spark: SparkSession, flights: DataFrame, table_path: str,
                                  cutoff: int) -> bool:
-    """Merge rows reported in (previous cutoff, ``cutoff``] into the table; False if a no-op.
+    """Add the sums of the rows reported in (previous cutoff, ``cutoff``]; False if a no-op.
 
     Cutoffs are microseconds since 1970 in UTC, so no time zone takes part."""
-    table = CommittedTable(spark, table_path)
-    last = table.last_commit()
-    previous = last["meta"].get("cutoff") if last else None
+    previous = _runs(spark, table_path).agg(F.max("cutoff")).first()[0]
     if previous is not None and previous >= cutoff:
         return False
     rows = flights.where(F.col("reported_at") <= F.timestamp_micros(F.lit(cutoff)))
     if previous is not None:
         rows = rows.where(F.col("reported_at") > F.timestamp_micros(F.lit(previous)))
-    delta = route_day_aggregates(rows)
-    commit_id = (last["id"] + 1) if last else 1
-    return table.upsert(delta, ROUTE_DAY_KEYS, commit_id, add=True,
-                        meta={"cutoff": cutoff, "previous_cutoff": previous}, partition_by=["month"])
-
-
-def read_route_day_aggregates(spark: SparkSession, table_path: str) -> DataFrame | None:
-    table = CommittedTable(spark, table_path).read()
-    if table is None:
-        return None
-    cols = [*ROUTE_DAY_KEYS, "n_flights", "sum_departure_delay", "sum_cause_hundredths"]
-    return table.select(*cols)
+    run = uuid.uuid4().hex
+    route_day_aggregates(rows).withColumn("run", F.lit(run)).write.mode("append").parquet(f"{table_path}/sums")
+    spark.createDataFrame([(run, cutoff)], RUNS).coalesce(1).write.mode("append").parquet(f"{table_path}/runs")
+    return True
+
+
+def read_route_day_aggregates(spark: SparkSession, table_path: str) -> DataFrame:
+    """The aggregates over all recorded runs; empty before the first."""
+    create_if_missing(spark, f"{table_path}/sums", SUMS_SCHEMA)
+    sums = spark.read.schema(SUMS_SCHEMA).parquet(f"{table_path}/sums")
+    recorded = sums.join(_runs(spark, table_path), "run", "left_semi")
+    return recorded.groupBy(*ROUTE_DAY_KEYS).agg(*[F.sum(c).alias(c) for c in SUMS])
+

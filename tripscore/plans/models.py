@@ -45,6 +45,9 @@ def _pipeline(label: str, reg: float = 0.03) -> Pipeline:
 
 
 def _fit_and_score(train: DataFrame, score: DataFrame, label: str, out_col: str) -> DataFrame:
+    """The chances of ``score``'s rows; none without a row to learn from."""
+    if train.isEmpty():
+        return score.limit(0).select(*OUTPUT_COLUMNS, F.lit(None).cast("double").alias(out_col))
     fitted = _pipeline(label).fit(schedule_features(train))
     scored = fitted.transform(schedule_features(score))
     return scored.select(*OUTPUT_COLUMNS, vector_to_array("prob")[1].alias(out_col))
@@ -83,7 +86,7 @@ def expected_day_score_forecast(flights: DataFrame, target_year: int | None = No
     """
     dated = flights.where(F.col("month").isNotNull() & F.col("day").isNotNull())
     if target_year is None:
-        target_year = dated.agg(F.max("year")).first()[0] + 1
+        target_year = (dated.agg(F.max("year")).first()[0] or 0) + 1
     score = score_hundredths().cast("double") / 100.0
     route = ["origin_airport", "destination_airport"]
     yearly = dated.groupBy(*route, "month", "day", "year").agg(

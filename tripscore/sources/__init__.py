@@ -1 +1 @@
-"""Readers and writers: typed table loaders, CSV ingestion and committed output tables."""
+"""Readers and writers: typed table loaders, CSV ingestion and tables kept current by changes."""

@@ -91,8 +91,9 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
     Quoted fields may hold commas, doubled quotes and line breaks. An unquoted empty field is null,
     a quoted one is empty text."""
+    # The null mark is a character that no text holds, so that only unquoted empty fields get it.
     return spark.read.options(header=True, inferSchema=False, mode="PERMISSIVE", multiLine=True,
-                              escape='"').csv(path)
+                              escape='"', nullValue="\uffff", emptyValue="").csv(path)
 
 
 def cast_checked(df: DataFrame, schema: StructType) -> DataFrame:
