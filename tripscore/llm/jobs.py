@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tripscore.session import new_output_path
 
-from . import (language_id, mixing, ngram_join, outliers, packing, secrets, sharding, token_files, toxicity,
-               vector_search)
+from . import (language_id, lexical_search, mixing, ngram_join, outliers, packing, secrets, sharding, token_files,
+               toxicity, url_filters, vector_search, whitening)
+
+#: Domains and folders whose pages are always taken, or never.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
+             "com/de/": "block"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +94,24 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(joined(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def ranked_benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by the terms they share."""
+    return lexical_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight strongest components of all, scaled to unit variance."""
+    scaled = whitening.whole_numbers(_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return whitening.whiten(scaled).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be taken by its URL: by the rule that decides, else by the kind of page."""
+    rules = [(f"||{rule}", action, 1) for rule, action in URL_RULES.items()]
+    rules += [(pattern, "block", 0) for pattern in url_filters.SERVICE_PAGES]
+    judged = url_filters.judge_urls(_table(spark, folder, "pages"), spark.createDataFrame(
+        rules, "pattern string, action string, priority int"))
+    return judged.select("page_id", "host", "path", F.when(F.col("priority") == 1, F.ltrim("pattern", F.lit("|"))).alias("rule"),
+                         F.coalesce("action", F.lit("allow")).alias("verdict"), "pattern")
