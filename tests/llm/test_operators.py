@@ -308,3 +308,49 @@ def test_other_operators_on_empty_tables(spark, odd_documents):
     assert vector_search.top_k(vectors, vectors).count() == 0
     model = toxicity.learn(spark.createDataFrame([], "doc_id long, text string, toxic int"))
     assert toxicity.score_toxicity(odd_documents, model).where("score between 0 and 1").count() == odd_documents.count()
+
+
+@pytest.mark.parametrize("size", [1, 2, 4, 5, 6, 7, 10])
+def test_vector_search_among_few_vectors(spark, size):
+    vectors = np.random.default_rng(size).integers(-300, 300, (size, 64))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, vector array<long>")
+    scores = vectors @ vectors.T
+    expected = [(q, rank, i, scores[q, i]) for q in range(size) for rank, i in enumerate(
+        sorted((i for i in range(size) if i != q), key=lambda i: (-scores[q, i], i))[:5], 1)]
+    assert sorted(map(tuple, vector_search.top_k(table, table).collect())) == expected
+
+
+def test_ngrams_of_long_texts_are_counted_in_parts():
+    text = " ".join(_words(random.Random(17), 900)) + " ÉÀ日本 İx"
+    whole, parts = language_id.count_ngrams([text]), language_id.count_ngrams([text], part=50)
+    assert all((a == b).all() for a, b in zip(whole, parts)) and whole[1].sum() > len(text)
+    letters = Counter(c for c in text.lower() if c.isalpha())
+    singles = {chr(v): n for v, n in zip(*(x.tolist() for x in whole)) if v < 1 << 21 and v > 1}
+    assert singles == letters
+
+
+def test_rests_between_many_secrets():
+    # Made-up strings. Time grows with the text's length only, so half a million runs take seconds.
+    run, key = "0123456789abcdef" * 2, "Zz9" * 8
+    text = f"{run} {key}/{run}/{key} " * 150_000
+    found, rests = secrets.text_spans(text)
+    assert len(found) == len(rests) == 300_000
+    assert rests[:2] == [(33, 57, False), (91, 115, False)]
+
+
+def test_encoder_forgets_words():
+    encoder = tokens.TextEncoder(tokens.read_definition(), limit=50)
+    rng = random.Random(18)
+    text = "\n".join(_words(rng, 3000)) + " " + " ".join(_words(rng, 3000)) + " " + "x" * 1000
+    plain = Tokenizer.from_str(tokens.read_definition()).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain
+    assert max(len(encoder), len(encoder._older), len(encoder._pieces)) <= 50
+
+
+def test_encoding_in_parts_equals_the_library(monkeypatch):
+    monkeypatch.setattr(tokens, "_PART", 7)
+    encoder, plain = tokens.TextEncoder(tokens.read_definition()), Tokenizer.from_str(tokens.read_definition())
+    rng = random.Random(19)
+    for _ in range(300):
+        text = "".join(rng.choice("ab é.,\n\t ' 9") for _ in range(rng.randint(0, 60)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids

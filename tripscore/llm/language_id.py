@@ -11,11 +11,10 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from .texts import slices
+from .texts import slices, text_function
 
 UNKNOWN = "und"
 
@@ -26,23 +25,49 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def ngrams(text: str) -> np.ndarray:
-    """The n-grams of a text's lower-cased words, each as one integer, repeated as they occur.
-
-    Words are runs of letters with a margin on either side; an n-gram may begin or end with the
-    margin. 21 bits hold a character, and the value 1 a margin.
-    """
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+def _ngrams(text: str, starts: int) -> np.ndarray:
+    """The n-grams that begin in the first ``starts`` characters, each as one integer."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
     letter = _letters()[points]
     points = np.where(letter, points, 1)
     pairs = points[:-1] | points[1:] << 21
     triples = pairs[:-1] | points[2:] << 42
-    return np.concatenate([points[letter], pairs[letter[:-1] | letter[1:]], triples[letter[1:-1]]])
+    return np.concatenate([points[:starts][letter[:starts]], pairs[:starts][(letter[:-1] | letter[1:])[:starts]],
+                           triples[:starts][letter[1:-1][:starts]]])
+
 
+def count_ngrams(texts: list[str], part: int = 1 << 18) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of the texts' lower-cased words, ascending, and how often each occurs.
+
+    Words are runs of letters with a margin on either side; an n-gram may begin or end with the
+    margin. 21 bits hold a character, and the value 1 a margin. Long texts are counted in parts.
+    """
+    values, counts, waiting, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+    for text in texts:
+        text = f" {text.lower()} "
+        for start in range(0, len(text), part):
+            waiting.append(_ngrams(text[start:start + part + 2], part))
+            size += len(waiting[-1])
+            if size > 3 * part:
+                values, counts = _add(values, counts, waiting)
+                waiting, size = [], 0
+    return _add(values, counts, waiting)
 
-def ranked(grams: np.ndarray, size: int) -> np.ndarray:
-    """The ``size`` most frequent n-grams, most frequent first, ties in ascending order."""
-    values, counts = np.unique(grams, return_counts=True)
+
+def _add(values: np.ndarray, counts: np.ndarray, grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    new, times = np.unique(np.concatenate([np.zeros(0, np.int64), *grams]), return_counts=True)
+    return merge_counts((values, counts), (new, times)) if len(values) else (new, times)
+
+
+def merge_counts(*tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of several tables of values and counts, added up."""
+    values, place = np.unique(np.concatenate([v for v, _ in tables]), return_inverse=True)
+    return values, np.bincount(place, np.concatenate([c for _, c in tables]), len(values)).astype(np.int64)
+
+
+def ranked(text: str, size: int) -> np.ndarray:
+    """A text's ``size`` most frequent n-grams, most frequent first, ties in ascending order."""
+    values, counts = count_ngrams([text])
     return values[np.argsort(-counts, kind="stable")[:size]]
 
 
@@ -56,11 +81,8 @@ def learn_profiles(labelled: DataFrame, size: int = 400) -> dict[str, list[int]]
         for batch in slices(batches, most_bytes=1 << 20):
             texts, langs = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), object)
             for lang in set(langs):
-                values, counts = totals.get(lang, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
-                new = np.concatenate([ngrams(texts[i]) for i in np.flatnonzero(langs == lang)])
-                values, place = np.unique(np.concatenate([values, new]), return_inverse=True)
-                counts = np.concatenate([counts, np.ones(len(new), np.int64)])
-                totals[lang] = values, np.bincount(place, counts, len(values)).astype(np.int64)
+                new = count_ngrams([texts[i] for i in np.flatnonzero(langs == lang)])
+                totals[lang] = merge_counts(totals[lang], new) if lang in totals else new
         for lang, (values, counts) in totals.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(values), pa.string()), pa.array(values), pa.array(counts)],
@@ -80,7 +102,7 @@ def learn_profiles(labelled: DataFrame, size: int = 400) -> dict[str, list[int]]
 def distances(text: str, grams: np.ndarray, ranks: np.ndarray, size: int) -> np.ndarray | None:
     """For each language the mean out-of-place distance as a share of the largest, or None for a
     text without a letter. ``grams`` ascend; ``ranks`` has a row for each and a column a language."""
-    own = ranked(ngrams(text), size)
+    own = ranked(text, size)
     if not len(own):
         return None
     at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
@@ -103,19 +125,15 @@ def identifier(profiles: dict[str, list[int]], size: int = 400) -> Callable[[Col
     for column, lang in enumerate(langs):
         ranks[np.searchsorted(grams, profiles[lang]), column] = np.arange(len(profiles[lang]))
 
-    @F.pandas_udf("lang_pred string, score double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
-        found = [distances(t, grams, ranks, size) if t and langs else None for t in texts]
-        return pd.DataFrame({"lang_pred": [UNKNOWN if d is None else langs[int(d.argmin())] for d in found],
-                             "score": [0.0 if d is None else 1.0 - float(d.min()) for d in found]})
+    def identify(text: str | None) -> dict[str, object]:
+        found = distances(text, grams, ranks, size) if text and langs else None
+        if found is None:
+            return {"lang_pred": UNKNOWN, "score": 0.0}
+        return {"lang_pred": langs[int(found.argmin())], "score": 1.0 - float(found.min())}
 
-    return identify
+    return text_function(identify, pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
 
 
 def has_letter(text: Column) -> Column:
     """Whether a text has a letter; a null text has none."""
-    @F.pandas_udf("boolean")
-    def found(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: any(map(str.isalpha, t or ""))).astype(bool)
-
-    return found(text)
+    return text_function(lambda t: any(map(str.isalpha, t or "")), pa.bool_())(text)

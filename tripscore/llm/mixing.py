@@ -92,7 +92,7 @@ def mix_sources(documents: DataFrame, shares: tuple[int, ...] = (1, 2, 3), most_
              dealt.where(at_edge).withColumn("extra", so_far + F.col("size") / 2 <= F.col("budget")))
     return parts[0].unionByName(parts[1]).select(
         "doc_id", "text_hash", "size", "source_size", "target",
-        (F.col("epochs") + F.col("extra").cast("int")).cast("int").alias("copies"))
+        F.least(F.col("epochs") + F.col("extra").cast("int"), F.lit(most_epochs)).cast("int").alias("copies"))
 
 
 def mixed(documents: DataFrame, shares: tuple[int, ...] = (1, 2, 3), most_epochs: int = 3) -> DataFrame:

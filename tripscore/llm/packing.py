@@ -21,18 +21,19 @@ from .tokens import encoder_of, read_definition
 
 
 def token_pieces(documents: DataFrame, capacity: int = 2048, end_id: int = 0,
-                 tokenizer_file: str | None = None) -> DataFrame:
+                 tokenizer_file: str | None = None, kept_words: int = 300_000) -> DataFrame:
     """The documents' tokens in pieces of at most ``capacity``: doc_id, piece, start, length and
     ids_crc32 (of the ids as little-endian unsigned 32-bit integers).
 
     ``end_id`` ends every document; a null text counts as empty. Only documents longer than the
-    capacity are cut, into full pieces after a first one that holds the rest.
+    capacity are cut, into full pieces after a first one that holds the rest. ``kept_words`` is how
+    many words' ids a Python worker remembers: fewer take less memory and more time.
     """
     definition = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(definition.value)
+        encoder = encoder_of(definition.value, kept_words)
         for batch in slices(batches):
             rows, found = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):

@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from .texts import saved, slices, type_of
+from .texts import saved, slices, text_function, type_of
 
 #: The kinds of span in the order in which equal starts are listed; ``format`` is the inferred one.
 KINDS = ("assign", "access", "hex", "format")
@@ -55,21 +55,35 @@ def pattern_spans(text: str, runs: list[tuple[int, int]]) -> list[tuple[int, int
     return sorted(spans, key=lambda s: (s[1], s[0]))
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in ascending order, those that touch or overlap joined."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(joined[-1][1], end)
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def text_spans(text: str, least: int = 16) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int, bool]]]:
     """The pattern spans of a text, and what they leave of its long runs: start, end and whether
     it is a whole run. A sign that joins such a rest to a span belongs to neither."""
     runs = long_runs(text, least)
     found = pattern_spans(text, runs)
-    rests = []
-    for start, end in runs:
-        inside = [(a, b) for _, a, b, _ in found if a < end and start < b]
-        at = start
-        for a, b in [*inside, (end, end)]:
+    spans = merged([(a, b) for _, a, b, _ in found])
+    rests, first_span = [], 0
+    for start, end in runs:  # both in ascending order: each span is met by the runs around it only
+        while first_span < len(spans) and spans[first_span][1] <= start:
+            first_span += 1
+        at, near = start, first_span
+        while at < end:
+            a, b = spans[near] if near < len(spans) and spans[near][0] < end else (end, end)
             first = at + (at > start and at < a and not text[at].isalnum())
             last = a - (a < end and first < a and not text[a - 1].isalnum())
             if last - first >= least:
-                rests.append((first, last, not inside))
-            at = max(at, b)
+                rests.append((first, last, (first, last) == (start, end)))
+            at, near = max(at, b), near + 1
     return found, rests
 
 
@@ -237,15 +251,11 @@ def redactor(documents: DataFrame, margin: float = 0.3) -> Callable[[Column], Co
     inferred from ``documents``. Texts without secrets, and null texts, stay as they are."""
     is_secret = _judge_of(_scan(documents), margin)
 
-    @F.pandas_udf("string")
-    def redacted(texts: pd.Series) -> pd.Series:
-        def one(text: str | None) -> str | None:
-            found, rests = text_spans(text or "")
-            return redact(text, [(v, b) for _, _, b, v in found] + [(a, b) for a, b, _ in rests if is_secret(text[a:b])])
-
-        return texts.map(one)
+    def one(text: str | None) -> str | None:
+        found, rests = text_spans(text or "")
+        return redact(text, [(v, b) for _, _, b, v in found] + [(a, b) for a, b, _ in rests if is_secret(text[a:b])])
 
-    return redacted
+    return text_function(one, pa.string())
 
 
 def redact(text: str | None, spans: list[tuple[int, int]], mark: str = "[SECRET]") -> str | None:
@@ -253,13 +263,7 @@ def redact(text: str | None, spans: list[tuple[int, int]], mark: str = "[SECRET]
     if not spans:
         return text
     parts, at = [], 0
-    merged: list[list[int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    for start, end in merged:
+    for start, end in merged(spans):
         parts += [text[at:start], mark]
         at = end
     return "".join([*parts, text[at:]])

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tripscore.session import work_dir
 
@@ -41,3 +42,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 yield from (part.slice(i, 1) for i in range(part.num_rows))
             else:
                 yield part
+
+
+def text_function(function: Callable[[str | None], object], result: pa.DataType) -> Callable[[Column], Column]:
+    """``function`` as a function of a text column. Python objects are made for about 4 MB of text
+    at a time, however much a batch holds. Spark runs it once for each text, also where a filter and
+    a result both use what it gives."""
+    @F.arrow_udf(from_arrow_type(result))
+    def apply(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.concat_arrays([pa.array(map(function, part.column(0).to_pylist()), result) for part in slices([batch])]
+                                or [pa.array([], result)])
+
+    return apply.asNondeterministic()

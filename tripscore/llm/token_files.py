@@ -51,7 +51,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str | Non
      .sortWithinPartitions("doc_id", "text")
      .mapInArrow(encode, f"doc_id {type_of(documents, 'doc_id')}, part int, part_start long, "
                          "n_tokens long, tokens array<int>")
-     .write.option("compression", "zstd")
+     .write.option("compression", "snappy")
      .option("parquet.writer.version", "v2")
      .option("parquet.enable.dictionary", "false")
      .option("parquet.enable.dictionary#tokens.list.element", "true")

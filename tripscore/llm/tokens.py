@@ -22,6 +22,12 @@ _PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]
 #: between Unicode versions.
 _HARD_SPACE = re.compile(" (?<=[\\s᠎​﻿] )")  # begins with the space: a faster search
 _SOFT_SPACE = re.compile("(?<=[^\\s᠎​﻿]) ")
+#: Characters of a text that are encoded at once, and of a word whose ids are kept.
+_PART, _KEPT = 1 << 20, 64
+
+
+def _words(text: str) -> list[str]:
+    return _SOFT_SPACE.split(text) if _HARD_SPACE.search(text) else text.split(" ")
 
 
 def _byte_characters() -> str:
@@ -35,7 +41,8 @@ class TextEncoder(dict):
     """Ids of texts as little-endian unsigned 32-bit integers.
 
     Keeps the ids of up to ``limit`` words, and of as many older ones that it drops when the next
-    ``limit`` words have come without them, so common words stay.
+    ``limit`` words have come without them, so common words stay. Very long words aren't kept, and
+    very long texts are encoded in parts, so memory is bounded.
     """
 
     def __init__(self, definition: str, limit: int = 300_000):
@@ -59,13 +66,18 @@ class TextEncoder(dict):
         """The ids of one whole text, without special tokens around it."""
         if not self._by_word:
             return self._whole(text)
-        words = _SOFT_SPACE.split(text) if _HARD_SPACE.search(text) else text.split(" ")
-        first = self._cut(words[0])
-        if len(self) > self._limit:
-            self._older = dict(self)
-            self.clear()
-            self._pieces.clear()
-        return first + b"".join(map(self.__getitem__, words[1:]))
+        if len(text) <= _PART:
+            words = _words(text)
+            return self._cut(words[0]) + b"".join(map(self.__getitem__, words[1:]))
+        parts, start = [], 0
+        while start <= len(text):
+            space = _SOFT_SPACE.search(text, start + _PART)
+            end = space.start() if space else len(text)
+            words = _words(text[start:end])
+            parts.append(self[words[0]] if start else self._cut(words[0]))
+            parts.append(b"".join(map(self.__getitem__, words[1:])))
+            start = end + 1
+        return b"".join(parts)
 
     def __missing__(self, word: str) -> bytes:
         ids = self._older.get(word)
@@ -77,7 +89,11 @@ class TextEncoder(dict):
                 ids = self[word[:-1]] + self._stops[word[-1]]
             else:
                 ids = self._cut(" " + word)
-        self[word] = ids
+        if len(word) <= _KEPT:
+            if len(self) >= self._limit:
+                self._older = self.copy()
+                self.clear()
+            self[word] = ids
         return ids
 
     def _cut(self, text: str) -> bytes:
@@ -86,7 +102,11 @@ class TextEncoder(dict):
         return b"".join([self._pieces.get(p) or self._piece(p) for p in _PIECES.findall(text)])
 
     def _piece(self, piece: str) -> bytes:
-        ids = self._pieces[piece] = self._merged(piece)
+        ids = self._merged(piece)
+        if len(piece) <= _KEPT:
+            if len(self._pieces) >= self._limit:
+                self._pieces.clear()
+            self._pieces[piece] = ids
         return ids
 
     def _merged(self, piece: str) -> bytes:
@@ -100,15 +120,15 @@ class TextEncoder(dict):
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
-_encoders: dict[int, TextEncoder] = {}
+_encoders: dict[tuple[int, int], TextEncoder] = {}
 
 
-def encoder_of(definition: str) -> TextEncoder:
+def encoder_of(definition: str, kept_words: int = 300_000) -> TextEncoder:
     """The encoder of a tokenizer definition, kept for the life of a Python worker."""
-    key = hash(definition)
+    key = hash(definition), kept_words
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = TextEncoder(definition)
+        _encoders[key] = TextEncoder(definition, kept_words)
     return _encoders[key]
 
 

@@ -1,9 +1,10 @@
 """Exact top-k search by inner product over quantised vectors, with score bounds (MaxScore).
 
 A vector's components are its terms. In each shard of the vectors, a term's largest possible
-contribution to a query bounds its score. The strongest terms are essential: their postings are
-read for all vectors. The others are read only for vectors whose score so far plus the bounds of
-the terms still unread can reach the current k-th best score. Shards are merged at the end.
+contribution to a query bounds its score. Terms are essential as long as the bounds of all weaker
+ones together could still reach the k-th best score known: their postings are read for all vectors.
+The others are read only for vectors whose score so far plus the bounds of the terms still unread
+can reach that score. Shards are merged at the end.
 """
 
 from __future__ import annotations
@@ -42,17 +43,24 @@ def search_shard(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queri
         terms = np.argsort(-bound, kind="stable")
         rest = bound.sum() - np.cumsum(bound[terms])  # what the terms after each can still add
         alive = np.flatnonzero(ids != query_id)
-        read = min(len(terms), 16)
+        # The terms with half of all bounds find k good vectors, whose exact scores set the aim.
+        read = 1 + int(np.searchsorted(bound[terms].cumsum(), bound.sum() / 2))
         score = (query[terms[:read]] @ postings[terms[:read]])[alive]
-        if len(alive) > k and read < len(terms):
+        least = -np.inf
+        if len(alive) > k:
             first = alive[np.argpartition(-score, k - 1)[:k]]
             least = (query @ postings[:, first]).min()
-            while read < len(terms):
-                keep = score + rest[read - 1] >= least
-                alive, score = alive[keep], score[keep]
-                more = terms[read:] if len(alive) < 200 else terms[read:read + 8]
-                score = score + query[more] @ postings[np.ix_(more, alive)]
-                read += len(more)
+        # Essential are the terms without which no vector can reach it: these are read for all.
+        essential = min(len(terms), 1 + int((rest >= least).sum()))
+        if essential > read:
+            more = terms[read:essential]
+            score, read = score + query[more] @ postings[np.ix_(more, alive)], essential
+        while read < len(terms):
+            keep = score + rest[read - 1] >= least
+            alive, score = alive[keep], score[keep]
+            more = terms[read:] if len(alive) < 200 else terms[read:read + 8]
+            score = score + query[more] @ postings[np.ix_(more, alive)]
+            read += len(more)
         best = np.lexsort((ids[alive], -score))[:k]
         yield from zip([query_id] * len(best), ids[alive[best]].tolist(), score[best].astype(np.int64).tolist())
 
