@@ -33,6 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in the texts by a mark."""
     redacted = docs.withColumn("text", secrets.redactor(docs)(F.col("text")))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -42,8 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place all tokens in sequences of 2,048."""
-    return packing.pack_pieces(packing.token_pieces(docs))
+    """Place all tokens in sequences of 2,048. Executors still hold memory of the stages before, so
+    their Python workers remember fewer words than packing alone would let them."""
+    return packing.pack_pieces(packing.token_pieces(docs, kept_words=100_000))
 
 
 STAGES = [
