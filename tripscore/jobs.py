@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tripscore.functions.calendar import mmdd
 from tripscore.operators.dimensions import normalize_dimension
-from tripscore.plans import as_written, followups, incremental, ingest, models, network, quality, recommend, reports, requests
+from tripscore.plans import (aircraft, as_written, connections, corrections, fairness, followups, incremental, ingest,
+                             models, network, quality, recommend, reports, requests, shifts, tradeoffs)
 from tripscore.session import new_output_path
 from tripscore.sources import tables
 from tripscore.sources.writers import write_and_read
@@ -91,6 +92,18 @@ def aircraft_rotation_delays(spark, folder):
     return reports.aircraft_rotation_delays(_flights(spark, folder))
 
 
+def aircraft_delay_chains(spark, folder, late_minutes=15):
+    return aircraft.aircraft_delay_chains(_flights(spark, folder), late_minutes)
+
+
+def fair_airline_ranking(spark, folder):
+    return fairness.fair_airline_ranking(_flights(spark, folder))
+
+
+def route_score_shifts(spark, folder, min_months=12, penalty=3.0):
+    return shifts.route_score_shifts(_flights(spark, folder), min_months, penalty)
+
+
 def late_flight_reports(spark, folder, max_lag_days=7):
     return reports.late_flight_reports(_flights(spark, folder), max_lag_days)
 
@@ -226,6 +239,10 @@ def unmatched_request_places(spark, folder):
     return requests.unmatched_request_places(tables.trip_requests(spark, folder), airports_u, airlines_u)
 
 
+def request_name_corrections(spark, folder, max_edits=2):
+    return corrections.request_name_corrections(tables.trip_requests(spark, folder), *_dims(spark, folder), max_edits)
+
+
 def duplicate_trip_requests(spark, folder):
     return requests.duplicate_trip_requests(tables.trip_requests(spark, folder))
 
@@ -321,6 +338,11 @@ def top_days_per_request(spark, folder, top=3):
     return recommend.top_days_per_request(_batch_inputs(spark, folder), top)
 
 
+def tradeoff_days_per_request(spark, folder):
+    flown = recommend.ScoreSums(_flights(spark, folder).where(F.col("cancelled") != 1))
+    return tradeoffs.tradeoff_days_per_request(_batch_inputs(spark, folder), flown)
+
+
 def request_flight_counts(spark, folder):
     return recommend.request_flight_counts(_batch_inputs(spark, folder))
 
@@ -392,8 +414,17 @@ def airport_hub_rank(spark, folder):
     return network.airport_hub_rank(_flights(spark, folder))
 
 
-def two_leg_best_day(spark, folder, origin=None, destination=None, anchor="0915"):
-    return network.two_leg_best_day(_flights(spark, folder), origin, destination, anchor)
+def two_leg_best_day(spark, folder, request=None, min_wait=45, max_wait=300):
+    """The best day and connecting airport for a trip with one change of plane. By default it goes
+    from the busiest origin to the airport with most connections among those not served directly,
+    around 15 September."""
+    flights, (airports_u, airlines_u) = _flights(spark, folder), _dims(spark, folder)
+    if request is None:
+        request = recommend.default_request(flights)
+        request["destination_codes"] = network.default_connection(flights, request["origin_codes"])
+    resolved = recommend.resolve_one(spark, request, airports_u, airlines_u)
+    best = connections.connecting_days(flights, airports_u, resolved, min_wait, max_wait)
+    return spark.createDataFrame([], connections.EMPTY) if best is None else best
 
 
 # ---- models -------------------------------------------------------------------------------

@@ -1,14 +1,11 @@
-"""Route-network jobs: reachable destinations, airport importance, one-stop trips."""
+"""Route-network jobs: reachable destinations, airport importance, connections worth asking for."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscore.functions.calendar import mmdd_ring_day, ring_day, ring_distance
-from tripscore.functions.scoring import WINDOW_RADIUS, score_hundredths
 from tripscore.operators.graph import airport_nodes, pagerank, reachable, route_edges
-from tripscore.operators.ranking import lowest_mean
 from tripscore.plans.recommend import most_frequent_origin
 from tripscore.session import materialize
 
@@ -43,39 +40,3 @@ def default_connection(flights: DataFrame, origin: str) -> str | None:
               .groupBy("target").count())
     best = counts.orderBy(F.desc("count"), "target").limit(1).collect()
     return best[0]["target"] if best else None
-
-
-def two_leg_best_day(flights: DataFrame, origin: str | None = None, destination: str | None = None,
-                     anchor: str | None = "0915") -> DataFrame:
-    """Best day and connecting airport for a one-stop trip from ``origin`` to ``destination``.
-
-    Both legs fly on the same calendar day through a connecting airport X. Each leg is scored as
-    a one-trip recommendation (proximity scores around ``anchor``, or plain scores when it is
-    None); the trip's score is the first leg's mean plus the second leg's mean. Returns the
-    (month, day, via_airport) with the lowest combined mean, ties kept, compared as exact
-    fractions.
-    """
-    origin = origin or most_frequent_origin(flights)
-    dated = flights.where(F.col("month").isNotNull() & F.col("day").isNotNull())
-    distance = None
-    if anchor is not None:
-        ring = ring_day(F.col("month"), F.col("day"))
-        distance = ring_distance(ring, mmdd_ring_day(F.lit(anchor)))
-        dated = dated.where(distance <= WINDOW_RADIUS)
-    destination = destination or default_connection(dated, origin)
-    scored = dated.withColumn("s", score_hundredths(distance))
-    first = (scored.where((F.col("origin_airport") == origin) & (F.col("destination_airport") != destination))
-             .groupBy(F.col("destination_airport").alias("via_airport"), "month", "day")
-             .agg(F.sum("s").alias("s1"), F.count(F.lit(1)).alias("n_first_leg")))
-    second = (scored.where((F.col("destination_airport") == destination) & (F.col("origin_airport") != origin))
-              .groupBy(F.col("origin_airport").alias("via_airport"), "month", "day")
-              .agg(F.sum("s").alias("s2"), F.count(F.lit(1)).alias("n_second_leg")))
-    both = first.join(second, ["via_airport", "month", "day"])
-    wide = lambda name: F.col(name).cast("decimal(19,0)")  # products may not fit 64 bits
-    combined = both.select(
-        "month", "day", "via_airport", "n_first_leg", "n_second_leg",
-        (wide("s1") * F.col("n_second_leg") + wide("s2") * F.col("n_first_leg")).cast("decimal(38,0)").alias("total"),
-        (wide("n_first_leg") * F.col("n_second_leg")).cast("decimal(38,0)").alias("n_flights"))
-    best = lowest_mean(combined, [])
-    return best.select("month", "day", "via_airport", "n_first_leg", "n_second_leg",
-                       (F.col("total").cast("double") / (F.col("n_flights").cast("double") * 100.0)).alias("mean_score"))

@@ -48,6 +48,13 @@ def distinct_requests(trip_requests: DataFrame) -> DataFrame:
     return trip_requests.distinct()
 
 
+def place_rows(requests: DataFrame) -> DataFrame:
+    """(request_id, role, city, state), upper-cased, for every side named by a city."""
+    sides = F.array(*[F.struct(F.lit(role).alias("role"), F.upper(city).alias("city"), F.upper(state).alias("state"))
+                      for role, _codes, city, state in PLACE_ROLES])
+    return requests.select("request_id", F.inline(sides)).where(F.col("city").isNotNull())
+
+
 def _code_field_rows(requests: DataFrame) -> DataFrame:
     """(request_id, role, field) for every non-blank code field."""
     fields = F.array(*[F.struct(F.lit(role).alias("role"), F.col(name).alias("field"))
