@@ -60,8 +60,8 @@ def request_name_corrections(trip_requests: DataFrame, airports_u: DataFrame, ai
     typed = materialize(unmatched_names(trip_requests, airports_u, airlines_u), "unmatched_names")
     known = materialize(known_names(airports_u, airlines_u), "known_names").withColumnRenamed("kind", "known_kind")
     close = close_texts(typed, known, max_edits).where(F.col("kind") == F.col("known_kind"))
-    edits = F.col("n_edits") + F.levenshtein("typed_state", "suggested_state")
-    close = close.withColumn("n_edits", edits).where((edits <= max_edits) & (2 * edits < F.length("typed_name")))
+    close = close.withColumn("n_edits", F.col("n_edits") + F.levenshtein("typed_state", "suggested_state"))
+    close = close.where((F.col("n_edits") <= max_edits) & (2 * F.col("n_edits") < F.length("typed_name")))
     least = F.rank().over(Window.partitionBy(*KEYS).orderBy("n_edits"))
     return (close.withColumn("place", least).where("place = 1")
             .select(*KEYS, "suggested_name", "suggested_state", "n_edits", "n_requests").distinct())
