@@ -417,10 +417,10 @@ def airport_hub_rank(spark, folder):
 def two_leg_best_day(spark, folder, request=None, min_wait=45, max_wait=300):
     """The best day and connecting airport for a trip with one change of plane. By default it goes
     from the busiest origin to the airport with most connections among those not served directly,
-    around 15 September."""
+    on any day."""
     flights, (airports_u, airlines_u) = _flights(spark, folder), _dims(spark, folder)
     if request is None:
-        request = recommend.default_request(flights)
+        request = recommend.default_request(flights, None)
         request["destination_codes"] = network.default_connection(flights, request["origin_codes"])
     resolved = recommend.resolve_one(spark, request, airports_u, airlines_u)
     best = connections.connecting_days(flights, airports_u, resolved, min_wait, max_wait)
