@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tripscore.functions.calendar import mmdd
 from tripscore.operators.dimensions import normalize_dimension
-from tripscore.plans import (aircraft, as_written, connections, corrections, fairness, followups, incremental, ingest,
-                             models, network, quality, recommend, reports, requests, shifts, tradeoffs)
+from tripscore.plans import (aircraft, airport_numbers, as_written, connections, corrections, fairness, followups,
+                             incremental, ingest, models, network, quality, recommend, reports, requests, shifts, tradeoffs)
 from tripscore.session import new_output_path
 from tripscore.sources import tables
-from tripscore.sources.writers import write_and_read
+from tripscore.sources.writers import write_and_read, write_table
 from tripscore.streaming import feeds
 
 
@@ -176,6 +176,15 @@ def ingest_flights(spark, folder):
                                  f"{out}/quarantine", fmt="parquet")
 
 
+def restore_numeric_airports(spark, folder):
+    """Write all flights with the codes of airports given as numbers; return the numbers' codes."""
+    out = new_output_path(spark, "restore_numeric_airports")
+    flights, airports_u = _flights(spark, folder), _dims(spark, folder)[0]
+    codes = write_and_read(spark, airport_numbers.airport_number_codes(flights, airports_u), f"{out}/codes")
+    write_table(airport_numbers.with_airport_codes(flights, codes), f"{out}/flights")
+    return codes
+
+
 def ingest_airports(spark, folder):
     return ingest.ingest_airports(spark, tables.table_path(folder, "airports"),
                                   new_output_path(spark, "ingest_airports"), fmt="parquet")
