@@ -75,47 +75,72 @@ def measure(documents: DataFrame) -> DataFrame:
     return kept.mapInArrow(count, schema)
 
 
-def _estimate(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and covariance of the nearest half of a group, from sums by distance."""
+def _estimate(rows: pd.DataFrame, weight: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and covariance of the nearest half of a group, from sums by distance. What is usual
+    elsewhere takes part like ``weight`` more documents at their mean distance."""
     k = len(FEATURES)
-    rows = rows.sort_values("ring")
-    n = rows["n"].to_numpy(float).cumsum()
+    given = rows.iloc[0]
+    mean, cov = np.array(given["usual_mean"]), np.array(given["usual_cov"]).reshape(k, k)
+    off, inverse = mean - given["mean"], np.array(given["inverse"]).reshape(k, k)
+    ring = 16 * np.log2(1e-3 + off @ inverse @ off + np.trace(inverse @ cov))
+    order = np.argsort([*rows["ring"], ring], kind="stable")
+    n = np.array([*rows["n"], weight], float)[order].cumsum()
+    sums = np.array([*rows["sums"], weight * mean])[order]
+    squares = np.array([*rows["squares"], weight * (cov + np.outer(mean, mean)).ravel()])[order]
     last = int(np.searchsorted(n, n[-1] / 2))
-    near = rows.iloc[:last + 1]
-    mean = np.stack(near["sums"]).sum(0) / n[last]
-    squares = (np.stack(near["squares"]).sum(0) / n[last]).reshape(k, k)
-    return mean, squares - np.outer(mean, mean)
+    mean = sums[:last + 1].sum(0) / n[last]
+    return mean, (squares[:last + 1].sum(0) / n[last]).reshape(k, k) - np.outer(mean, mean)
 
 
-def robust_estimates(features: DataFrame, steps: int = 6) -> DataFrame:
-    """group, mean and inverse (of the covariance, by rows) of each group in ``features`` (group, x).
+def robust_estimates(features: DataFrame, usual: DataFrame | None = None, weight: int = 100,
+                     steps: int = 6) -> DataFrame:
+    """group, mean, cov and inverse (by rows) of each group in ``features`` (group, x).
 
-    Starts from medians and concentrates: each step takes the documents nearest to the present
-    estimate and estimates anew from them, which never raises the determinant. Distances fall into
+    Starts once from the medians and once from the plain means, and concentrates: each step takes
+    the documents nearest to the present estimate and estimates anew from them, which never raises
+    the determinant. The start that ends with the smaller determinant counts. Distances fall into
     fine rings, and a group's sums for each ring are all that leaves a task, so groups may have
-    any size.
+    any size. ``usual`` (group, usual_mean, usual_cov) tells what to expect of each group; it counts
+    like ``weight`` documents, much in small groups and hardly in large ones.
     """
     k = len(FEATURES)
-    floors = np.array([*FEATURES.values()])
+    floors = np.diag(np.array([*FEATURES.values()]) ** 2)
+    given = ["mean", "inverse", "usual_mean", "usual_cov"]
+    weight = weight if usual is not None else 0
 
     def refine(rows: pd.DataFrame) -> pd.DataFrame:
-        mean, cov = _estimate(rows)
-        inverse = np.linalg.inv(cov * WHOLE + np.diag(floors ** 2))
-        return pd.DataFrame({"group": rows["group"].iloc[:1], "mean": [mean], "inverse": [inverse.ravel()]})
-
-    median = [F.percentile_approx(F.col("x")[i], 0.5) for i in range(k)]
-    start = np.linalg.inv(np.diag((3 * floors) ** 2)).ravel().tolist()
-    estimates = saved(features.groupBy("group").agg(F.array(*median).alias("mean"))
-                      .withColumn("inverse", F.array(*map(F.lit, start))))
+        mean, cov = _estimate(rows, weight)
+        whole = cov * WHOLE + floors
+        return pd.DataFrame({**{c: rows[c].iloc[:1] for c in ("group", "start", "usual_mean", "usual_cov")},
+                             "mean": [mean], "cov": [cov.ravel()], "inverse": [np.linalg.inv(whole).ravel()],
+                             "determinant": [np.linalg.det(whole)]})
+
     x = F.col("x")
+    narrow = map(F.lit, np.linalg.inv(9 * floors).ravel().tolist())
+    wide = (F.lit(0.0) if i % (k + 1) else 1 / (F.var_pop(x[i // k]) + float(floors[i // k, i // k])) for i in range(k * k))
+    starts = [F.struct(F.lit(i).alias("start"), F.array(*(middle(x[j]) for j in range(k))).alias("mean"),
+                       F.array(*inverse).alias("inverse"))
+              for i, (middle, inverse) in enumerate([(lambda c: F.percentile_approx(c, 0.5), narrow), (F.avg, wide)])]
+    estimates = features.groupBy("group").agg(F.array(*starts).alias("starts")).select("group", F.inline("starts"))
+    if usual is None:
+        zeros = lambda n: F.array(*[F.lit(0.0)] * n)
+        estimates = estimates.withColumns({"usual_mean": zeros(k), "usual_cov": zeros(k * k)})
+    else:
+        estimates = estimates.join(usual, "group")
+    estimates = saved(estimates)
+    ring = F.floor(16 * F.log2(1e-3 + distance(x, F.col("mean"), F.col("inverse"))))
+    sums = F.array(*(F.sum(x[i]) for i in range(k)))
+    squares = F.array(*(F.sum(x[i] * x[j]) for i in range(k) for j in range(k)))
     for _ in range(steps):
-        ring = F.floor(16 * F.log2(1e-3 + distance(x, F.col("mean"), F.col("inverse"))))
-        sums = F.array(*(F.sum(x[i]) for i in range(k)))
-        squares = F.array(*(F.sum(x[i] * x[j]) for i in range(k) for j in range(k)))
-        estimates = saved(features.join(estimates, "group").withColumn("ring", ring).groupBy("group", "ring")
-                          .agg(F.count("*").alias("n"), sums.alias("sums"), squares.alias("squares"))
-                          .groupBy("group").applyInPandas(refine, "group string, mean array<double>, inverse array<double>"))
-    return estimates
+        rings = (features.join(estimates.select("group", "start", "mean", "inverse"), "group")
+                 .withColumn("ring", ring).groupBy("group", "start", "ring")
+                 .agg(F.count("*").alias("n"), sums.alias("sums"), squares.alias("squares")))
+        estimates = saved(rings.join(estimates.select("group", "start", *given), ["group", "start"])
+                          .groupBy("group", "start").applyInPandas(
+                              refine, "group string, start int, usual_mean array<double>, usual_cov array<double>, "
+                                      "mean array<double>, cov array<double>, inverse array<double>, determinant double"))
+    best = F.min_by(F.struct("mean", "cov", "inverse"), F.struct("determinant", "start"))
+    return estimates.groupBy("group").agg(best.alias("best")).select("group", "best.*")
 
 
 def distance(x, mean, inverse):
@@ -125,35 +150,31 @@ def distance(x, mean, inverse):
     return sum(off[i] * off[j] * inverse[i * k + j] for i in range(k) for j in range(k))
 
 
-def judge_quality(documents: DataFrame, least_group: int = 100) -> DataFrame:
+def judge_quality(documents: DataFrame, weight: int = 100) -> DataFrame:
     """The statistics of each of ``documents`` (doc_id, text, lang, source) and two verdicts.
 
     base_failed: fewer than 10 words, or over a fifth of the words in repeated 5-word windows.
-    kept: not base_failed, and within ``CUT`` of its group's estimate. A language's sources with
-    fewer than ``least_group`` usable documents form one group together, and groups still smaller
-    one over all languages; if that is too small as well, all usable documents together tell what is
-    usual for it. Null languages and sources are values like any other. Null texts fail.
+    kept: not base_failed, and within ``CUT`` of what is usual for its language and source. What is
+    usual for the language counts there like ``weight`` documents, and what is usual for the whole
+    corpus does in the language, so that few documents are judged mostly by others. Null languages and sources are values like any other.
+    Null texts fail.
     """
     words = F.greatest("n_words", F.lit(1))
+    name = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit("-"))
     measured = saved(
         measure(documents)
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
         .withColumn("x", F.array(F.log(F.greatest(F.col("word_chars") / words, F.lit(1.0))),
                                  F.log1p(F.col("n_symbols") / words), F.log1p(F.col("n_dup_lines")) / 3,
-                                 F.col("n_repeat_words") / words)))
-    name = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit("-"))
-    own, pooled = F.concat(name("lang"), F.lit("\n"), name("source")), name("lang")
-    usable = measured.where(~F.col("base_failed")).groupBy(own.alias("own"), pooled.alias("pooled")).count()
-    small = F.col("count") < least_group
-    rest = (usable.where(small).groupBy("pooled").agg(F.sum("count").alias("rest")))
-    groups = saved(usable.join(rest, "pooled", "left").select("own", "count", F.when(~small, F.col("own")).when(
-        F.col("rest") >= least_group, F.col("pooled")).otherwise("").alias("group")))
-    grouped = measured.withColumn("own", own).join(groups.drop("count"), "own", "left").drop("own")
-    features = grouped.where(~F.col("base_failed")).select("group", "x")
-    last = groups.where("group = ''").agg(F.sum("count")).first()[0]
-    if last and last < least_group:
-        features = features.where("group <> ''").unionByName(features.withColumn("group", F.lit("")))
-    estimates = robust_estimates(saved(features))
+                                 F.col("n_repeat_words") / words))
+        .withColumns({"pooled": name("lang"), "own": F.concat(name("lang"), F.lit("\n"), name("source"))}))
+    usable = saved(measured.where(~F.col("base_failed")).select("own", "pooled", F.lit("").alias("all"), "x"))
+    estimates = robust_estimates(usable.select(F.col("all").alias("group"), "x"))
+    for group, wider in (("pooled", "all"), ("own", "pooled")):
+        usual = usable.select(group, wider).distinct().join(estimates.withColumnRenamed("group", wider), wider).select(
+            F.col(group).alias("group"), F.col("mean").alias("usual_mean"), F.col("cov").alias("usual_cov"))
+        estimates = robust_estimates(usable.select(F.col(group).alias("group"), "x"), usual, weight)
+    usual = estimates.select(F.col("group").alias("own"), "mean", "inverse")
     far = F.coalesce(distance(F.col("x"), F.col("mean"), F.col("inverse")) > CUT, F.lit(False))
-    return (grouped.join(estimates, "group", "left")
+    return (measured.join(usual, "own", "left")
             .select("doc_id", *STATISTICS, "base_failed", (~F.col("base_failed") & ~far).alias("kept")))
