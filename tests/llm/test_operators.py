@@ -266,6 +266,20 @@ def test_toxicity_of_held_out_documents(spark):
     assert 0 <= scores[601] < 0.5
 
 
+def test_short_words_can_mark_toxic_texts(spark):
+    rng = random.Random(16)  # invented words; one of two letters marks the texts labelled toxic
+    rows = []
+    for i in range(600):
+        words = _words(rng, 60, "bcdfgklmnp")
+        if i % 5 == 0:
+            words[rng.randrange(30)] = words[rng.randrange(30, 60)] = "zq"
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(table.where("doc_id % 3 <> 1"))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(table, model).collect()}
+    assert all((scores[i] >= 0.7) == (i % 5 == 0) for i in range(1, 600, 3))
+
+
 def test_shards_are_even_and_stable(spark, odd_documents):
     names = [f"s{i}" for i in range(10)]
     table = sharding.lookup_table(names, 997)

@@ -30,9 +30,13 @@ PATTERNS = ("two markers", "four markers", "one word in fifty")
 _LENGTHS = range(4, 10)
 
 
+def word_beginnings(word: str) -> list[str]:
+    """Every beginning of 4 to 9 letters of a word; a shorter word stands for itself only."""
+    return [word[:n] for n in _LENGTHS if len(word) >= n] or [word]
+
+
 def beginnings(words: set[str]) -> set[str]:
-    """Every beginning of 4 to 9 letters of the words."""
-    return {w[:n] for w in words for n in _LENGTHS if len(w) >= n}
+    return {start for w in words for start in word_beginnings(w)}
 
 
 class Markers:
@@ -54,8 +58,7 @@ class Markers:
         if own is None:
             if len(self._known) > 300_000:
                 self._known.clear()
-            own = self._known[word] = tuple(
-                word[:n] for n in _LENGTHS if len(word) >= n and word[:n] in self._markers)
+            own = self._known[word] = tuple(b for b in word_beginnings(word) if b in self._markers)
         return own
 
 
@@ -171,8 +174,9 @@ def learn(labelled: DataFrame, most_texts: int = 20_000) -> ToxicityModel:
     """A classifier from ``labelled`` (doc_id, text, toxic as 0 or 1).
 
     It learns from about ``most_texts`` of them at most, chosen by their ids' hash. Near duplicates
-    with the same label count once, or all words of a text with many copies would look telling. Null texts and labels are left out. Without both labels, or any marker, all texts get
-    the share of toxic labels as their score.
+    with the same label count once, or all words of a text with many copies would look telling. Null
+    texts and labels are left out. Without both labels, or any marker, all texts get the share of
+    toxic labels as their score.
     """
     usable = labelled.where("text is not null and toxic in (0, 1)")
     number = max(1, usable.count())
