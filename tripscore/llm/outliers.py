@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .texts import WORD, saved, slices, type_of
 
@@ -77,9 +77,11 @@ def measure(documents: DataFrame) -> DataFrame:
 
 def _estimate(rows: pd.DataFrame, weight: int) -> tuple[np.ndarray, np.ndarray]:
     """Mean and covariance of the nearest half of a group, from sums by distance. What is usual
-    elsewhere takes part like ``weight`` more documents at their mean distance."""
+    in the wider group takes part like ``weight`` more documents at their mean distance."""
     k = len(FEATURES)
     given = rows.iloc[0]
+    if given["usual_mean"] is None:  # no group is wider
+        given, weight = {**given, "usual_mean": given["mean"], "usual_cov": np.zeros(k * k)}, 0
     mean, cov = np.array(given["usual_mean"]), np.array(given["usual_cov"]).reshape(k, k)
     off, inverse = mean - given["mean"], np.array(given["inverse"]).reshape(k, k)
     ring = 16 * np.log2(1e-3 + off @ inverse @ off + np.trace(inverse @ cov))
@@ -92,54 +94,53 @@ def _estimate(rows: pd.DataFrame, weight: int) -> tuple[np.ndarray, np.ndarray]:
     return mean, (squares[:last + 1].sum(0) / n[last]).reshape(k, k) - np.outer(mean, mean)
 
 
-def robust_estimates(features: DataFrame, usual: DataFrame | None = None, weight: int = 100,
-                     steps: int = 6) -> DataFrame:
-    """group, mean, cov and inverse (by rows) of each group in ``features`` (group, x).
+def robust_estimates(features: DataFrame, weight: int = 100, steps: int = 6) -> DataFrame:
+    """group, mean and inverse (of the covariance, by rows) of each group in ``features`` (group,
+    wider, x).
 
     Starts once from the medians and once from the plain means, and concentrates: each step takes
     the documents nearest to the present estimate and estimates anew from them, which never raises
     the determinant. The start that ends with the smaller determinant counts. Distances fall into
     fine rings, and a group's sums for each ring are all that leaves a task, so groups may have
-    any size. ``usual`` (group, usual_mean, usual_cov) tells what to expect of each group; it counts
-    like ``weight`` documents, much in small groups and hardly in large ones.
+    any size. The present estimate of the ``wider`` group (null for none) takes part in each step
+    like ``weight`` documents: much in small groups, hardly in large ones.
     """
     k = len(FEATURES)
     floors = np.diag(np.array([*FEATURES.values()]) ** 2)
-    given = ["mean", "inverse", "usual_mean", "usual_cov"]
-    weight = weight if usual is not None else 0
 
     def refine(rows: pd.DataFrame) -> pd.DataFrame:
         mean, cov = _estimate(rows, weight)
         whole = cov * WHOLE + floors
-        return pd.DataFrame({**{c: rows[c].iloc[:1] for c in ("group", "start", "usual_mean", "usual_cov")},
-                             "mean": [mean], "cov": [cov.ravel()], "inverse": [np.linalg.inv(whole).ravel()],
+        return pd.DataFrame({**{c: rows[c].iloc[:1] for c in ("group", "wider", "start")}, "mean": [mean],
+                             "cov": [cov.ravel()], "inverse": [np.linalg.inv(whole).ravel()],
                              "determinant": [np.linalg.det(whole)]})
 
+    def start(number: int, middle, variance) -> Column:
+        """The middle and variance of every statistic, without covariances."""
+        diagonal = lambda value: F.array(*(F.lit(0.0) if i % (k + 1) else value(i // k) for i in range(k * k)))
+        return F.struct(F.lit(number).alias("start"), F.array(*(middle(x[i]) for i in range(k))).alias("mean"),
+                        diagonal(variance).alias("cov"), diagonal(lambda i: 1 / variance(i)).alias("inverse"))
+
     x = F.col("x")
-    narrow = map(F.lit, np.linalg.inv(9 * floors).ravel().tolist())
-    wide = (F.lit(0.0) if i % (k + 1) else 1 / (F.var_pop(x[i // k]) + float(floors[i // k, i // k])) for i in range(k * k))
-    starts = [F.struct(F.lit(i).alias("start"), F.array(*(middle(x[j]) for j in range(k))).alias("mean"),
-                       F.array(*inverse).alias("inverse"))
-              for i, (middle, inverse) in enumerate([(lambda c: F.percentile_approx(c, 0.5), narrow), (F.avg, wide)])]
-    estimates = features.groupBy("group").agg(F.array(*starts).alias("starts")).select("group", F.inline("starts"))
-    if usual is None:
-        zeros = lambda n: F.array(*[F.lit(0.0)] * n)
-        estimates = estimates.withColumns({"usual_mean": zeros(k), "usual_cov": zeros(k * k)})
-    else:
-        estimates = estimates.join(usual, "group")
-    estimates = saved(estimates)
+    least = [float(v) for v in np.diag(floors)]
+    starts = F.array(start(0, lambda c: F.percentile_approx(c, 0.5), lambda i: F.lit(9 * least[i])),
+                     start(1, F.avg, lambda i: F.var_pop(x[i]) + least[i]))
+    estimates = saved(features.groupBy("group", "wider").agg(starts.alias("starts")).select(
+        "group", "wider", F.inline("starts")))
     ring = F.floor(16 * F.log2(1e-3 + distance(x, F.col("mean"), F.col("inverse"))))
     sums = F.array(*(F.sum(x[i]) for i in range(k)))
     squares = F.array(*(F.sum(x[i] * x[j]) for i in range(k) for j in range(k)))
     for _ in range(steps):
-        rings = (features.join(estimates.select("group", "start", "mean", "inverse"), "group")
+        rings = (features.select("group", "x").join(estimates.select("group", "start", "mean", "inverse"), "group")
                  .withColumn("ring", ring).groupBy("group", "start", "ring")
                  .agg(F.count("*").alias("n"), sums.alias("sums"), squares.alias("squares")))
-        estimates = saved(rings.join(estimates.select("group", "start", *given), ["group", "start"])
-                          .groupBy("group", "start").applyInPandas(
-                              refine, "group string, start int, usual_mean array<double>, usual_cov array<double>, "
-                                      "mean array<double>, cov array<double>, inverse array<double>, determinant double"))
-    best = F.min_by(F.struct("mean", "cov", "inverse"), F.struct("determinant", "start"))
+        usual = estimates.select(F.col("group").alias("wider"), "start", F.col("mean").alias("usual_mean"),
+                                 F.col("cov").alias("usual_cov"))
+        present = estimates.select("group", "wider", "start", "mean", "inverse").join(usual, ["wider", "start"], "left")
+        estimates = saved(rings.join(present, ["group", "start"]).groupBy("group", "start").applyInPandas(
+            refine, "group string, wider string, start int, mean array<double>, cov array<double>, "
+                    "inverse array<double>, determinant double"))
+    best = F.min_by(F.struct("mean", "inverse"), F.struct("determinant", "start"))
     return estimates.groupBy("group").agg(best.alias("best")).select("group", "best.*")
 
 
@@ -167,14 +168,12 @@ def judge_quality(documents: DataFrame, weight: int = 100) -> DataFrame:
         .withColumn("x", F.array(F.log(F.greatest(F.col("word_chars") / words, F.lit(1.0))),
                                  F.log1p(F.col("n_symbols") / words), F.log1p(F.col("n_dup_lines")) / 3,
                                  F.col("n_repeat_words") / words))
-        .withColumns({"pooled": name("lang"), "own": F.concat(name("lang"), F.lit("\n"), name("source"))}))
-    usable = saved(measured.where(~F.col("base_failed")).select("own", "pooled", F.lit("").alias("all"), "x"))
-    estimates = robust_estimates(usable.select(F.col("all").alias("group"), "x"))
-    for group, wider in (("pooled", "all"), ("own", "pooled")):
-        usual = usable.select(group, wider).distinct().join(estimates.withColumnRenamed("group", wider), wider).select(
-            F.col(group).alias("group"), F.col("mean").alias("usual_mean"), F.col("cov").alias("usual_cov"))
-        estimates = robust_estimates(usable.select(F.col(group).alias("group"), "x"), usual, weight)
-    usual = estimates.select(F.col("group").alias("own"), "mean", "inverse")
+        .withColumns({"pooled": name("lang"), "own": F.concat(F.lit("/"), name("lang"), F.lit("\n"), name("source"))}))
+    level = lambda group, wider: F.struct(group.alias("group"), wider.alias("wider"))
+    levels = F.array(level(F.col("own"), F.col("pooled")), level(F.col("pooled"), F.lit("")),
+                     level(F.lit(""), F.lit(None).cast("string")))
+    features = saved(measured.where(~F.col("base_failed")).select("x", F.inline(levels)))
+    usual = robust_estimates(features, weight).withColumnRenamed("group", "own")
     far = F.coalesce(distance(F.col("x"), F.col("mean"), F.col("inverse")) > CUT, F.lit(False))
     return (measured.join(usual, "own", "left")
             .select("doc_id", *STATISTICS, "base_failed", (~F.col("base_failed") & ~far).alias("kept")))
