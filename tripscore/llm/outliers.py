@@ -94,6 +94,13 @@ def _estimate(rows: pd.DataFrame, weight: int) -> tuple[np.ndarray, np.ndarray]:
     return mean, (squares[:last + 1].sum(0) / n[last]).reshape(k, k) - np.outer(mean, mean)
 
 
+def with_estimates(rows: DataFrame, estimates: DataFrame, key: str, how: str = "inner",
+                   most: int = 100_000) -> DataFrame:
+    """Join rows with their groups' estimates. Up to ``most`` estimates (about 25 MB) go to the
+    rows, so that a large group stays spread over all tasks."""
+    return rows.join(F.broadcast(estimates) if estimates.count() <= most else estimates, key, how)
+
+
 def robust_estimates(features: DataFrame, weight: int = 100, steps: int = 6) -> DataFrame:
     """group, mean and inverse (of the covariance, by rows) of each group in ``features`` (group,
     wider, x).
@@ -131,7 +138,7 @@ def robust_estimates(features: DataFrame, weight: int = 100, steps: int = 6) ->
     sums = F.array(*(F.sum(x[i]) for i in range(k)))
     squares = F.array(*(F.sum(x[i] * x[j]) for i in range(k) for j in range(k)))
     for _ in range(steps):
-        rings = (features.select("group", "x").join(estimates.select("group", "start", "mean", "inverse"), "group")
+        rings = (with_estimates(features.select("group", "x"), estimates.select("group", "start", "mean", "inverse"), "group")
                  .withColumn("ring", ring).groupBy("group", "start", "ring")
                  .agg(F.count("*").alias("n"), sums.alias("sums"), squares.alias("squares")))
         usual = estimates.select(F.col("group").alias("wider"), "start", F.col("mean").alias("usual_mean"),
@@ -175,5 +182,5 @@ def judge_quality(documents: DataFrame, weight: int = 100) -> DataFrame:
     features = saved(measured.where(~F.col("base_failed")).select("x", F.inline(levels)))
     usual = robust_estimates(features, weight).withColumnRenamed("group", "own")
     far = F.coalesce(distance(F.col("x"), F.col("mean"), F.col("inverse")) > CUT, F.lit(False))
-    return (measured.join(usual, "own", "left")
+    return (with_estimates(measured, usual, "own", "left")
             .select("doc_id", *STATISTICS, "base_failed", (~F.col("base_failed") & ~far).alias("kept")))
