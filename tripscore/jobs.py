@@ -18,7 +18,7 @@ from tripscore.plans import (aircraft, airport_numbers, as_written, connections,
 from tripscore.session import new_output_path
 from tripscore.sources import tables
 from tripscore.sources.writers import write_and_read, write_table
-from tripscore.streaming import feeds
+from tripscore.streaming import alerts, feeds
 
 
 def _flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -536,3 +536,9 @@ def stream_request_status_counts(spark, folder):
     return feeds.stream_request_status_counts(spark, _request_feed(spark, folder),
                                               _paths(spark, "stream_request_status_counts"),
                                               airports_u, airlines_u, _flights(spark, folder))
+
+
+def stream_answer_alerts(spark, folder, open_days=30):
+    airports_u, airlines_u = _dims(spark, folder)
+    return alerts.stream_answer_alerts(spark, _flight_feed(spark, folder), _request_feed(spark, folder),
+                                       _paths(spark, "stream_answer_alerts"), airports_u, airlines_u, open_days)

@@ -50,9 +50,9 @@ def route_day_aggregates(flights: DataFrame) -> DataFrame:
                  F.sum(causes_hundredths()).alias("sum_cause_hundredths")))
 
 
-def score_terms(flights: DataFrame, options: ScoreOptions = ScoreOptions()) -> DataFrame:
-    """Per (origin, destination, airline, month, day): ``n``, ``a`` and ``b`` such that the
-    day's score sum, in hundredths, is ``a * (100 + 30 * distance) + b``.
+def score_terms(flights: DataFrame, options: ScoreOptions = ScoreOptions(), also: tuple[str, ...] = ()) -> DataFrame:
+    """Per (origin, destination, airline, month, day) and the columns in ``also``: ``n``, ``a`` and
+    ``b`` such that the day's score sum, in hundredths, is ``a * (100 + 30 * distance) + b``.
 
     The score is linear in a flight's delays, so one aggregation of flights is enough for any
     trip and any anchor distance. Rows without a month or day are left out.
@@ -62,11 +62,11 @@ def score_terms(flights: DataFrame, options: ScoreOptions = ScoreOptions()) -> D
     b = F.when(penalised, F.lit((options.cancel_penalty or 0) * 100).cast("long")).otherwise(
         causes_hundredths() - DELAY_OFFSET * 100)
     return (flights.where(F.col("month").isNotNull() & F.col("day").isNotNull())
-            .groupBy("origin_airport", "destination_airport", "airline", "month", "day")
+            .groupBy("origin_airport", "destination_airport", "airline", "month", "day", *also)
             .agg(F.count(F.lit(1)).alias("n"), F.sum(a).alias("a"), F.sum(b).alias("b")))
 
 
-def _day_total(distance: F.Column) -> F.Column:
+def day_total(distance: F.Column) -> F.Column:
     factor = F.lit(100) + F.lit(DISTANCE_SLOPE_HUNDREDTHS) * F.coalesce(distance, F.lit(0)).cast("long")
     return F.col("a") * factor + F.col("b")
 
@@ -171,17 +171,17 @@ def _subsets(roles: list[str]) -> list[tuple[str, ...]]:
     return [c for k in range(len(roles) + 1) for c in combinations(roles, k)]
 
 
-def _rollups(terms: DataFrame, fixed: str | None, by_day: bool = True) -> DataFrame:
+def rollups(terms: DataFrame, fixed: str | None, by_day: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
     """Score terms summed over every combination of open fields.
 
-    Columns: the three code columns ('' where summed over), month, day (only with ``by_day``),
-    ``open_mask`` (bit 4 origin, 2 destination, 1 airline, set when summed over), n, a, b. The
+    Columns: the three code columns ('' where summed over), month, day (only with ``by_day``), those
+    in ``also``, ``open_mask`` (bit 4 origin, 2 destination, 1 airline, set when summed over), n, a, b. The
     ``fixed`` role, if any, is never summed over.
     """
     roles = ["origin", "destination", "airline"]
     cols = [ROLE_COLUMNS[r] for r in roles]
     choosable = [r for r in roles if r != fixed]
-    days = ["month", "day"] if by_day else ["month"]
+    days = ["month", "day", *also] if by_day else ["month", *also]
     sets = []
     for kept in _subsets(choosable):
         keep = set(kept) | ({fixed} if fixed else set())
@@ -295,7 +295,7 @@ class ScoreSums:
     def rolled(self, fixed: str | None, by_day: bool = True) -> DataFrame:
         key = fixed, by_day
         if key not in self._rolled:
-            self._rolled[key] = materialize(_rollups(self.terms, fixed, by_day), "rolled_terms")
+            self._rolled[key] = materialize(rollups(self.terms, fixed, by_day), "rolled_terms")
         return self._rolled[key]
 
 
@@ -326,6 +326,13 @@ class BatchInputs:
         return self.resolved.where(F.col("status") == "ok").select("request_id", "problem_id")
 
 
+def covered_day_sums(ok: DataFrame, rolled: DataFrame) -> DataFrame:
+    """The roll-up rows (``rollups`` by day, no fixed role) on the codes and days of each ok request,
+    with ``distance`` from its anchor."""
+    keys = [*ROLE_COLUMNS.values(), "month", "open_mask"]
+    return _day_filter_and_distance(_request_keys(ok, None, False).join(rolled, keys))
+
+
 def _batch_totals(inputs: BatchInputs, group: str | None) -> DataFrame:
     """(request_id, group key..., total, n_flights) over the kept flights of every ok request.
 
@@ -336,10 +343,8 @@ def _batch_totals(inputs: BatchInputs, group: str | None) -> DataFrame:
     ok = inputs.ok()
     join_common = ["month", "open_mask"]
     if group is None:
-        rolled = inputs.sums.rolled(None).hint("shuffle_hash")
-        joined = _request_keys(ok, None, False).join(rolled, [*ROLE_COLUMNS.values(), *join_common])
         group_cols = ["month", "day"]
-        kept = _day_filter_and_distance(joined)
+        kept = covered_day_sums(ok, inputs.sums.rolled(None).hint("shuffle_hash"))
     else:
         # Whole months join month-level roll-ups with no day detail; the rest join day-level
         # roll-ups and keep the exact day set and anchor distances.
@@ -360,8 +365,8 @@ def _batch_totals(inputs: BatchInputs, group: str | None) -> DataFrame:
         kept = parts[0].unionByName(parts[1])
         group_cols = [fixed_col]
     return (kept.groupBy("request_id", *group_cols)
-            .agg(F.sum(_day_total(F.col("distance"))).alias("total"), F.sum("n").alias("n_flights"),
-                 F.sum(_day_total(F.lit(0))).alias("plain_total")))
+            .agg(F.sum(day_total(F.col("distance"))).alias("total"), F.sum("n").alias("n_flights"),
+                 F.sum(day_total(F.lit(0))).alias("plain_total")))
 
 
 def day_totals(inputs: BatchInputs) -> DataFrame:
