@@ -337,14 +337,14 @@ def _batch_totals(inputs: BatchInputs, group: str | None) -> DataFrame:
     """(request_id, group key..., total, n_flights) over the kept flights of every ok request.
 
     Requests join the roll-ups on their codes, open fields and covered months; the exact day set
-    and anchor distance are applied to the joined rows. The roll-up side is hashed per shuffle
-    partition rather than broadcast, since its size follows the route network.
+    and anchor distance are applied to the joined rows. Both sides are written tables or follow from
+    them, so Spark chooses the joins by real sizes.
     """
     ok = inputs.ok()
     join_common = ["month", "open_mask"]
     if group is None:
         group_cols = ["month", "day"]
-        kept = covered_day_sums(ok, inputs.sums.rolled(None).hint("shuffle_hash"))
+        kept = covered_day_sums(ok, inputs.sums.rolled(None))
     else:
         # Whole months join month-level roll-ups with no day detail; the rest join day-level
         # roll-ups and keep the exact day set and anchor distances.
@@ -352,7 +352,7 @@ def _batch_totals(inputs: BatchInputs, group: str | None) -> DataFrame:
         other_cols = [c for r, c in ROLE_COLUMNS.items() if r != group]
         parts = []
         for months, by_day in (("partial", True), ("whole", False)):
-            rolled = inputs.sums.rolled(group, by_day).hint("shuffle_hash")
+            rolled = inputs.sums.rolled(group, by_day)
             bound = _request_keys(ok.where(F.size(fixed_array) > 0), group, False, months)
             free = _request_keys(ok.where(F.size(fixed_array) == 0), group, True, months)
             joined = (bound.join(rolled, [*ROLE_COLUMNS.values(), *join_common])
