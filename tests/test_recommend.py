@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripscore import jobs
+from tripscore.operators.ranking import lowest_mean
 from tripscore.plans import as_written, recommend
 from tripscore.plans.requests import resolve_trip_requests
 from tests.fixture import frames, request_rows
@@ -134,3 +135,15 @@ def test_batch_answers_equal_single_answers(spark, sf001):
         else:
             assert sorted((r["month"], r["day"], r["n_flights"], r["mean_score"]) for r in rows) == sorted(
                 (r["month"], r["day"], r["n_flights"], r["mean_score"]) for r in single)
+
+
+def test_days_of_a_request_are_moved_once(spark):
+    """Days travel as arrays: once unfolded, they are summed and ranked where they are."""
+    flights, airports_u, airlines_u = frames(spark)
+    trips = request_rows(spark, [{"origin_city": "Chicago", "origin_state": "IL", "dates": "0915"}])
+    inputs = recommend.BatchInputs.build(trips, airports_u, airlines_u, recommend.ScoreSums(flights))
+    best = lowest_mean(recommend.day_totals(inputs), ["request_id"])
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    unfolded = plan.index("Generate inline")
+    assert "Exchange" not in plan[:unfolded]
+    assert [(r["month"], r["day"]) for r in best.collect()] == [(9, 15)]

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscore.functions.calendar import mmdd, ring_day, ring_dayofmonth, ring_month, ring_shift
-from tripscore.functions.scoring import mean_score
+from tripscore.functions.scoring import WINDOW_RADIUS, mean_score
 from tripscore.operators.ranking import lowest_mean, with_mean_score
-from tripscore.plans.recommend import BatchInputs, ScoreSums, batch_answers, day_totals
+from tripscore.plans.recommend import (BatchInputs, ScoreSums, batch_answers, covered_days_by_month, day_totals,
+                                       one_row_per_day)
 from tripscore.plans.reports import dated, grouped_scores
 from tripscore.session import materialize
 
@@ -35,21 +36,28 @@ def backtest_best_days(trip_requests: DataFrame, airports_u: DataFrame, airlines
     """
     year = F.lit(latest_year(flights) if test_year is None else test_year)
     earlier = BatchInputs.build(trip_requests, airports_u, airlines_u, ScoreSums(flights.where(F.col("year") < year)))
-    tested = BatchInputs(earlier.resolved, ScoreSums(flights.where(F.col("year") == year)))
-    days = ["request_id", "month", "day"]
-    best = lowest_mean(day_totals(earlier), ["request_id"]).select(*days, F.lit(True).alias("best"))
-    scored = day_totals(tested).select(*days, "n_flights", "plain_total")
-    is_best = F.col("best").isNotNull()
-    sums = (best.join(scored, days, "full").groupBy("request_id").agg(
-        F.count("best").alias("n_best_days"),
-        F.coalesce(F.sum(F.when(is_best, F.col("n_flights"))), F.lit(0)).alias("n_flights"),
-        F.sum(F.when(is_best, F.col("plain_total"))).alias("total"),
-        F.coalesce(F.sum("n_flights"), F.lit(0)).alias("n_flights_all"),
-        F.sum("plain_total").alias("total_all")).where("n_best_days > 0"))
-    measured = sums.select(F.col("request_id").alias("problem_id"), "n_best_days",
-                           "n_flights", F.when(F.col("n_flights") > 0, mean_score("total", "n_flights")).alias("mean_score"),
-                           "n_flights_all", F.when(F.col("n_flights_all") > 0, mean_score("total_all", "n_flights_all"))
-                           .alias("mean_score_all"))
+    tested = ScoreSums(flights.where(F.col("year") == year))
+    best = lowest_mean(day_totals(earlier), ["request_id"]).groupBy("request_id").agg(
+        F.collect_list(F.struct("month", "day")).alias("best"))
+    # Each request takes its few best days along, so that the test year's days are summed where they are found.
+    asked = materialize(earlier.ok().join(best, "request_id"), "requests_with_best_days")
+    scored = covered_days_by_month(asked, tested)
+    is_best = lambda d: F.array_contains("best", F.struct(F.col("month"), d["day"].alias("day")))
+    zero = F.lit(0).cast("long")
+    summed = lambda days, name: F.aggregate(days, zero, lambda s, d: s + d[name])
+    days = scored.withColumn("all_days", F.arrays_zip("day", "plain_total", "n_flights")).withColumn(
+        "best_days", F.filter("all_days", is_best))
+    sums = days.groupBy("request_id").agg(
+        F.sum(summed("best_days", "n_flights")).alias("n_flights"), F.sum(summed("best_days", "plain_total")).alias("total"),
+        F.sum(summed("all_days", "n_flights")).alias("n_flights_all"),
+        F.sum(summed("all_days", "plain_total")).alias("total_all"))
+    measured = asked.select("request_id", F.size("best").cast("long").alias("n_best_days")).join(sums, "request_id", "left")
+    flown = {c: F.coalesce(F.col(c), zero).alias(c) for c in ("n_flights", "n_flights_all")}
+    measured = measured.select(
+        F.col("request_id").alias("problem_id"), "n_best_days",
+        flown["n_flights"], F.when(F.col("n_flights") > 0, mean_score("total", "n_flights")).alias("mean_score"),
+        flown["n_flights_all"], F.when(F.col("n_flights_all") > 0, mean_score("total_all", "n_flights_all"))
+        .alias("mean_score_all"))
     return earlier.ok_requests().join(measured, "problem_id").drop("problem_id")
 
 
@@ -86,23 +94,32 @@ def round_trip_best_days(inputs: BatchInputs, stay_days: int = 7) -> DataFrame:
     """
     if not 1 <= stay_days <= 364:
         raise ValueError("stay_days must be from 1 to 364")
-    named = inputs.resolved.where((F.size("origin_codes") > 0) & (F.size("destination_codes") > 0))
-    back = named.withColumns({"origin_codes": F.col("destination_codes"), "destination_codes": F.col("origin_codes"),
-                              "mode": F.when(F.col("status") == "ok", F.lit("any"))})
-    ring = ring_day(F.col("month"), F.col("day"))
-    outbound = day_totals(BatchInputs(named, inputs.sums)).select(
-        "request_id", "month", "day", F.col("total").alias("out_total"), F.col("n_flights").alias("n_outbound"),
-        ring_shift(ring, F.lit(stay_days)).alias("return_ring"))
-    inbound = day_totals(BatchInputs(back, inputs.sums)).select(
-        "request_id", F.col("total").alias("back_total"), F.col("n_flights").alias("n_return"),
-        ring.alias("return_ring"))
+    named = inputs.ok().where((F.size("origin_codes") > 0) & (F.size("destination_codes") > 0))
+    # The days of the way back are those of the way there, moved on.
+    start = F.when(F.col("mode") == "around", F.col("anchor") - WINDOW_RADIUS).otherwise(F.col("start_day"))
+    end = F.when(F.col("mode") == "around", F.col("anchor") + WINDOW_RADIUS + 1).otherwise(F.col("end_day"))
+    back = named.withColumns({
+        "origin_codes": F.col("destination_codes"), "destination_codes": F.col("origin_codes"),
+        "mode": F.when(F.col("mode") == "any", "any").otherwise("interval"), "anchor": F.lit(None).cast("int"),
+        "start_day": ring_shift(start, F.lit(stay_days)), "end_day": ring_shift(end, F.lit(stay_days))})
+    ways = [covered_days_by_month(trips, inputs.sums).select("request_id", F.lit(stay).alias("stay"), "month", "day",
+                                                             "total", "n_flights")
+            for trips, stay in ((named, 0), (back, stay_days))]
+    days = one_row_per_day(ways[0].unionByName(ways[1]), "total", "n_flights").withColumn(
+        "departure", ring_shift(ring_day(F.col("month"), F.col("day")), -F.col("stay")))
+    of = lambda name, returning: F.sum(F.when((F.col("stay") > 0) == returning, F.col(name)))
     exact = lambda c: F.col(c).cast("decimal(19,0)")
-    pairs = (outbound.join(inbound, ["request_id", "return_ring"])
+    pairs = (days.where("departure is not null").groupBy("request_id", "departure").agg(
+                 of("total", False).alias("out_total"), of("n_flights", False).alias("n_outbound"),
+                 of("total", True).alias("back_total"), of("n_flights", True).alias("n_return"))
+             .where("n_outbound > 0 and n_return > 0")
              .withColumn("total", exact("out_total") * exact("n_return") + exact("back_total") * exact("n_outbound"))
              .withColumn("pairs", exact("n_outbound") * exact("n_return")))
+    return_ring = ring_shift(F.col("departure"), F.lit(stay_days))
     best = lowest_mean(pairs, ["request_id"], count="pairs").select(
-        F.col("request_id").alias("problem_id"), "month", "day", ring_month(F.col("return_ring")).alias("return_month"),
-        ring_dayofmonth(F.col("return_ring")).alias("return_day"), "n_outbound", "n_return",
+        F.col("request_id").alias("problem_id"), ring_month(F.col("departure")).alias("month"),
+        ring_dayofmonth(F.col("departure")).alias("day"), ring_month(return_ring).alias("return_month"),
+        ring_dayofmonth(return_ring).alias("return_day"), "n_outbound", "n_return",
         (mean_score("out_total", "n_outbound") + mean_score("back_total", "n_return")).alias("score"))
     return inputs.ok_requests().join(best, "problem_id").drop("problem_id")
 

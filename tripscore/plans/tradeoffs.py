@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripscore.functions.calendar import ring_day, ring_distance
 from tripscore.functions.scoring import WINDOW_RADIUS, mean_score
 from tripscore.operators.ranking import rank_by_mean
-from tripscore.plans.recommend import BatchInputs, ScoreSums, day_totals
+from tripscore.plans.recommend import BatchInputs, ScoreSums, covered_days_by_month, one_row_per_day
 
 
 def undominated(rows: DataFrame, group: str, measures: tuple[str, str, str], levels: int) -> DataFrame:
@@ -33,12 +33,15 @@ def tradeoff_days_per_request(inputs: BatchInputs, flown: ScoreSums) -> DataFram
     ``flown`` sums the flights that weren't cancelled. Days without such a flight don't compete. In
     searches without an anchor date all days count as equally near.
     """
-    days = ["request_id", "month", "day"]
-    kept = day_totals(inputs).select(*days, "n_flights")
-    punctual = day_totals(BatchInputs(inputs.resolved, flown)).select(
-        *days, F.col("plain_total").alias("total"), F.col("n_flights").alias("n_flown"))
-    anchors = inputs.ok().select("request_id", "anchor")
-    joined = (punctual.join(kept, days).join(anchors, "request_id")
+    of_all, of_flown = (covered_days_by_month(inputs.ok(), sums).select(
+        "request_id", "anchor", "month", F.lit(flew).alias("flew"), "day", "plain_total", "n_flights")
+        for sums, flew in ((inputs.sums, False), (flown, True)))
+    days = one_row_per_day(of_all.unionByName(of_flown), "plain_total", "n_flights")
+    joined = (days.groupBy("request_id", "anchor", "month", "day").agg(
+                  F.sum(F.when(F.col("flew"), F.col("plain_total"))).alias("total"),
+                  F.sum(F.when(F.col("flew"), F.col("n_flights"))).alias("n_flown"),
+                  F.sum(F.when(~F.col("flew"), F.col("n_flights"))).alias("n_flights"))
+              .where("n_flown > 0")
               .withColumn("n_cancelled", F.col("n_flights") - F.col("n_flown"))
               .withColumn("distance", ring_distance(ring_day(F.col("month"), F.col("day")), F.col("anchor")).cast("int"))
               .withColumn("level", F.coalesce("distance", F.lit(0))))
