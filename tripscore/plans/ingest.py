@@ -15,7 +15,7 @@ from tripscore.functions.calendar import is_calendar_date
 from tripscore.operators.dimensions import normalize_dimension
 from tripscore.sources.tables import (AIRLINES_SCHEMA, AIRPORTS_SCHEMA, FLIGHTS_SCHEMA, cast_checked,
                                       conform, read_csv_text)
-from tripscore.sources.writers import write_and_read, write_table
+from tripscore.sources.writers import few_partitions, write_and_read, write_table
 
 
 def read_delivered(spark: SparkSession, path: str, schema, fmt: str = "csv") -> DataFrame:
@@ -60,9 +60,11 @@ def ingest_flights(spark: SparkSession, source: str, out_path: str, quarantine_p
     delivered = read_delivered(spark, source, FLIGHTS_SCHEMA, fmt).withColumn("reason", quarantine_reason())
     columns = [f.name for f in FLIGHTS_SCHEMA.fields]
     staged_path = f"{out_path.rstrip('/')}_staged"
-    write_table(delivered.withColumn("accepted", F.col("reason").isNull()), staged_path, ["accepted"])
+    with few_partitions(spark, 2):
+        write_table(delivered.withColumn("accepted", F.col("reason").isNull()), staged_path, ["accepted"])
     staged_schema = delivered.schema.add("accepted", "boolean")
     staged = spark.read.schema(staged_schema).parquet(staged_path)
     write_table(staged.where(~F.col("accepted")).select(*columns, "reason"), quarantine_path)
-    write_table(staged.where(F.col("accepted")).select(*columns), out_path, ["month"])
+    with few_partitions(spark, 12):
+        write_table(staged.where(F.col("accepted")).select(*columns), out_path, ["month"])
     return spark.read.schema(FLIGHTS_SCHEMA).parquet(out_path).select(*columns)
