@@ -147,3 +147,17 @@ def test_days_of_a_request_are_moved_once(spark):
     unfolded = plan.index("Generate inline")
     assert "Exchange" not in plan[:unfolded]
     assert [(r["month"], r["day"]) for r in best.collect()] == [(9, 15)]
+
+
+def test_flights_move_once_for_all_sums_that_name_their_origin(spark):
+    """Sums by month equal those rolled up day by day, and one shuffle by origin and month serves four of them."""
+    flights, _airports_u, _airlines_u = frames(spark)
+    sums = recommend.monthly_sums(flights)
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    by_origin = plan[:plan.index("Exchange")]
+    assert by_origin.count("Generate inline") == 1 and by_origin.count("HashAggregate") >= 2
+    assert plan.count("Exchange") == 3
+    keys = [*recommend.ROLE_COLUMNS.values(), "open_mask", "month"]
+    days = sums.select(*keys, F.inline("days"))
+    expected = recommend.rollups(recommend.score_terms(flights)).select(days.columns)
+    assert sorted(map(tuple, days.collect())) == sorted(map(tuple, expected.collect()))

@@ -58,13 +58,19 @@ def score_terms(flights: DataFrame, options: ScoreOptions = ScoreOptions(), also
     The score is linear in a flight's delays, so one aggregation of flights is enough for any
     trip and any anchor distance. Rows without a month or day are left out.
     """
+    a, b = _flight_terms(options)
+    return (flights.where(F.col("month").isNotNull() & F.col("day").isNotNull())
+            .groupBy("origin_airport", "destination_airport", "airline", "month", "day", *also)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(a).alias("a"), F.sum(b).alias("b")))
+
+
+def _flight_terms(options: ScoreOptions) -> tuple[F.Column, F.Column]:
+    """What one flight adds to the terms ``a`` and ``b``."""
     penalised = F.lit(False) if options.cancel_penalty is None else F.col("cancelled") == 1
     a = F.when(penalised, F.lit(0).cast("long")).otherwise(departure_delay_or_zero() + DELAY_OFFSET)
     b = F.when(penalised, F.lit((options.cancel_penalty or 0) * 100).cast("long")).otherwise(
         causes_hundredths() - DELAY_OFFSET * 100)
-    return (flights.where(F.col("month").isNotNull() & F.col("day").isNotNull())
-            .groupBy("origin_airport", "destination_airport", "airline", "month", "day", *also)
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(a).alias("a"), F.sum(b).alias("b")))
+    return a, b
 
 
 def day_total(distance: F.Column, terms: F.Column | None = None) -> F.Column:
@@ -267,11 +273,33 @@ def problem_id() -> F.Column:
     return F.unhex(F.substring(digest, 1, 32))
 
 
-def monthly(rolled: DataFrame) -> DataFrame:
-    """Roll-up rows with the days of each month in one row: their sums in ``days``, those of the month
-    in n, a and b."""
-    return rolled.groupBy(*ROLE_COLUMNS.values(), "open_mask", "month").agg(
-        F.collect_list(F.struct("day", "n", "a", "b")).alias("days"), *(F.sum(c).alias(c) for c in "nab"))
+def monthly_sums(flights: DataFrame, options: ScoreOptions = ScoreOptions()) -> DataFrame:
+    """The score terms of flights over every combination of open fields, as in ``rollups``, with the days
+    of each month in one row: their sums in ``days``, those of the month in n, a and b.
+
+    A flight moves once for all sums that name its origin: they are made where the origin's flights of a
+    month come together. Sums over all origins have few keys, so most of their adding precedes the shuffle.
+    """
+    a, b = _flight_terms(options)
+    codes = list(ROLE_COLUMNS.values())
+    flown = flights.where(F.col("month").isNotNull() & F.col("day").isNotNull()).select(
+        *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in codes), "month", "day",
+        F.lit(1).cast("long").alias("n"), a.alias("a"), b.alias("b"))
+
+    def summed(rows: DataFrame, origin_bit: int) -> DataFrame:
+        opened = F.array(*(F.struct((F.lit("") if mask & 2 else F.col(codes[1])).alias(codes[1]),
+                                    (F.lit("") if mask & 1 else F.col(codes[2])).alias(codes[2]),
+                                    F.lit(mask | origin_bit).alias("open_mask")) for mask in range(4)))
+        keys = [*codes, "open_mask", "month"]
+        days = rows.select(codes[0], "month", "day", "n", "a", "b", F.inline(opened)).groupBy(*keys, "day").agg(
+            *(F.sum(c).alias(c) for c in "nab"))
+        return days.groupBy(*keys).agg(F.collect_list(F.struct("day", "n", "a", "b")).alias("days"),
+                                       *(F.sum(c).alias(c) for c in "nab"))
+
+    # A fixed number keeps the parts small: each flight counts in four sums there.
+    parts = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return summed(flown.repartition(parts, codes[0], "month"), 0).unionByName(
+        summed(flown.withColumn(codes[0], F.lit("")), 4))
 
 
 class ScoreSums:
@@ -279,8 +307,7 @@ class ScoreSums:
     of answers and micro-batches share them."""
 
     def __init__(self, flights: DataFrame, options: ScoreOptions = ScoreOptions()):
-        self.months = materialize(monthly(rollups(materialize(score_terms(flights, options), "score_terms"))),
-                                  "monthly_terms")
+        self.months = materialize(monthly_sums(flights, options), "monthly_terms")
 
 
 class BatchInputs:
