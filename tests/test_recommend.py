@@ -161,3 +161,15 @@ def test_flights_move_once_for_all_sums_that_name_their_origin(spark):
     days = sums.select(*keys, F.inline("days"))
     expected = recommend.rollups(recommend.score_terms(flights)).select(days.columns)
     assert sorted(map(tuple, days.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_sums_of_a_request_and_destination_move_once(spark):
+    """They are added up and ranked where all rows of the request are."""
+    flights, airports_u, airlines_u = frames(spark)
+    trips = request_rows(spark, [{"origin_codes": "pdx"}])
+    inputs = recommend.BatchInputs.build(trips, airports_u, airlines_u, recommend.ScoreSums(flights))
+    best = lowest_mean(recommend._group_totals(inputs, "destination"), ["request_id"])
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Exchange hashpartitioning(request_id")]
+    assert plan[:plan.index("Union")].count("Exchange") == 1
+    assert [r["destination_airport"] for r in best.collect()] == ["ORD"]
