@@ -173,3 +173,16 @@ def test_sums_of_a_request_and_destination_move_once(spark):
     assert "Exchange" not in plan[:plan.index("Exchange hashpartitioning(request_id")]
     assert plan[:plan.index("Union")].count("Exchange") == 1
     assert [r["destination_airport"] for r in best.collect()] == ["ORD"]
+
+
+def test_days_of_a_month_are_arrays_of_numbers(spark):
+    """They take little room, and months that an interval covers entirely still leave out impossible dates."""
+    flights, airports_u, airlines_u = frames(spark)
+    impossible = flights.where("month = 6 and day = 2").withColumn("day", F.lit(31))
+    sums = recommend.ScoreSums(flights.unionByName(impossible))
+    nested = [t for _name, t in sums.months.dtypes if t.startswith("array")]
+    assert len(nested) == 4 and not any("struct" in t for t in nested)
+    trips = request_rows(spark, [{"origin_codes": "PDX", "dates": "0520,0710"}, {"origin_codes": "PDX"}])
+    inputs = recommend.BatchInputs.build(trips, airports_u, airlines_u, sums)
+    counts = {r["request_id"]: r["n_flights"] for r in recommend.request_flight_counts(inputs).collect()}
+    assert counts == {1: 3, 2: 4}

@@ -305,10 +305,19 @@ def monthly_sums(flights: DataFrame, options: ScoreOptions = ScoreOptions()) ->
 
 class ScoreSums:
     """The score terms of a flight history, rolled up by month. They are written once, so that any number
-    of answers and micro-batches share them."""
+    of answers and micro-batches share them.
+
+    The days of a month are arrays of numbers in order of the day, which take far less room than structs
+    where they move: ``day``, ``n_flights``, ``plain_total`` (the hundredths sum without a distance) and
+    ``slope`` (the term a, which grows with the distance).
+    """
 
     def __init__(self, flights: DataFrame, options: ScoreOptions = ScoreOptions()):
-        self.months = materialize(monthly_sums(flights, options), "monthly_terms")
+        months = monthly_sums(flights, options).withColumn("days", F.explode(F.array(F.array_sort("days"))))
+        self.months = materialize(months.select(
+            *ROLE_COLUMNS.values(), "open_mask", "month", "n", "a", "b", F.col("days.day").alias("day"),
+            F.col("days.n").alias("n_flights"), F.col("days.a").alias("slope"),
+            F.transform("days", lambda d: day_total(F.lit(0), d)).alias("plain_total")), "monthly_terms")
 
 
 class BatchInputs:
@@ -345,39 +354,37 @@ def covered_day_sums(ok: DataFrame, rolled: DataFrame) -> DataFrame:
     return _day_filter_and_distance(_request_keys(ok).join(rolled, keys))
 
 
-def _with_covered_days(joined: DataFrame) -> DataFrame:
-    """Cut the ``days`` of joined monthly sums to those that the request covers; ``before`` counts the
-    ring's days before the month."""
-    around = F.col("mode") == "around"
-    length = F.greatest(F.pmod(F.col("end_day") - F.col("start_day"), F.lit(RING_DAYS)), F.lit(1))
-    rows = joined.withColumns({
-        "before": days_before_month(F.col("month")), "month_days": days_in_month(F.col("month")),
-        "first": F.when(around, F.col("anchor") - WINDOW_RADIUS).otherwise(F.col("start_day")),
-        "span": F.when(around, F.lit(2 * WINDOW_RADIUS + 1)).otherwise(length)})
-    inside = lambda d: (d["day"].between(1, F.col("month_days"))
-                        & (F.pmod(F.col("before") + d["day"] - F.col("first"), F.lit(RING_DAYS)) < F.col("span")))
-    days = F.when(F.col("whole"), F.col("days")).otherwise(F.filter("days", inside))
-    # Unfolding an array of one cuts the days once, not again in filters on them.
-    return rows.select(*(c for c in rows.columns if c != "days"), F.explode(F.array(days)).alias("days"))
-
-
-def _total_of(day: F.Column) -> F.Column:
-    """The hundredths sum of one of the ``days``, which grows with the distance from an anchor."""
-    distance = ring_distance(F.col("before") + day["day"], F.col("anchor"))
-    return day_total(F.when(F.col("anchor").isNotNull(), distance), day)
-
-
 def covered_days_by_month(ok: DataFrame, sums: ScoreSums) -> DataFrame:
     """Per ok request, code combination and covered month the arrays ``day``, ``total``, ``plain_total``
     and ``n_flights``, an entry for each day with flights. Other columns of ``ok`` stay."""
+    around, month = F.col("mode") == "around", F.col("month")
+    asked = ok.withColumns({
+        "covered_months": _covered_months(ok), "whole_months": _whole_months(ok),
+        "first": F.when(around, F.col("anchor") - WINDOW_RADIUS).otherwise(F.col("start_day")),
+        "span": F.when(around, F.lit(2 * WINDOW_RADIUS + 1)).otherwise(
+            F.greatest(F.pmod(F.col("end_day") - F.col("start_day"), F.lit(RING_DAYS)), F.lit(1)))})
+    months = sums.months.drop("n", "a", "b")
+    joined = _code_keys(asked).join(months, [*ROLE_COLUMNS.values(), "open_mask"]).where(
+        F.array_contains("covered_months", month))
+
     # An interval leaves out impossible dates, even in months that it covers entirely.
-    keys = _request_keys(ok).withColumn("whole", F.col("mode") == "any")
-    joined = keys.join(sums.months, [*ROLE_COLUMNS.values(), "month", "open_mask"])
-    each = {"day": lambda d: d["day"], "total": _total_of, "plain_total": lambda d: day_total(F.lit(0), d),
-            "n_flights": lambda d: d["n"]}
+    possible = (F.array_min("day") >= 1) & (F.array_max("day") <= days_in_month(month))
+    whole = (F.col("mode") == "any") | (F.array_contains("whole_months", month) & possible)
+    ring = lambda d: F.col("before") + d["day"]
+    inside = lambda d: (d["day"].between(1, days_in_month(month))
+                        & (F.pmod(ring(d) - F.col("first"), F.lit(RING_DAYS)) < F.col("span")))
+    some = F.filter(F.arrays_zip("day", "n_flights", "plain_total", "slope"), inside)
     carried = [c for c in ok.columns if c not in (*ROLE_ARRAYS.values(), "status")]
-    return _with_covered_days(joined).where(F.size("days") > 0).select(
-        *carried, "month", *(F.transform("days", of).alias(name) for name, of in each.items()))
+    # Unfolding an array of one cuts a month once, not again for each measure. Whole months stay as they are.
+    cut = joined.withColumns({"before": days_before_month(month), "whole": whole}).select(
+        *carried, "month", "before", "whole", "day", "n_flights", "plain_total",
+        F.explode(F.array(F.when(~F.col("whole"), some))).alias("some")).where(F.col("whole") | (F.size("some") > 0))
+    far = F.transform("some", lambda d: d["plain_total"] + d["slope"] * ring_distance(ring(d), F.col("anchor"))
+                      * DISTANCE_SLOPE_HUNDREDTHS)
+    kept = {c: F.when(F.col("whole"), F.col(c)).otherwise(F.col(f"some.{c}")) for c in ("day", "plain_total", "n_flights")}
+    return cut.select(*carried, "month", kept["day"].alias("day"),
+                      F.when(around, far).otherwise(kept["plain_total"]).alias("total"),
+                      kept["plain_total"].alias("plain_total"), kept["n_flights"].alias("n_flights"))
 
 
 def one_row_per_day(months: DataFrame, *measures: str) -> DataFrame:
@@ -400,8 +407,9 @@ def day_totals(inputs: BatchInputs) -> DataFrame:
 
 def _yearly(months: DataFrame) -> DataFrame:
     """Monthly sums with all months of a key in one row, and the days by their place on the ring."""
-    placed = F.transform("days", lambda d: F.struct(ring_day(F.col("month"), d["day"]).alias("ring"), d["n"].alias("n"),
-                                                    d["a"].alias("a"), d["b"].alias("b")))
+    placed = F.transform(F.arrays_zip("day", "n_flights", "slope", "plain_total"), lambda d: F.struct(
+        ring_day(F.col("month"), d["day"]).alias("ring"), d["n_flights"].alias("n"), d["slope"].alias("a"),
+        (d["plain_total"] - d["slope"] * 100).alias("b")))
     return months.groupBy(*ROLE_COLUMNS.values(), "open_mask").agg(
         F.collect_list(F.struct("month", "n", "a", "b", placed.alias("days"))).alias("months"))
 
@@ -464,12 +472,16 @@ def _answer_table(resolved: DataFrame, best: DataFrame, key_cols: list[str]) ->
             .select("request_id", status.alias("status"), *key_cols, "n_flights", "mean_score"))
 
 
+def answers_from_totals(inputs: BatchInputs, totals: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Answer every distinct request by the lowest mean of its problem's ``totals``."""
+    return _answer_table(inputs.resolved, with_mean_score(lowest_mean(totals, ["request_id"])), key_cols)
+
+
 def batch_answers(inputs: BatchInputs, group: str | None = None) -> DataFrame:
     """Answer every distinct request: best days (``group=None``), airlines or destinations."""
     totals = day_totals(inputs) if group is None else _group_totals(inputs, group)
     key_cols = ["month", "day"] if group is None else [ROLE_COLUMNS[group]]
-    best = with_mean_score(lowest_mean(totals, ["request_id"]))
-    return _answer_table(inputs.resolved, best, key_cols)
+    return answers_from_totals(inputs, totals, key_cols)
 
 
 def top_days_per_request(inputs: BatchInputs, top: int = 3) -> DataFrame:
