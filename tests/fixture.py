@@ -6,6 +6,7 @@ All rows are made up for the tests. Dimension text is mixed-case on purpose.
 from __future__ import annotations
 
 from tripscore.operators.dimensions import normalize_dimension
+from tripscore.plans import recommend
 from tripscore.sources.tables import AIRLINES_SCHEMA, AIRPORTS_SCHEMA, FLIGHTS_SCHEMA, TRIP_REQUESTS_SCHEMA
 
 AIRPORTS = [("ord", "O'Hare", "Chicago", "il"), ("MDW", "Midway", "Chicago", "IL"),
@@ -52,3 +53,15 @@ def request_rows(spark, requests: list[dict]):
         row["request_id"] = i + 1
         rows.append(tuple(row[n] for n in names))
     return spark.createDataFrame(rows, TRIP_REQUESTS_SCHEMA)
+
+
+def count_summed_flights(monkeypatch) -> list[int]:
+    """A list that gets the number of flights of every set of sums made from then on."""
+    counts, make = [], recommend.ScoreSums.__init__
+
+    def counting(self, flights, *args):
+        counts.append(flights.count())
+        make(self, flights, *args)
+
+    monkeypatch.setattr(recommend.ScoreSums, "__init__", counting)
+    return counts

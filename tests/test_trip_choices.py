@@ -27,7 +27,7 @@ from tripscore.session import materialize
 from tripscore.sources import tables
 from tripscore.sources.tables import conform
 from tests.conftest import assert_same_rows
-from tests.fixture import frames, request_rows
+from tests.fixture import count_summed_flights, frames, request_rows
 
 
 def _edits(a, b, anywhere=False):
@@ -246,3 +246,9 @@ def test_connections_equal_a_nested_loop(spark, sf0001):
         expected = [(*k, n, t / (100 * n)) for k, (n, t) in groups.items() if Fraction(t, n) == least]
         assert_same_rows(connecting_days(dense, airports_u, resolved).collect(), expected)
     assert jobs.two_leg_best_day(spark, sf0001, {"origin_city": "no such city"}).count() == 0
+
+
+def test_tradeoffs_sum_each_flight_once(spark, sf0001, monkeypatch):
+    counts = count_summed_flights(monkeypatch)
+    assert not jobs.tradeoff_days_per_request(spark, sf0001).isEmpty()
+    assert sum(counts) == tables.flights(spark, sf0001).count()

@@ -26,21 +26,22 @@ def undominated(rows: DataFrame, group: str, measures: tuple[str, str, str], lev
     return rows.withColumn("_least", F.get(least, level)).where(F.col("_least") == key).drop("_least")
 
 
-def tradeoff_days_per_request(inputs: BatchInputs, flown: ScoreSums) -> DataFrame:
+def tradeoff_days_per_request(inputs: BatchInputs, not_flown: ScoreSums) -> DataFrame:
     """For each ok request the days that no other of its days beats on nearness to the asked date,
     mean score of the flights that flew, and share of cancelled flights; equal days all stay.
 
-    ``flown`` sums the flights that weren't cancelled. Days without such a flight don't compete. In
-    searches without an anchor date all days count as equally near.
+    ``inputs`` hold the sums of the flights that weren't cancelled, ``not_flown`` those of all others, so
+    that no flight is summed twice. Days on which none flew don't compete. In searches without an anchor
+    date all days count as equally near.
     """
-    of_all, of_flown = (covered_days_by_month(inputs.ok(), sums).select(
+    of_flown, of_others = (covered_days_by_month(inputs.ok(), sums).select(
         "request_id", "anchor", "month", F.lit(flew).alias("flew"), "day", "plain_total", "n_flights")
-        for sums, flew in ((inputs.sums, False), (flown, True)))
-    days = one_row_per_day(of_all.unionByName(of_flown), "plain_total", "n_flights")
+        for sums, flew in ((inputs.sums, True), (not_flown, False)))
+    days = one_row_per_day(of_flown.unionByName(of_others), "plain_total", "n_flights")
     joined = (days.groupBy("request_id", "anchor", "month", "day").agg(
                   F.sum(F.when(F.col("flew"), F.col("plain_total"))).alias("total"),
                   F.sum(F.when(F.col("flew"), F.col("n_flights"))).alias("n_flown"),
-                  F.sum(F.when(~F.col("flew"), F.col("n_flights"))).alias("n_flights"))
+                  F.sum("n_flights").alias("n_flights"))
               .where("n_flown > 0")
               .withColumn("n_cancelled", F.col("n_flights") - F.col("n_flown"))
               .withColumn("distance", ring_distance(ring_day(F.col("month"), F.col("day")), F.col("anchor")).cast("int"))
