@@ -10,6 +10,7 @@ from fractions import Fraction
 import pytest
 
 from tests.conftest import assert_same_rows
+from tests.fixture import count_summed_flights
 from tripscore import jobs
 from tripscore.functions.calendar import DAYS_BEFORE_MONTH, days_of_request, ring_position_date
 from tripscore.functions.scoring import score_hundredths
@@ -131,3 +132,9 @@ def test_nearby_origins(spark, world):
                 expected.append((a, to, b, km, mine[0] / mine[1] / 100, theirs[0] / theirs[1] / 100))
     assert expected
     assert_same_rows(jobs.better_nearby_origins(spark, folder, 400).collect(), expected, rel=1e-7)
+
+
+def test_changed_answers_sum_each_flight_once(spark, sf0001, monkeypatch):
+    counts = count_summed_flights(monkeypatch)
+    assert not jobs.changed_recommendations(spark, sf0001).isEmpty()
+    assert sum(counts) == tables.flights(spark, sf0001).count()

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tripscore.functions.scoring import exact_mean_order, mean_score
 
+# Means whose doubles differ by no more than this part may be equal fractions.
+ROUNDING = 1e-12
+
 
 def rank_by_mean(df: DataFrame, partition_by: Sequence[str], total: str = "total",
                  count: str = "n_flights", rank_col: str = "rank") -> DataFrame:
@@ -24,6 +27,14 @@ def rank_by_mean(df: DataFrame, partition_by: Sequence[str], total: str = "total
     return df.withColumn(rank_col, F.rank().over(window).cast("int"))
 
 
+def near_lowest_mean(partition_by: Sequence[str], total: str, count: str) -> F.Column:
+    """Whether a row's rounded mean comes so near the lowest of its partition that only an exact comparison
+    can tell them apart. False for rows without a mean."""
+    mean = F.col(total).cast("double") / F.col(count).cast("double")
+    lowest = F.min(mean).over(Window.partitionBy(*partition_by))
+    return F.coalesce(mean <= lowest + F.abs(lowest) * ROUNDING, F.lit(False))
+
+
 def lowest_mean(df: DataFrame, partition_by: Sequence[str], total: str = "total",
                 count: str = "n_flights") -> DataFrame:
     """Rows whose mean ``total / count`` is the lowest of their partition; ties all kept.
@@ -33,7 +44,7 @@ def lowest_mean(df: DataFrame, partition_by: Sequence[str], total: str = "total"
     if partition_by:
         mean = F.col(total).cast("double") / F.col(count).cast("double")
         lowest = F.min("_mean").over(Window.partitionBy(*partition_by))
-        beaten = F.col("_mean") > F.col("_lowest") + F.abs("_lowest") * 1e-12
+        beaten = F.col("_mean") > F.col("_lowest") + F.abs("_lowest") * ROUNDING
         df = (df.withColumn("_mean", mean).withColumn("_lowest", lowest)
               .where(~F.coalesce(beaten, F.lit(False))).drop("_mean", "_lowest"))
     ranked = rank_by_mean(df, partition_by, total, count, "_rank")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tripscore.functions.calendar import mmdd, ring_day, ring_dayofmonth, ring_month, ring_shift
 from tripscore.functions.scoring import WINDOW_RADIUS, mean_score
-from tripscore.operators.ranking import lowest_mean, with_mean_score
-from tripscore.plans.recommend import (BatchInputs, ScoreSums, batch_answers, covered_days_by_month, day_totals,
+from tripscore.operators.ranking import lowest_mean, near_lowest_mean, with_mean_score
+from tripscore.plans.recommend import (BatchInputs, ScoreSums, answers_from_totals, covered_days_by_month, day_totals,
                                        one_row_per_day)
 from tripscore.plans.reports import dated, grouped_scores
 from tripscore.session import materialize
@@ -61,26 +61,42 @@ def backtest_best_days(trip_requests: DataFrame, airports_u: DataFrame, airlines
     return earlier.ok_requests().join(measured, "problem_id").drop("problem_id")
 
 
-def changed_recommendations(inputs: BatchInputs, flights: DataFrame, since: datetime | None = None) -> DataFrame:
+def changed_recommendations(trip_requests: DataFrame, airports_u: DataFrame, airlines_u: DataFrame, flights: DataFrame,
+                            since: datetime | None = None) -> DataFrame:
     """Requests whose status or best days differ between the flights reported before ``since``
     (with a time zone; default: 1 December, 00:00 UTC, of the latest year) and all flights.
 
-    ``inputs`` hold the sums of all flights. Days are sorted 'MMDD' lists, null unless the
-    status is ok.
+    Days are sorted 'MMDD' lists, null unless the status is ok. Flights reported before and from then on
+    are summed apart, and each request's days move once for both answers.
     """
     if since is None:
         start = F.expr(f"timestamp'{latest_year(flights) or 1970:04d}-12-01 00:00:00Z'")
     else:
         start = F.lit(since)
-    before = ScoreSums(flights.where(F.col("reported_at") < start))
-
-    def answers(of: BatchInputs, name: str) -> DataFrame:
+    known = F.coalesce(F.col("reported_at") < start, F.lit(False))
+    inputs = BatchInputs.build(trip_requests, airports_u, airlines_u, ScoreSums(flights.where(known)))
+    parts = [covered_days_by_month(inputs.ok(), sums).select("request_id", F.lit(old).alias("old"), "month", "day",
+                                                             "total", "n_flights")
+             for sums, old in ((inputs.sums, True), (ScoreSums(flights.where(~known)), False))]
+    days = one_row_per_day(parts[0].unionByName(parts[1]), "total", "n_flights").groupBy("request_id", "month", "day").agg(
+        F.sum(F.when(F.col("old"), F.col("total"))).alias("old_total"),
+        F.sum(F.when(F.col("old"), F.col("n_flights"))).alias("old_n"),
+        F.sum("total").alias("new_total"), F.sum("n_flights").alias("new_n"))
+    # Only the few days near the lowest mean before or after are written and ranked exactly.
+    near = [near_lowest_mean(["request_id"], f"{name}_total", f"{name}_n") for name in ("old", "new")]
+    days = materialize(days.withColumns({"near_old": near[0], "near_new": near[1]}).where("near_old or near_new"),
+                       "days_near_the_best")
+
+    def answers(name: str) -> DataFrame:
+        totals = days.where(F.col(f"near_{name}")).select("request_id", "month", "day", F.col(f"{name}_total").alias("total"),
+                                                          F.col(f"{name}_n").alias("n_flights"))
         listed = F.array_sort(F.collect_list(mmdd(F.col("month"), F.col("day"))))
-        return (batch_answers(of).groupBy("request_id").agg(F.first("status").alias("status"), listed.alias("days"))
+        return (answers_from_totals(inputs, totals, ["month", "day"]).groupBy("request_id")
+                .agg(F.first("status").alias("status"), listed.alias("days"))
                 .select("request_id", F.col("status").alias(f"{name}_status"),
                         F.when(F.col("status") == "ok", F.col("days")).alias(f"{name}_days")))
 
-    both = answers(BatchInputs(inputs.resolved, before), "old").join(answers(inputs, "new"), "request_id")
+    both = answers("old").join(answers("new"), "request_id")
     same = F.col("old_status").eqNullSafe(F.col("new_status")) & F.col("old_days").eqNullSafe(F.col("new_days"))
     return both.where(~same).select("request_id", "old_status", "new_status", "old_days", "new_days")
 
