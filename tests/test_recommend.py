@@ -186,3 +186,29 @@ def test_days_of_a_month_are_arrays_of_numbers(spark):
     inputs = recommend.BatchInputs.build(trips, airports_u, airlines_u, sums)
     counts = {r["request_id"]: r["n_flights"] for r in recommend.request_flight_counts(inputs).collect()}
     assert counts == {1: 3, 2: 4}
+
+
+def test_only_sums_that_requests_ask_for_are_used(spark):
+    flights, _, _ = frames(spark)
+    keys = [("ORD", "BUF", "AA", 0), ("", "", "WN", 6), ("PDX", "", "", 3), ("XXX", "", "", 3)]
+    asked = spark.createDataFrame(keys, "origin_airport string, destination_airport string, airline string, open_mask int")
+    everything = recommend.ScoreSums(flights)
+    expected = [r.asDict() for r in everything.months.collect() if tuple(r[c] for c in recommend.SUM_KEYS) in keys]
+    assert len(expected) == 5 < everything.months.count()
+    for sums in (recommend.ScoreSums(flights, single_use=True),):
+        found = [r.asDict() for r in sums.asked_months(asked).collect()]
+        assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def written_tables(monkeypatch) -> list[str]:
+    """A list that gets the name of every intermediate table written for batch answers from then on."""
+    names, write = [], recommend.materialize
+    monkeypatch.setattr(recommend, "materialize", lambda df, name: names.append(name) or write(df, name))
+    return names
+
+
+@pytest.mark.parametrize("job", ["backtest_best_days"])
+def test_sums_for_one_answer_are_not_written(spark, sf0001, monkeypatch, job):
+    names = written_tables(monkeypatch)
+    assert getattr(jobs, job)(spark, sf0001).count() > 0
+    assert names == ["resolved_requests"]

@@ -35,8 +35,9 @@ def backtest_best_days(trip_requests: DataFrame, airports_u: DataFrame, airlines
     are plain ones, without the date distance. Means are over flights, null without any.
     """
     year = F.lit(latest_year(flights) if test_year is None else test_year)
-    earlier = BatchInputs.build(trip_requests, airports_u, airlines_u, ScoreSums(flights.where(F.col("year") < year)))
-    tested = ScoreSums(flights.where(F.col("year") == year))
+    earlier = BatchInputs.build(trip_requests, airports_u, airlines_u,
+                                ScoreSums(flights.where(F.col("year") < year), single_use=True))
+    tested = ScoreSums(flights.where(F.col("year") == year), single_use=True)
     best = lowest_mean(day_totals(earlier), ["request_id"]).groupBy("request_id").agg(
         F.collect_list(F.struct("month", "day")).alias("best"))
     # Each request takes its few best days along, so that the test year's days are summed where they are found.

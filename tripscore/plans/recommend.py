@@ -33,6 +33,10 @@ from tripscore.sources.tables import TRIP_REQUESTS_SCHEMA
 
 ROLE_COLUMNS = {"origin": "origin_airport", "destination": "destination_airport", "airline": "airline"}
 ROLE_ARRAYS = {"origin": "origin_codes", "destination": "destination_codes", "airline": "airline_codes"}
+# What a roll-up is summed by besides the day.
+SUM_KEYS = [*ROLE_COLUMNS.values(), "open_mask"]
+# 64-bit words that mark the sums asked for: 17 million bits.
+ASKED_WORDS = 1 << 18
 ROUTE_DAY_KEYS = ["origin_airport", "destination_airport", "airline", "month", "day", "cancelled"]
 
 
@@ -274,9 +278,24 @@ def problem_id() -> F.Column:
     return F.unhex(F.substring(digest, 1, 32))
 
 
-def monthly_sums(flights: DataFrame, options: ScoreOptions = ScoreOptions()) -> DataFrame:
+def only_asked(sums: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``sums`` whose ``keys`` occur in ``asked``, and a few others.
+
+    Each asked key sets one bit of a fixed number of them (a Bloom filter), so what is sent to all tasks
+    stays small however many requests there are. The join with the requests drops the others.
+    """
+    key = F.xxhash64(*keys)
+    places = {"word": F.pmod(key, F.lit(ASKED_WORDS)), "bit": F.expr("shiftleft(1L, cast(place as int))")}
+    placed = lambda rows: rows.withColumn("place", F.shiftrightunsigned(key, 58)).withColumns(places).drop("place")
+    bits = placed(asked).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return (placed(sums).join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+            .select(*sums.columns))
+
+
+def monthly_sums(flights: DataFrame, options: ScoreOptions = ScoreOptions(), asked: DataFrame | None = None) -> DataFrame:
     """The score terms of flights over every combination of open fields, as in ``rollups``, with the days
-    of each month in one row: their sums in ``days``, those of the month in n, a and b.
+    of each month in one row: their sums in ``days``, those of the month in n, a and b. With ``asked``,
+    a table of code columns and ``open_mask``, sums for which nobody asks may be left out.
 
     A flight moves once for all sums that name its origin: they are made where the origin's flights of a
     month come together. Sums over all origins have few keys, so most of their adding precedes the shuffle.
@@ -292,8 +311,10 @@ def monthly_sums(flights: DataFrame, options: ScoreOptions = ScoreOptions()) ->
                                     (F.lit("") if mask & 1 else F.col(codes[2])).alias(codes[2]),
                                     F.lit(mask | origin_bit).alias("open_mask")) for mask in range(4)))
         keys = [*codes, "open_mask", "month"]
-        days = rows.select(codes[0], "month", "day", "n", "a", "b", F.inline(opened)).groupBy(*keys, "day").agg(
-            *(F.sum(c).alias(c) for c in "nab"))
+        named = rows.select(codes[0], "month", "day", "n", "a", "b", F.inline(opened))
+        if asked is not None:
+            named = only_asked(named, asked, SUM_KEYS)
+        days = named.groupBy(*keys, "day").agg(*(F.sum(c).alias(c) for c in "nab"))
         return days.groupBy(*keys).agg(F.collect_list(F.struct("day", "n", "a", "b")).alias("days"),
                                        *(F.sum(c).alias(c) for c in "nab"))
 
@@ -305,19 +326,29 @@ def monthly_sums(flights: DataFrame, options: ScoreOptions = ScoreOptions()) ->
 
 class ScoreSums:
     """The score terms of a flight history, rolled up by month. They are written once, so that any number
-    of answers and micro-batches share them.
+    of answers and micro-batches share them. With ``single_use`` nothing is written: each call of
+    ``asked_months`` adds up just what its requests need.
 
     The days of a month are arrays of numbers in order of the day, which take far less room than structs
     where they move: ``day``, ``n_flights``, ``plain_total`` (the hundredths sum without a distance) and
     ``slope`` (the term a, which grows with the distance).
     """
 
-    def __init__(self, flights: DataFrame, options: ScoreOptions = ScoreOptions()):
-        months = monthly_sums(flights, options).withColumn("days", F.explode(F.array(F.array_sort("days"))))
-        self.months = materialize(months.select(
+    def __init__(self, flights: DataFrame, options: ScoreOptions = ScoreOptions(), single_use: bool = False):
+        self.flights, self.options = flights, options
+        self.months = None if single_use else materialize(self._by_month(), "monthly_terms")
+
+    def _by_month(self, asked: DataFrame | None = None) -> DataFrame:
+        months = monthly_sums(self.flights, self.options, asked).withColumn(
+            "days", F.explode(F.array(F.array_sort("days"))))
+        return months.select(
             *ROLE_COLUMNS.values(), "open_mask", "month", "n", "a", "b", F.col("days.day").alias("day"),
             F.col("days.n").alias("n_flights"), F.col("days.a").alias("slope"),
-            F.transform("days", lambda d: day_total(F.lit(0), d)).alias("plain_total")), "monthly_terms")
+            F.transform("days", lambda d: day_total(F.lit(0), d)).alias("plain_total"))
+
+    def asked_months(self, asked: DataFrame) -> DataFrame:
+        """The sums by month for the code columns and ``open_mask`` of ``asked``, and a few others."""
+        return self._by_month(asked) if self.months is None else self.months
 
 
 class BatchInputs:
@@ -363,8 +394,8 @@ def covered_days_by_month(ok: DataFrame, sums: ScoreSums) -> DataFrame:
         "first": F.when(around, F.col("anchor") - WINDOW_RADIUS).otherwise(F.col("start_day")),
         "span": F.when(around, F.lit(2 * WINDOW_RADIUS + 1)).otherwise(
             F.greatest(F.pmod(F.col("end_day") - F.col("start_day"), F.lit(RING_DAYS)), F.lit(1)))})
-    months = sums.months.drop("n", "a", "b")
-    joined = _code_keys(asked).join(months, [*ROLE_COLUMNS.values(), "open_mask"]).where(
+    months = sums.asked_months(_code_keys(ok).select(*SUM_KEYS)).drop("n", "a", "b")
+    joined = _code_keys(asked).join(months, SUM_KEYS).where(
         F.array_contains("covered_months", month))
 
     # An interval leaves out impossible dates, even in months that it covers entirely.
