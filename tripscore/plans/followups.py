@@ -119,10 +119,9 @@ def round_trip_best_days(inputs: BatchInputs, stay_days: int = 7) -> DataFrame:
         "origin_codes": F.col("destination_codes"), "destination_codes": F.col("origin_codes"),
         "mode": F.when(F.col("mode") == "any", "any").otherwise("interval"), "anchor": F.lit(None).cast("int"),
         "start_day": ring_shift(start, F.lit(stay_days)), "end_day": ring_shift(end, F.lit(stay_days))})
-    ways = [covered_days_by_month(trips, inputs.sums).select("request_id", F.lit(stay).alias("stay"), "month", "day",
-                                                             "total", "n_flights")
-            for trips, stay in ((named, 0), (back, stay_days))]
-    days = one_row_per_day(ways[0].unionByName(ways[1]), "total", "n_flights").withColumn(
+    ways = named.withColumn("stay", F.lit(0)).unionByName(back.withColumn("stay", F.lit(stay_days)))
+    days = one_row_per_day(covered_days_by_month(ways, inputs.sums).select(
+        "request_id", "stay", "month", "day", "total", "n_flights"), "total", "n_flights").withColumn(
         "departure", ring_shift(ring_day(F.col("month"), F.col("day")), -F.col("stay")))
     of = lambda name, returning: F.sum(F.when((F.col("stay") > 0) == returning, F.col(name)))
     exact = lambda c: F.col(c).cast("decimal(19,0)")
