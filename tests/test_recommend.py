@@ -195,7 +195,7 @@ def test_only_sums_that_requests_ask_for_are_used(spark):
     everything = recommend.ScoreSums(flights)
     expected = [r.asDict() for r in everything.months.collect() if tuple(r[c] for c in recommend.SUM_KEYS) in keys]
     assert len(expected) == 5 < everything.months.count()
-    for sums in (recommend.ScoreSums(flights, single_use=True),):
+    for sums in (everything, recommend.ScoreSums(flights, single_use=True)):
         found = [r.asDict() for r in sums.asked_months(asked).collect()]
         assert sorted(found, key=str) == sorted(expected, key=str)
 

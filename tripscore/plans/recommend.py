@@ -348,7 +348,7 @@ class ScoreSums:
 
     def asked_months(self, asked: DataFrame) -> DataFrame:
         """The sums by month for the code columns and ``open_mask`` of ``asked``, and a few others."""
-        return self._by_month(asked) if self.months is None else self.months
+        return self._by_month(asked) if self.months is None else only_asked(self.months, asked, SUM_KEYS)
 
 
 class BatchInputs:
