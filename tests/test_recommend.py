@@ -207,7 +207,7 @@ def written_tables(monkeypatch) -> list[str]:
     return names
 
 
-@pytest.mark.parametrize("job", ["backtest_best_days", "round_trip_best_days"])
+@pytest.mark.parametrize("job", ["backtest_best_days", "round_trip_best_days", "request_flight_counts"])
 def test_sums_for_one_answer_are_not_written(spark, sf0001, monkeypatch, job):
     names = written_tables(monkeypatch)
     assert getattr(jobs, job)(spark, sf0001).count() > 0
