@@ -212,3 +212,14 @@ def test_sums_for_one_answer_are_not_written(spark, sf0001, monkeypatch, job):
     names = written_tables(monkeypatch)
     assert getattr(jobs, job)(spark, sf0001).count() > 0
     assert names == ["resolved_requests"]
+
+
+def test_group_answers_gather_only_sums_asked_for(spark, monkeypatch):
+    flights, airports_u, airlines_u = frames(spark)
+    trips = request_rows(spark, [{"origin_codes": "ORD"}, {"origin_codes": "MDW", "airline_codes": "WN"}])
+    inputs = recommend.BatchInputs.build(trips, airports_u, airlines_u, recommend.ScoreSums(flights))
+    gathered, gather = [], recommend._yearly
+    monkeypatch.setattr(recommend, "_yearly", lambda months: gathered.append(months) or gather(months))
+    answers = {(r["request_id"], r["airline"]) for r in recommend.batch_answers(inputs, "airline").collect()}
+    assert answers == {(1, "AA"), (2, "WN")}
+    assert {r["origin_airport"] for months in gathered for r in months.collect()} == {"ORD", "MDW"}
